@@ -18,7 +18,7 @@ from orderlake.contract import (
     FeedContract,
     Sample,
 )
-from orderlake.sources.csv_text import detect_delimiter
+from orderlake.sources.csv_text import detection, let
 
 ACCEPTED = "accepted"
 
@@ -34,18 +34,26 @@ def missing_columns(header: Column, contract: FeedContract = ORDER_FEED) -> Colu
     return F.array_sort(F.array_except(required, F.coalesce(header, F.array().cast("array<string>"))))
 
 
-def _annotate(detected: DataFrame, contract: FeedContract) -> DataFrame:
-    missing = missing_columns(F.col("header"), contract)
+def _verdict(det: Column, contract: FeedContract) -> Column:
+    """Struct (delimiter, header, reason, detail) from a detection struct."""
+    delimiter, header = det.getField("delimiter"), det.getField("header")
+    missing = missing_columns(header, contract)
     reason = (
-        F.when(F.col("delimiter").isNull(), F.lit("delimiter_undetected"))
-        .when(~delimiter_ok(F.col("delimiter"), contract), F.lit("delimiter_not_allowed"))
+        F.when(delimiter.isNull(), F.lit("delimiter_undetected"))
+        .when(~delimiter_ok(delimiter, contract), F.lit("delimiter_not_allowed"))
         .when(F.size(missing) > 0, F.lit("missing_columns"))
     )
     detail = (
-        F.when(reason == "delimiter_not_allowed", F.col("delimiter"))
+        F.when(reason == "delimiter_not_allowed", delimiter)
         .when(reason == "missing_columns", F.array_join(missing, ","))
     )
-    return detected.withColumn("reason", reason).withColumn("detail", detail)
+    return F.struct(delimiter.alias("delimiter"), header.alias("header"),
+                    reason.alias("reason"), detail.alias("detail"))
+
+
+def _checked(files: DataFrame, det: Column, contract: FeedContract) -> DataFrame:
+    checked = files.withColumn("_check", let(det, lambda d: _verdict(d, contract)))
+    return checked.select(*files.columns, "_check.*")
 
 
 def check_files(files: DataFrame, sample: Sample = SMALL_FILE_SAMPLE,
@@ -54,24 +62,16 @@ def check_files(files: DataFrame, sample: Sample = SMALL_FILE_SAMPLE,
 
     ``reason`` is null for an accepted file.
     """
-    return _annotate(detect_delimiter(files, sample, contract), contract)
+    return _checked(files, detection(F.col("body"), sample, contract), contract)
 
 
 def check_files_by_size(files: DataFrame, contract: FeedContract = ORDER_FEED) -> DataFrame:
     """Check each file with the sample of its own path: bytes for large files,
     characters for small ones. Adds ``is_large``."""
-    both = detect_delimiter(
-        detect_delimiter(files, SMALL_FILE_SAMPLE, contract, prefix="small_"),
-        LARGE_FILE_SAMPLE, contract, prefix="large_",
-    )
     large = F.col("size_bytes") >= F.lit(contract.large_file_bytes)
-    chosen = both.select(
-        "*",
-        large.alias("is_large"),
-        F.when(large, F.col("large_delimiter")).otherwise(F.col("small_delimiter")).alias("delimiter"),
-        F.when(large, F.col("large_header")).otherwise(F.col("small_header")).alias("header"),
-    ).drop("small_delimiter", "small_header", "large_delimiter", "large_header")
-    return _annotate(chosen, contract)
+    det = (F.when(large, detection(F.col("body"), LARGE_FILE_SAMPLE, contract))
+           .otherwise(detection(F.col("body"), SMALL_FILE_SAMPLE, contract)))
+    return _checked(files.withColumn("is_large", large), det, contract)
 
 
 def delimiter_check(detected: DataFrame, contract: FeedContract = ORDER_FEED) -> DataFrame:

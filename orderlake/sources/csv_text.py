@@ -93,51 +93,72 @@ def _occurrences(line: Column, ch: str) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit(ch), F.lit("")))
 
 
-def _same_count(ch: str, count: Column):
-    return lambda line: _occurrences(line, ch) == count
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element ``transform``).
 
+    Keeps a large intermediate value from being copied into every place that
+    uses it when the optimizer inlines projections, e.g. when a filter on a
+    derived column is pushed down.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
-def detect_delimiter(files: DataFrame, sample: Sample = SMALL_FILE_SAMPLE,
-                     contract: FeedContract = ORDER_FEED, prefix: str = "") -> DataFrame:
-    """Add ``delimiter`` (null when none qualifies) and ``header`` to each file row.
 
-    From the sample: drop the byte-order mark and quoted spans, split lines at
-    LF or CRLF, drop a last line cut by the sample limit and empty lines. A
-    candidate qualifies when the first line holds it; it scores the number of
-    other lines holding it exactly as often. Highest score wins, then most
-    occurrences in the first line, then the earlier candidate. The new columns
-    are named with ``prefix``, so two samples can be compared side by side.
-    """
-    lines_col, head_col = f"_{prefix}lines", f"_{prefix}head"
-    delim_col, header_col = f"{prefix}delimiter", f"{prefix}header"
-    head, cut = sample_text(F.col("body"), sample)
-    text = strip_bom(head)
-    lines = F.split(F.regexp_replace(text, QUOTED_SPAN_REGEX, ""), r"\r?\n", -1)
-    lines = F.when(cut, F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
-    lines = F.filter(lines, lambda x: x != "")
-
-    staged = files.withColumn(lines_col, lines).withColumn(head_col, text)
-    first = F.element_at(F.col(lines_col), 1)
-    rest = F.slice(F.col(lines_col), 2, F.greatest(F.size(F.col(lines_col)), F.lit(1)))
-    candidates = []
+def _best_delimiter(lines: Column, contract: FeedContract) -> Column:
+    first = F.element_at(lines, 1)
+    rest = F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1)))
     n = len(contract.candidate_delimiters)
+    candidates = []
     for i, d in enumerate(contract.candidate_delimiters):
         in_first = _occurrences(first, d)
         score = F.size(F.filter(rest, _same_count(d, in_first)))
         candidates.append(
-            F.when((F.size(F.col(lines_col)) > 0) & (in_first > 0),
+            F.when((F.size(lines) > 0) & (in_first > 0),
                    F.struct(score.alias("score"), in_first.alias("count"),
                             F.lit(n - i).alias("rank"), F.lit(d).alias("delimiter")))
         )
-    best = F.array_max(F.array(*candidates)).getField("delimiter")
-    staged = staged.withColumn(delim_col, best)
-    first_record = F.element_at(F.regexp_extract_all(F.col(head_col), F.lit(RECORD_REGEX), 0), 1)
-    header = F.when(
-        F.col(delim_col).isNotNull(),
-        split_fields_any(first_record, F.col(delim_col), contract.candidate_delimiters,
-                         empty_as_null=False),
-    )
-    return staged.withColumn(header_col, header).drop(lines_col, head_col)
+    return F.array_max(F.array(*candidates)).getField("delimiter")
+
+
+def _same_count(ch: str, count: Column):
+    return lambda line: _occurrences(line, ch) == count
+
+
+def detection(body: Column, sample: Sample = SMALL_FILE_SAMPLE,
+              contract: FeedContract = ORDER_FEED) -> Column:
+    """Struct ``(delimiter, header)`` detected from the start of ``body``.
+
+    From the sample: drop the byte-order mark and quoted spans, split lines at
+    LF or CRLF, drop a last line cut by the sample limit and empty lines. A
+    candidate qualifies when the first line holds it; it scores the number of
+    other lines holding it exactly as often. Highest score wins, then most
+    occurrences in the first line, then the earlier candidate; null when none
+    qualifies. The header is the first record split by that delimiter.
+    """
+    head, cut = sample_text(body, sample)
+
+    def from_text(text: Column) -> Column:
+        lines = F.split(F.regexp_replace(text, QUOTED_SPAN_REGEX, ""), r"\r?\n", -1)
+        lines = F.when(cut, F.slice(lines, 1, F.size(lines) - 1)).otherwise(lines)
+        lines = F.filter(lines, lambda x: x != "")
+        delimiter = let(lines, lambda ls: _best_delimiter(ls, contract))
+
+        def with_delimiter(d: Column) -> Column:
+            first_record = F.element_at(F.regexp_extract_all(text, F.lit(RECORD_REGEX), 0), 1)
+            header = F.when(d.isNotNull(), split_fields_any(first_record, d, contract.candidate_delimiters,
+                                                            empty_as_null=False))
+            return F.struct(d.alias("delimiter"), header.alias("header"))
+
+        return let(delimiter, with_delimiter)
+
+    return let(strip_bom(head), from_text)
+
+
+def detect_delimiter(files: DataFrame, sample: Sample = SMALL_FILE_SAMPLE,
+                     contract: FeedContract = ORDER_FEED) -> DataFrame:
+    """Add ``delimiter`` (null when none qualifies) and ``header`` to each file row."""
+    det = detection(F.col("body"), sample, contract)
+    return files.withColumn("_det", det).select(
+        *files.columns, F.col("_det.delimiter").alias("delimiter"), F.col("_det.header").alias("header"))
 
 
 def parse_records(files: DataFrame, contract: FeedContract = ORDER_FEED,

@@ -57,12 +57,14 @@ def _regex_quote(text: str) -> str:
 def latest_versions(files: DataFrame) -> DataFrame:
     """The file each path holds now: its version with the greatest modification time.
 
-    One aggregation keyed by path; versions per path are few, and the partial
-    aggregation keeps one candidate per path and task before the shuffle.
+    The newest time per path is a small hash aggregate; the versions are then
+    kept with a semi-join on (path, time), which adaptive execution turns into
+    a broadcast join when that per-path table is small, so file bodies are
+    never shuffled or sorted. A (path, time) pair identifies one version.
     """
-    cols = [c for c in files.columns if c not in ("file_path", "modified_at")]
-    latest = files.groupBy("file_path").agg(F.max(F.struct("modified_at", *cols)).alias("v"))
-    return latest.select("file_path", "v.*").select("file_path", "modified_at", *cols)
+    newest = files.groupBy("file_path").agg(F.max("modified_at").alias("newest"))
+    cond = (files["file_path"] == newest["file_path"]) & files["modified_at"].eqNullSafe(newest["newest"])
+    return files.join(newest, cond, "left_semi")
 
 
 def csv_files(files: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ NUMBER = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
 
 def csv_records(body: str, delimiter: str) -> list[list[tuple[str, bool]]]:
     """Character-by-character CSV reader: records of (text, was_quoted) fields."""
-    if body.startswith("﻿"):
+    if body.startswith("\ufeff"):
         body = body[1:]
     out, rec, field = [], [], []
     quoted = in_q = False
@@ -81,7 +81,7 @@ def sample(body: str, unit: str = "chars", size: int = 2048) -> tuple[str, bool]
 
 def detect(body: str, unit: str = "chars", size: int = 2048):
     text, cut = sample(body, unit, size)
-    if text.startswith("﻿"):
+    if text.startswith("\ufeff"):
         text = text[1:]
     stripped = re.sub(r'"(?:[^"]|"")*"', "", text)
     lines = re.split(r"\r?\n", stripped)
@@ -139,3 +139,59 @@ def latest(versions: list[dict]) -> list[dict]:
         if p not in best or v["modified_at"] > best[p]["modified_at"]:
             best[p] = v
     return list(best.values())
+
+
+def clean(rows: list[dict], tokens: bool) -> list[dict]:
+    out = []
+    for r in rows:
+        r = dict(r)
+        if tokens:
+            for c in STAGING:
+                if r.get(c) in NULL_TOKENS:
+                    r[c] = None
+        if all(r.get(c) is not None for c in MANDATORY):
+            out.append(r)
+    return out
+
+
+def ingest(versions: list[dict], mode: str, threshold: int = 524_288_000):
+    """Staging rows after an ingest run starting from empty staging, and the rejected files."""
+    current = latest([v for v in versions if v["file_path"].endswith(".csv")])
+    staging, errors = [], []
+    for v in sorted(current, key=lambda v: (v["modified_at"], v["file_path"])):
+        large = mode == "overwrite" or (mode == "by_size" and v["size_bytes"] >= threshold)
+        d, h = detect(v["body"], "bytes", 1024) if large else detect(v["body"], "chars", 2048)
+        reason, detail = verdict(d, h)
+        if reason != "accepted":
+            errors.append((v["file_path"], reason, detail))
+            continue
+        rows = clean(parse(v["body"], d, h), tokens=not large)
+        if large and mode == "by_size":
+            staging = rows
+        else:
+            staging = staging + rows
+    return staging, errors
+
+
+def models(staging: list[dict]) -> dict[str, list[tuple]]:
+    def distinct(cols):
+        return sorted({tuple(r[c] for c in cols) for r in staging}, key=str)
+    per_client, sales, status = {}, {}, {}
+    for r in staging:
+        per_client.setdefault(r["client_id"], set()).add(r["order_id"])
+        p = (r["product_price"] or "").strip()
+        value = float(p) if NUMBER.match(p) else None
+        if r["product_id"] not in sales:
+            sales[r["product_id"]] = None
+        if value is not None:
+            sales[r["product_id"]] = (sales[r["product_id"]] or 0.0) + value
+        status[r["status"]] = status.get(r["status"], 0) + 1
+    return {
+        "clients": distinct(["client_id", "client_name", "point_of_sale_channel"]),
+        "products": distinct(["product_id", "product_description", "product_price", "product_ccf",
+                              "product_volume"]),
+        "orders": distinct(["order_id", "client_id", "product_id", "status"]),
+        "orders_per_client": sorted((k, str(len(v))) for k, v in per_client.items()),
+        "sales_per_product": sorted(((k, v) for k, v in sales.items()), key=str),
+        "orders_status_summary": sorted((k, str(v)) for k, v in status.items()),
+    }
