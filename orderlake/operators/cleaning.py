@@ -18,8 +18,12 @@ from orderlake.functions.text import (
 
 
 def drop_null_required(df: DataFrame, contract: FeedContract = ORDER_FEED) -> DataFrame:
-    """Drop rows lacking any mandatory value; only null counts as missing."""
-    return df.dropna(how="any", subset=list(contract.mandatory))
+    """Drop rows lacking any mandatory value; only null counts as missing.
+
+    Written as a conjunction of ``IS NOT NULL`` tests (not ``dropna``) so the
+    tests reach the Parquet scan as pushed filters.
+    """
+    return df.where(~any_null(contract.mandatory))
 
 
 def null_tokens(df: DataFrame, contract: FeedContract = ORDER_FEED,
