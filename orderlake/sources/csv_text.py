@@ -168,15 +168,21 @@ def parse_records(files: DataFrame, contract: FeedContract = ORDER_FEED,
     ``files`` carries ``body``, ``delimiter`` (one of the allowed delimiters)
     and ``header``. Output: the ``keep`` columns, then the staging columns as
     text; a column absent from a file's header is null.
+
+    Records are split and mapped to named fields inside the generator
+    (``inline`` over a ``transform`` of the record array), so each record is
+    parsed exactly once: filters on the parsed columns cannot be pushed into
+    the generator, where they would re-run the field split per column.
     """
-    exploded = files.select(
-        *keep, "delimiter", "header",
-        F.posexplode(records(F.col("body"))).alias("_pos", "_record"),
-    ).where(F.col("_pos") > 0)
-    fields = split_fields_any(F.col("_record"), F.col("delimiter"), contract.allowed_delimiters)
-    with_fields = exploded.select(*keep, "header", fields.alias("_fields"))
-    cols = []
-    for name in contract.staging_columns:
-        idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        cols.append(F.when(idx > 0, F.try_element_at(F.col("_fields"), idx)).alias(name))
-    return with_fields.select(*keep, *cols)
+    positions = {name: F.array_position(F.col("header"), F.lit(name)).cast("int")
+                 for name in contract.staging_columns}
+
+    def to_row(record: Column) -> Column:
+        fields = split_fields_any(record, F.col("delimiter"), contract.allowed_delimiters)
+        return let(fields, lambda f: F.struct(*[
+            F.when(idx > 0, F.try_element_at(f, idx)).alias(name) for name, idx in positions.items()
+        ]))
+
+    parsed = let(records(F.col("body")), lambda rs: F.transform(
+        F.slice(rs, 2, F.greatest(F.size(rs), F.lit(1))), to_row))
+    return files.select(*keep, F.inline(parsed))
