@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.contract import LOOKUP_ROUTES
 from orderlake.functions.text import json_record
 from orderlake.operators.models import MODEL_COLUMNS, MODEL_KEYS
+from orderlake.operators.skew import hot_keys, replicate_hot, salt_hot
 
 
 def lookup(model: DataFrame, name: str, value: str | None) -> DataFrame:
@@ -73,19 +74,33 @@ def keyed_records(models: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, records: DataFrame, hot: list[tuple] | None = None,
+                    buckets: int = 16) -> DataFrame:
     """One row per request and matching record; 400 for refused requests, and one
     row with a null record when nothing matches.
 
     Works on a batch or a streaming ``requests`` frame (a stream-static join).
-    A hot key on the request side is a sort-merge join skew that adaptive
-    execution splits; the record side holds few rows per key.
+    ``hot`` lists (path, value) pairs that hold a large share of the requests
+    (see :func:`hot_request_keys`); their requests are spread over ``buckets``
+    join tasks and their few model rows are copied to each.
     """
     checked = request_checks(requests)
     refused = checked.where(F.col("reason").isNotNull()).select(
         "request_id", F.lit(400).alias("status_code"), F.lit(None).cast("string").alias("record"))
     valid = checked.where(F.col("reason").isNull()).select("request_id", "path", "value")
-    answered = valid.join(
-        records, (valid["path"] == records["route"]) & (valid["value"] == records["key"]), "left"
-    ).select("request_id", F.lit(200).alias("status_code"), "record")
+    if hot:
+        valid = salt_hot(valid, ["path", "value"], hot, buckets, F.col("request_id"))
+        records = replicate_hot(records, ["route", "key"], hot, buckets)
+        cond = ((valid["path"] == records["route"]) & (valid["value"] == records["key"])
+                & (valid["_salt"] == records["_salt"]))
+    else:
+        cond = (valid["path"] == records["route"]) & (valid["value"] == records["key"])
+    answered = valid.join(records, cond, "left").select(
+        "request_id", F.lit(200).alias("status_code"), "record")
     return answered.unionByName(refused)
+
+
+def hot_request_keys(requests: DataFrame, min_share: float = 0.001) -> list[tuple]:
+    """(path, value) pairs asked for by at least ``min_share`` of the valid requests."""
+    valid = request_checks(requests).where(F.col("reason").isNull()).select("path", "value")
+    return hot_keys(valid, ["path", "value"], min_share)

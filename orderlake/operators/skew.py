@@ -1,0 +1,63 @@
+"""Hot keys: find the few keys that hold a large share of rows and spread them
+over several join tasks.
+
+``hot_keys`` returns keys holding at least ``min_share`` of the rows. At most
+``1 / min_share`` keys can qualify, so the list collected to the driver has a
+proven bound. ``salt_hot`` gives each row of a hot key one of ``buckets``
+salts, and ``replicate_hot`` copies the other side's rows of those keys once
+per salt, so a join on (keys, salt) sends a hot key to ``buckets`` tasks while
+every other key keeps a single copy.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, cols: Sequence[str], min_share: float = 0.001) -> list[tuple]:
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    threshold = max(2, int(total * min_share))
+    limit = int(1 / min_share)
+    rows = counts.where(F.col("n") >= threshold).orderBy(F.desc("n")).limit(limit).collect()
+    return [tuple(r[c] for c in cols) for r in rows]
+
+
+def _hot_table(df: DataFrame, cols: Sequence[str], hot: list[tuple], names: Sequence[str]) -> DataFrame:
+    spark = df.sparkSession
+    schema = ", ".join(f"`{n}` {df.schema[c].dataType.simpleString()}" for c, n in zip(cols, names))
+    return F.broadcast(spark.createDataFrame(hot, schema).withColumn("_hot", F.lit(True)))
+
+
+def salt_hot(df: DataFrame, cols: Sequence[str], hot: list[tuple], buckets: int, by: Column) -> DataFrame:
+    """Add ``_salt``: a bucket of ``by`` for rows of hot keys, 0 for the rest."""
+    if not hot:
+        return df.withColumn("_salt", F.lit(0))
+    names = [f"_h{i}" for i in range(len(cols))]
+    table = _hot_table(df, cols, hot, names)
+    cond = None
+    for c, n in zip(cols, names):
+        part = df[c] == table[n]
+        cond = part if cond is None else cond & part
+    marked = df.join(table, cond, "left").drop(*names)
+    return marked.withColumn(
+        "_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(by), F.lit(buckets))).otherwise(F.lit(0))
+    ).drop("_hot")
+
+
+def replicate_hot(df: DataFrame, cols: Sequence[str], hot: list[tuple], buckets: int) -> DataFrame:
+    """Add ``_salt``: every salt for rows of hot keys (one copy each), 0 for the rest."""
+    if not hot:
+        return df.withColumn("_salt", F.lit(0))
+    names = [f"_h{i}" for i in range(len(cols))]
+    table = _hot_table(df, cols, hot, names)
+    cond = None
+    for c, n in zip(cols, names):
+        part = df[c] == table[n]
+        cond = part if cond is None else cond & part
+    marked = df.join(table, cond, "left").drop(*names)
+    salts = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    return marked.withColumn("_salt", F.explode(salts)).drop("_hot")

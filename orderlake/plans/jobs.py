@@ -254,7 +254,9 @@ def lookup_request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serve_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = models.build_models(staging_from_feed(spark, tables_dir))
-    return lookups.answer_requests(lookup_requests(spark, tables_dir), lookups.keyed_records(staged))
+    requests = lookup_requests(spark, tables_dir)
+    hot = lookups.hot_request_keys(requests)
+    return lookups.answer_requests(requests, lookups.keyed_records(staged), hot)
 
 
 # ---- upload notifications ----------------------------------------------------
