@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,12 +20,23 @@ def publish_model(df: DataFrame, name: str, database: str, root: str) -> None:
          .saveAsTable(f"{database}.{name}"))
 
 
-def publish_models(models: dict[str, DataFrame], database: str, root: str) -> None:
-    """Replace the six tables one after another (a rerun repairs a failed publish)."""
+def publish_models(models: dict[str, DataFrame], database: str, root: str, concurrent: bool = True) -> None:
+    """Replace the six tables (a rerun repairs a failed publish).
+
+    The six writes are independent Spark jobs; with ``concurrent`` they are
+    submitted together so their scans and shuffles share the cluster instead
+    of running back to back. Any failure is raised after all writes finish.
+    """
     spark = next(iter(models.values())).sparkSession
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    for name in MODEL_NAMES:
-        publish_model(models[name], name, database, root)
+    if not concurrent:
+        for name in MODEL_NAMES:
+            publish_model(models[name], name, database, root)
+        return
+    with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
+        futures = [pool.submit(publish_model, models[name], name, database, root) for name in MODEL_NAMES]
+    for f in futures:
+        f.result()
 
 
 def read_published(spark: SparkSession, database: str) -> dict[str, DataFrame]:
