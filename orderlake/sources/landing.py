@@ -54,17 +54,31 @@ def _regex_quote(text: str) -> str:
     return r"\Q" + text + r"\E"
 
 
+def stale_versions(files: DataFrame) -> DataFrame:
+    """(path, time) of every version that a later version of the same path replaced.
+
+    Works on metadata columns only; only rewritten paths contribute rows.
+    """
+    meta = files.select("file_path", "modified_at")
+    rewritten = (meta.groupBy("file_path")
+                 .agg(F.max("modified_at").alias("newest"), F.count(F.lit(1)).alias("versions"))
+                 .where(F.col("versions") > 1))
+    joined = meta.join(rewritten, "file_path")
+    return joined.where(~F.col("modified_at").eqNullSafe(F.col("newest"))).select(
+        "file_path", F.col("modified_at").alias("replaced_at"))
+
+
 def latest_versions(files: DataFrame) -> DataFrame:
     """The file each path holds now: its version with the greatest modification time.
 
-    The newest time per path is a small hash aggregate; the versions are then
-    kept with a semi-join on (path, time), which adaptive execution turns into
-    a broadcast join when that per-path table is small, so file bodies are
-    never shuffled or sorted. A (path, time) pair identifies one version.
+    Replaced versions are found from metadata alone and removed with an
+    anti-join; that set holds only rewritten paths, so adaptive execution
+    broadcasts it and file bodies are never shuffled or sorted. A (path, time)
+    pair identifies one version.
     """
-    newest = files.groupBy("file_path").agg(F.max("modified_at").alias("newest"))
-    cond = (files["file_path"] == newest["file_path"]) & files["modified_at"].eqNullSafe(newest["newest"])
-    return files.join(newest, cond, "left_semi")
+    stale = stale_versions(files)
+    cond = (files["file_path"] == stale["file_path"]) & files["modified_at"].eqNullSafe(stale["replaced_at"])
+    return files.join(stale, cond, "left_anti")
 
 
 def csv_files(files: DataFrame) -> DataFrame:
