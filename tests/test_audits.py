@@ -127,3 +127,21 @@ def test_hash_grouping_is_exact_on_tables():
         bodies = {v["body"] for v in versions(scale)}
         digests = {hashlib.sha256(b.encode()).hexdigest() for b in bodies}
         assert len(digests) == len(bodies)
+
+
+def test_model_consistency_flags_broken_models(spark):
+    from pyspark.sql import functions as F
+
+    from orderlake.operators import checks, models
+    staging = jobs.staging_from_feed(spark, data_dir("odd"))
+    built = models.build_models(staging)
+    ok = {r.check: (r.violations, r.ok) for r in checks.model_consistency(staging, built).collect()}
+    assert ok == {c: (0, True) for c in
+                  ("status_total", "clients_match", "products_match", "orders_clients", "order_counts")}
+    # a made-up broken publication: one client's count is off and one status row is missing
+    broken = dict(built)
+    broken["orders_per_client"] = built["orders_per_client"].withColumn(
+        "total_orders", F.when(F.col("client_id") == "C00000007", F.lit("0")).otherwise(F.col("total_orders")))
+    broken["orders_status_summary"] = built["orders_status_summary"].where(F.col("status") != "delivered")
+    bad = {r.check: r.violations for r in checks.model_consistency(staging, broken).collect()}
+    assert bad["order_counts"] == 1 and bad["status_total"] == 1 and bad["clients_match"] == 0
