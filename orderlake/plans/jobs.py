@@ -140,11 +140,14 @@ def ingest_landing_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, "by_size")
 
 
-def refresh_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage the landing folder by the size rule, then rebuild and publish the models."""
-    ws = Workspace(spark, "refresh")
+def pipeline_end_to_end(spark: SparkSession, tables_dir: str, mode: str = "append") -> DataFrame:
+    """Validate, clean and stage the landing files under one ingest policy
+    (``append`` by default, ``overwrite`` or ``by_size``), then rebuild and
+    publish the six models. A rejected file contributes nothing; when every
+    file is rejected nothing is published and the result is empty."""
+    ws = Workspace(spark, f"pipeline_{mode}")
     target = ingest_target(ws)
-    outcome = ingest_landing(spark, file_versions(spark, tables_dir), "by_size", target)
+    outcome = ingest_landing(spark, file_versions(spark, tables_dir), mode, target)
     if not outcome.staged:
         return spark.createDataFrame([], "model STRING, record STRING")
     database = ws.database("analytics")
@@ -152,6 +155,32 @@ def refresh_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published_records(spark, database)
 
 
+def refresh_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the landing folder by the size rule, then rebuild and publish the models."""
+    return pipeline_end_to_end(spark, tables_dir, "by_size")
+
+
+def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row for a size-rule ingest of the landing folder: files seen, accepted
+    and rejected per reason, records parsed, kept and dropped, and the write mode."""
+    ws = Workspace(spark, "ingest_summary")
+    target = ingest_target(ws, register=False)
+    outcome = ingest_landing(spark, file_versions(spark, tables_dir), "by_size", target)
+    verdicts = spark.read.parquet(target.verdicts_path)
+    per_file = (verdicts.groupBy().agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(F.col("reason").isNull(), 1)).alias("accepted"),
+        F.count(F.when(F.col("reason") == "delimiter_undetected", 1)).alias("delimiter_undetected"),
+        F.count(F.when(F.col("reason") == "delimiter_not_allowed", 1)).alias("delimiter_not_allowed"),
+        F.count(F.when(F.col("reason") == "missing_columns", 1)).alias("missing_columns"),
+    ))
+    staged = read_staging(spark, target.staging_path).count() if outcome.staged else 0
+    return per_file.select(
+        "*", F.lit(staged).cast("bigint").alias("rows_staged"),
+        F.lit(outcome.write_mode).cast("string").alias("write_mode"),
+    )
+
+
 # ---- staging and models from the feed ---------------------------------------
 
 def drop_null_required(spark: SparkSession, tables_dir: str) -> DataFrame:

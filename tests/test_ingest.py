@@ -85,3 +85,20 @@ def test_refresh_models_match_python(spark, root):
     got = records_by_model(published_records(spark, db))
     exp_rows, _ = brute.ingest(vs, "by_size")
     assert_models(got, brute.models(exp_rows))
+
+
+def test_pipeline_end_to_end_append_matches_python(spark):
+    from orderlake.plans import jobs
+    got = records_by_model(jobs.pipeline_end_to_end(spark, data_dir("sf0.001")))
+    exp_rows, _ = brute.ingest(versions(spark, "sf0.001")[1], "append")
+    assert_models(got, brute.models(exp_rows))
+
+
+def test_ingest_run_summary(spark):
+    from orderlake.plans import jobs
+    row = jobs.ingest_run_summary(spark, data_dir("odd")).first()
+    files, vs = versions(spark, "odd")
+    exp_rows, exp_errors = brute.ingest(vs, "by_size")
+    assert row.rows_staged == len(exp_rows)
+    assert row.files - row.accepted == len(exp_errors)
+    assert row.missing_columns == sum(1 for e in exp_errors if e[1] == "missing_columns")
