@@ -17,6 +17,7 @@ pointed at it, so readers never see a half-written table.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,11 +45,7 @@ def _replace_version(spark: SparkSession, df: DataFrame, name: str, database: st
     spark.catalog.refreshTable(f"{database}.{name}")
 
 
-def merge_batch(spark: SparkSession, delta: DataFrame, database: str, root: str) -> None:
-    """Update the six published models in ``database`` with the staging rows ``delta``."""
-    for name in ("clients", "products", "orders"):
-        _append_new_rows(spark, delta, name, database)
-
+def _merge_orders_per_client(spark: SparkSession, delta: DataFrame, database: str, root: str) -> None:
     touched = delta.select("client_id").distinct()
     orders = spark.table(f"{database}.orders")
     recount = (orders.join(touched, "client_id", "left_semi").groupBy("client_id")
@@ -56,6 +53,8 @@ def merge_batch(spark: SparkSession, delta: DataFrame, database: str, root: str)
     kept = spark.table(f"{database}.orders_per_client").join(touched, "client_id", "left_anti")
     _replace_version(spark, kept.unionByName(recount), "orders_per_client", database, root)
 
+
+def _merge_sales(spark: SparkSession, delta: DataFrame, database: str, root: str) -> None:
     old_sales = spark.table(f"{database}.sales_per_product").select(
         "product_id", F.col("total_sales").try_cast(PRICE_DECIMAL).alias("a"))
     new_sales = sales_totals(delta).select("product_id", F.col("total").alias("b"))
@@ -67,9 +66,29 @@ def merge_batch(spark: SparkSession, delta: DataFrame, database: str, root: str)
     _replace_version(spark, summed.select("product_id", decimal_to_text(F.col("t")).alias("total_sales")),
                      "sales_per_product", database, root)
 
+
+def _merge_status(spark: SparkSession, delta: DataFrame, database: str, root: str) -> None:
     old_status = spark.table(f"{database}.orders_status_summary").select(
         "status", F.col("total").cast("bigint").alias("a"))
     new_status = delta.groupBy("status").agg(F.count(F.lit(1)).alias("b"))
     counted = old_status.join(new_status, "status", "full_outer").select(
         "status", (F.coalesce(F.col("a"), F.lit(0)) + F.coalesce(F.col("b"), F.lit(0))).cast("string").alias("total"))
     _replace_version(spark, counted, "orders_status_summary", database, root)
+
+
+def merge_batch(spark: SparkSession, delta: DataFrame, database: str, root: str) -> None:
+    """Update the six published models in ``database`` with the staging rows ``delta``.
+
+    The independent updates run as concurrent Spark jobs; the recount of
+    orders per client waits for the orders model to take the batch.
+    """
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        first = [pool.submit(_append_new_rows, spark, delta, name, database)
+                 for name in ("clients", "products", "orders")]
+        first += [pool.submit(_merge_sales, spark, delta, database, root),
+                  pool.submit(_merge_status, spark, delta, database, root)]
+        for f in first[:3]:
+            f.result()
+        per_client = pool.submit(_merge_orders_per_client, spark, delta, database, root)
+    for f in first + [per_client]:
+        f.result()

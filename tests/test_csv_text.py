@@ -105,3 +105,18 @@ def test_manifest_latest_versions(spark):
     for p, v in latest.items():
         assert manifest[p].length == v["size_bytes"]
         assert manifest[p].modification_time == v["modified_at"]
+
+
+def test_read_landing_folder(spark, tmp_path):
+    # Made-up deliveries written as real files, one a folder deeper.
+    (tmp_path / "land" / "2026" / "deep").mkdir(parents=True)
+    (tmp_path / "land" / "2026" / "a.csv").write_text(BODIES["plain.csv"], encoding="utf-8")
+    (tmp_path / "land" / "2026" / "deep" / "b.csv").write_text(BODIES["quoted.csv"], encoding="utf-8")
+    (tmp_path / "land" / "2026" / "c.txt").write_text("x", encoding="utf-8")
+    files = landing.read_landing_folder(spark, str(tmp_path / "land"))
+    got = {r.file_path: r for r in files.collect()}
+    assert set(got) == {"2026/a.csv", "2026/deep/b.csv", "2026/c.txt"}
+    assert got["2026/deep/b.csv"].body == BODIES["quoted.csv"]
+    assert got["2026/a.csv"].size_bytes == len(BODIES["plain.csv"].encode())
+    parsed, exp = _parsed(spark, landing.csv_files(files))
+    assert parsed == exp and sum(parsed.values()) == 2
