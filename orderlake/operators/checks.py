@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from orderlake.contract import ORDER_FEED, FeedContract
 from orderlake.functions.text import PLAIN_INTEGER_REGEX, PLAIN_NUMBER_REGEX
-from orderlake.operators.cleaning import drop_null_required
 from orderlake.operators.validation import verdict
 from orderlake.sources.csv_text import parse_records
 
@@ -155,6 +154,3 @@ def approx_orders_per_client(staging: DataFrame, relative_error: float = 0.01) -
     return staging.groupBy("client_id").agg(
         F.approx_count_distinct("order_id", relative_error).alias("total_orders"))
 
-
-def staging_rows(feed: DataFrame, contract: FeedContract = ORDER_FEED) -> DataFrame:
-    return drop_null_required(feed, contract)

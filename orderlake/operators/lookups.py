@@ -100,7 +100,9 @@ def answer_requests(requests: DataFrame, records: DataFrame, hot: list[tuple] |
     return answered.unionByName(refused)
 
 
-def hot_request_keys(requests: DataFrame, min_share: float = 0.001) -> list[tuple]:
-    """(path, value) pairs asked for by at least ``min_share`` of the valid requests."""
+def hot_request_keys(requests: DataFrame, min_share: float = 0.001,
+                     min_rows: int = 1_000_000) -> list[tuple]:
+    """(path, value) pairs asked for by at least ``min_share`` of the valid
+    requests and by at least ``min_rows`` requests."""
     valid = request_checks(requests).where(F.col("reason").isNull()).select("path", "value")
-    return hot_keys(valid, ["path", "value"], min_share)
+    return hot_keys(valid, ["path", "value"], min_share, min_rows)

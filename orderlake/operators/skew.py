@@ -17,10 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hot_keys(df: DataFrame, cols: Sequence[str], min_share: float = 0.001) -> list[tuple]:
+def hot_keys(df: DataFrame, cols: Sequence[str], min_share: float = 0.001,
+             min_rows: int = 1_000_000) -> list[tuple]:
+    """Keys holding at least ``min_share`` of the rows and at least ``min_rows``
+    rows (below that one task handles a key easily)."""
     counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n")).first()[0] or 0
-    threshold = max(2, int(total * min_share))
+    threshold = max(2, int(total * min_share), min_rows)
     limit = int(1 / min_share)
     rows = counts.where(F.col("n") >= threshold).orderBy(F.desc("n")).limit(limit).collect()
     return [tuple(r[c] for c in cols) for r in rows]
