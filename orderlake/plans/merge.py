@@ -92,3 +92,72 @@ def merge_batch(spark: SparkSession, delta: DataFrame, database: str, root: str)
         per_client = pool.submit(_merge_orders_per_client, spark, delta, database, root)
     for f in first + [per_client]:
         f.result()
+
+
+# ---- replay-safe refresh for streams ---------------------------------------------
+
+PART_DDL = {
+    "sales_per_product": "product_id STRING, total DECIMAL(38,10), batch_id BIGINT",
+    "orders_status_summary": "status STRING, n BIGINT, batch_id BIGINT",
+}
+
+
+def create_empty_models(spark: SparkSession, database: str, root: str, parts_root: str) -> None:
+    """Create the six model tables (empty) and the per-batch contribution folders."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name, cols in MODEL_COLUMNS.items():
+        if not spark.catalog.tableExists(f"{database}.{name}"):
+            ddl = ", ".join(f"`{c}` STRING" for c in cols)
+            spark.sql(f"CREATE TABLE {database}.{name} ({ddl}) USING parquet "
+                      f"LOCATION '{root.rstrip('/')}/{name}'")
+    for name, ddl in PART_DDL.items():
+        spark.createDataFrame([], ddl).write.mode("append").partitionBy("batch_id") \
+            .parquet(f"{parts_root.rstrip('/')}/{name}")
+
+
+def _write_part(df: DataFrame, batch_id: int, path: str) -> None:
+    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("batch_id").parquet(path))
+
+
+def _publish_sales_from_parts(spark: SparkSession, database: str, root: str, parts: str) -> None:
+    totals = spark.read.schema(PART_DDL["sales_per_product"]).parquet(parts).groupBy("product_id") \
+        .agg(F.sum("total").alias("t"))
+    _replace_version(spark, totals.select("product_id", decimal_to_text(F.col("t")).alias("total_sales")),
+                     "sales_per_product", database, root)
+
+
+def _publish_status_from_parts(spark: SparkSession, database: str, root: str, parts: str) -> None:
+    totals = spark.read.schema(PART_DDL["orders_status_summary"]).parquet(parts).groupBy("status") \
+        .agg(F.sum("n").cast("string").alias("total"))
+    _replace_version(spark, totals, "orders_status_summary", database, root)
+
+
+def refresh_with_batch(spark: SparkSession, delta: DataFrame, batch_id: int, database: str,
+                       root: str, parts_root: str) -> None:
+    """Bring the published models up to date with one streamed batch, such that
+    running it again for the same batch (a replay) changes nothing.
+
+    * distinct models append only rows they do not hold yet;
+    * sales and status totals keep one contribution per batch (dynamic
+      overwrite of that batch's partition) and are re-summed from them;
+    * orders per client is recounted, as an absolute value, for the clients
+      the batch touches, from the orders model.
+    """
+    sales_parts = f"{parts_root.rstrip('/')}/sales_per_product"
+    status_parts = f"{parts_root.rstrip('/')}/orders_status_summary"
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        distinct = [pool.submit(_append_new_rows, spark, delta, name, database)
+                    for name in ("clients", "products", "orders")]
+        sales = pool.submit(lambda: (
+            _write_part(sales_totals(delta), batch_id, sales_parts),
+            _publish_sales_from_parts(spark, database, root, sales_parts)))
+        status = pool.submit(lambda: (
+            _write_part(delta.groupBy("status").agg(F.count(F.lit(1)).alias("n")), batch_id, status_parts),
+            _publish_status_from_parts(spark, database, root, status_parts)))
+        for f in distinct:
+            f.result()
+        per_client = pool.submit(_merge_orders_per_client, spark, delta, database, root)
+    for f in distinct + [sales, status, per_client]:
+        f.result()

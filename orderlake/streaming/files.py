@@ -24,6 +24,7 @@ from orderlake.contract import ORDER_FEED, SMALL_FILE_SAMPLE, FeedContract
 from orderlake.operators.cleaning import drop_null_tokens_required
 from orderlake.operators.models import build_models
 from orderlake.operators.validation import accepted, check_files, rejected
+from orderlake.plans.merge import create_empty_models, refresh_with_batch
 from orderlake.sinks.errors import append_errors
 from orderlake.sinks.models import publish_models
 from orderlake.sinks.staging import BATCH_COLUMN, read_staging, write_staging_batches
@@ -39,6 +40,7 @@ class StreamTarget:
     checkpoint: str
     database: str | None = None  # publish the models here after each accepting batch
     models_root: str | None = None
+    refresh: str = "merge"  # "merge": update from the batch; "rebuild": rebuild from all staging
 
 
 def start_manifest_stream(files: DataFrame, output: str, checkpoint: str,
@@ -66,16 +68,25 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: StreamTarget,
     rows = parse_records(accepted(checked), contract, keep=("file_path",))
     cleaned = drop_null_tokens_required(rows, contract).withColumn("_batch", F.lit(str(batch_id)))
     write_staging_batches(cleaned, target.staging_path, "_batch", contract)
-    if target.database:
+    if target.database and target.refresh == "rebuild":
         staging = read_staging(spark, target.staging_path, contract, extra=(BATCH_COLUMN,))
         publish_models(build_models(staging), target.database, target.models_root)
+    elif target.database:
+        delta = read_staging(spark, target.staging_path, contract, extra=(BATCH_COLUMN,)) \
+            .where(F.col(BATCH_COLUMN) == F.lit(str(batch_id))).drop(BATCH_COLUMN)
+        refresh_with_batch(spark, delta, batch_id, target.database, target.models_root,
+                           f"{target.models_root.rstrip('/')}/_parts")
     return True
 
 
 def start_file_ingest(files: DataFrame, target: StreamTarget, contract: FeedContract = ORDER_FEED,
                       available_now: bool = True) -> StreamingQuery:
     """Start the ingest stream; with ``target.database`` set, the six models are
-    rebuilt from all of staging after every batch that accepts a delivery."""
+    brought up to date with all of staging after every batch that accepts a
+    delivery: merged from the batch (default) or rebuilt from all of staging."""
+    if target.database and target.refresh == "merge":
+        create_empty_models(files.sparkSession, target.database, target.models_root,
+                            f"{target.models_root.rstrip('/')}/_parts")
     writer = (files.writeStream
               .foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, target, contract))
               .option("checkpointLocation", target.checkpoint))
