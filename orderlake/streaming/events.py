@@ -5,45 +5,51 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlake.contract import LARGE_FILE_BYTES, RAW_BUCKET
 from orderlake.operators.lookups import answer_requests
-from orderlake.operators.routing import dedupe_upload_events, job_for_size, starts_run
+from orderlake.operators.routing import job_for_size, starts_run
 
-ROUTED_DDL = "event_id BIGINT, object_key STRING, object_size BIGINT, job STRING, batch_id BIGINT"
+ROUTED_DDL = "event_id BIGINT, object_key STRING, object_size BIGINT, job STRING"
 
+# Columns that order the copies of one notification: earliest received first,
+# then the remaining columns with nulls first.
+COPY_ORDER = ("received_at", "event_time", "event_name", "bucket", "object_key", "object_size", "etag")
 
-def route_batch(batch: DataFrame, batch_id: int, output: str, bucket: str = RAW_BUCKET,
-                threshold: int = LARGE_FILE_BYTES) -> None:
-    """Route the notifications of one micro-batch, each event id at most once.
 
-    Within the batch the earliest received copy of an id is chosen; ids routed
-    by an earlier batch are skipped with an anti-join on the routed table.
-    The batch's rows go to its own partition with dynamic overwrite, and only
-    earlier batches are consulted, so replaying a batch gives the same rows.
+def _first_unrouted_copy(key, batches, state):
+    """Per event id: emit its earliest copy the first time the id is seen, then
+    remember the id in the state store so later copies emit nothing."""
+    import pandas as pd
+
+    if state.exists:
+        return
+    copies = pd.concat(list(batches), ignore_index=True)
+    first = copies.sort_values(list(COPY_ORDER), na_position="first", kind="mergesort").head(1)
+    state.update((True,))
+    yield first[["event_id", "object_key", "object_size"]]
+
+
+def start_event_routing(events: DataFrame, output: str, checkpoint: str, bucket: str = RAW_BUCKET,
+                        threshold: int = LARGE_FILE_BYTES, available_now: bool = True) -> StreamingQuery:
+    """Route notifications that start a run, each event id once, as they arrive.
+
+    Seen ids live in the checkpointed state store (keyed by event id), so each
+    batch costs work in proportion to its own rows, however long the stream
+    has run; the Parquet file sink commits each batch exactly once.
     """
-    spark = batch.sparkSession
-    firsts = dedupe_upload_events(batch.where(starts_run(bucket)))
-    earlier = (spark.read.schema(ROUTED_DDL).parquet(output)
-               .where(F.col("batch_id") < F.lit(batch_id)).select("event_id"))
-    firsts = firsts.join(earlier, "event_id", "left_anti")
-    (firsts.select("event_id", "object_key", "object_size",
-                   job_for_size(F.col("object_size"), threshold).alias("job"),
-                   F.lit(batch_id).cast("bigint").alias("batch_id"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id").parquet(output))
-
-
-def start_event_routing(events: DataFrame, output: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    # An empty append creates the routed table, so the first batch can read it.
-    spark = events.sparkSession
-    spark.createDataFrame([], ROUTED_DDL).write.mode("append").partitionBy("batch_id").parquet(output)
-    writer = (events.writeStream
-              .foreachBatch(lambda df, batch_id: route_batch(df, batch_id, output))
-              .option("checkpointLocation", checkpoint))
+    firsts = (events.where(starts_run(bucket)).select(*COPY_ORDER, "event_id")
+              .groupBy("event_id")
+              .applyInPandasWithState(_first_unrouted_copy,
+                                      "event_id BIGINT, object_key STRING, object_size BIGINT",
+                                      "routed BOOLEAN", "append", GroupStateTimeout.NoTimeout))
+    routed = firsts.select("event_id", "object_key", "object_size",
+                           job_for_size(F.col("object_size"), threshold).alias("job"))
+    writer = (routed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+              .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return writer.start(output)
 
 
 def start_lookup_answers(requests: DataFrame, records: DataFrame, output: str, checkpoint: str,

@@ -73,7 +73,7 @@ def stream_upload_event_routing(spark: SparkSession, tables_dir: str) -> DataFra
     ws = Workspace(spark, "stream_routing")
     events = _stream_table(spark, tables_dir, "upload_events")
     start_event_routing(events, ws.path("routed"), ws.path("checkpoints", "routing")).awaitTermination()
-    return spark.read.schema(ROUTED_DDL).parquet(ws.path("routed")).drop("batch_id")
+    return spark.read.schema(ROUTED_DDL).parquet(ws.path("routed"))
 
 
 def stream_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
