@@ -1,17 +1,19 @@
 """Incremental model update: merge a newly staged batch into the published models.
 
-Instead of rebuilding from all of staging, only the batch is aggregated:
+Instead of rebuilding from all of staging, only the batch is aggregated, and
+merging the same batch again (a replay after a failure) changes nothing:
 
 * distinct models (clients, products, orders): the batch's distinct rows that
   are not yet published (null-safe anti-join) are appended;
-* orders per client: the clients touched by the batch are recounted from the
-  updated orders model, which holds every (order, client) pair seen so far, so
-  an order seen in both batches counts once;
-* sales per product and rows per status: the batch's totals are added to the
-  published ones (upsert by key).
-
-Upserted tables are written as a new version folder and the catalog entry is
-pointed at it, so readers never see a half-written table.
+* orders per client: the clients touched by the batch are recounted, as
+  absolute values, from the updated orders model, which holds every
+  (order, client) pair seen so far, so an order seen in two batches counts once;
+* sales per product and rows per status: each batch's contribution is kept in
+  its own partition (dynamic overwrite) and the published totals are re-summed
+  from the contributions.
+
+Re-summed and recounted tables are written as a new version folder and the
+catalog entry is pointed at it, so readers never see a half-written table.
 """
 
 from __future__ import annotations
@@ -54,55 +56,13 @@ def _merge_orders_per_client(spark: SparkSession, delta: DataFrame, database: st
     _replace_version(spark, kept.unionByName(recount), "orders_per_client", database, root)
 
 
-def _merge_sales(spark: SparkSession, delta: DataFrame, database: str, root: str) -> None:
-    old_sales = spark.table(f"{database}.sales_per_product").select(
-        "product_id", F.col("total_sales").try_cast(PRICE_DECIMAL).alias("a"))
-    new_sales = sales_totals(delta).select("product_id", F.col("total").alias("b"))
-    summed = old_sales.join(new_sales, "product_id", "full_outer").select(
-        "product_id",
-        F.when(F.col("a").isNull() & F.col("b").isNull(), F.lit(None))
-        .otherwise(F.coalesce(F.col("a"), F.lit(0)) + F.coalesce(F.col("b"), F.lit(0))).alias("t"),
-    )
-    _replace_version(spark, summed.select("product_id", decimal_to_text(F.col("t")).alias("total_sales")),
-                     "sales_per_product", database, root)
-
-
-def _merge_status(spark: SparkSession, delta: DataFrame, database: str, root: str) -> None:
-    old_status = spark.table(f"{database}.orders_status_summary").select(
-        "status", F.col("total").cast("bigint").alias("a"))
-    new_status = delta.groupBy("status").agg(F.count(F.lit(1)).alias("b"))
-    counted = old_status.join(new_status, "status", "full_outer").select(
-        "status", (F.coalesce(F.col("a"), F.lit(0)) + F.coalesce(F.col("b"), F.lit(0))).cast("string").alias("total"))
-    _replace_version(spark, counted, "orders_status_summary", database, root)
-
-
-def merge_batch(spark: SparkSession, delta: DataFrame, database: str, root: str) -> None:
-    """Update the six published models in ``database`` with the staging rows ``delta``.
-
-    The independent updates run as concurrent Spark jobs; the recount of
-    orders per client waits for the orders model to take the batch.
-    """
-    with ThreadPoolExecutor(max_workers=5) as pool:
-        first = [pool.submit(_append_new_rows, spark, delta, name, database)
-                 for name in ("clients", "products", "orders")]
-        first += [pool.submit(_merge_sales, spark, delta, database, root),
-                  pool.submit(_merge_status, spark, delta, database, root)]
-        for f in first[:3]:
-            f.result()
-        per_client = pool.submit(_merge_orders_per_client, spark, delta, database, root)
-    for f in first + [per_client]:
-        f.result()
-
-
-# ---- replay-safe refresh for streams ---------------------------------------------
-
 PART_DDL = {
     "sales_per_product": "product_id STRING, total DECIMAL(38,10), batch_id BIGINT",
     "orders_status_summary": "status STRING, n BIGINT, batch_id BIGINT",
 }
 
 
-def create_empty_models(spark: SparkSession, database: str, root: str, parts_root: str) -> None:
+def create_models(spark: SparkSession, database: str, root: str, parts_root: str) -> None:
     """Create the six model tables (empty) and the per-batch contribution folders."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for name, cols in MODEL_COLUMNS.items():
@@ -134,7 +94,7 @@ def _publish_status_from_parts(spark: SparkSession, database: str, root: str, pa
     _replace_version(spark, totals, "orders_status_summary", database, root)
 
 
-def refresh_with_batch(spark: SparkSession, delta: DataFrame, batch_id: int, database: str,
+def merge_batch(spark: SparkSession, delta: DataFrame, batch_id: int, database: str,
                        root: str, parts_root: str) -> None:
     """Bring the published models up to date with one streamed batch, such that
     running it again for the same batch (a replay) changes nothing.

@@ -24,7 +24,7 @@ from orderlake.contract import ORDER_FEED, SMALL_FILE_SAMPLE, FeedContract
 from orderlake.operators.cleaning import drop_null_tokens_required
 from orderlake.operators.models import build_models
 from orderlake.operators.validation import accepted, check_files, rejected
-from orderlake.plans.merge import create_empty_models, refresh_with_batch
+from orderlake.plans.merge import create_models, merge_batch
 from orderlake.sinks.errors import append_errors
 from orderlake.sinks.models import publish_models
 from orderlake.sinks.staging import BATCH_COLUMN, read_staging, write_staging_batches
@@ -74,7 +74,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: StreamTarget,
     elif target.database:
         delta = read_staging(spark, target.staging_path, contract, extra=(BATCH_COLUMN,)) \
             .where(F.col(BATCH_COLUMN) == F.lit(str(batch_id))).drop(BATCH_COLUMN)
-        refresh_with_batch(spark, delta, batch_id, target.database, target.models_root,
+        merge_batch(spark, delta, batch_id, target.database, target.models_root,
                            f"{target.models_root.rstrip('/')}/_parts")
     return True
 
@@ -85,7 +85,7 @@ def start_file_ingest(files: DataFrame, target: StreamTarget, contract: FeedCont
     brought up to date with all of staging after every batch that accepts a
     delivery: merged from the batch (default) or rebuilt from all of staging."""
     if target.database and target.refresh == "merge":
-        create_empty_models(files.sparkSession, target.database, target.models_root,
+        create_models(files.sparkSession, target.database, target.models_root,
                             f"{target.models_root.rstrip('/')}/_parts")
     writer = (files.writeStream
               .foreachBatch(lambda df, batch_id: ingest_batch(df, batch_id, target, contract))
