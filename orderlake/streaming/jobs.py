@@ -15,7 +15,7 @@ from orderlake.plans.jobs import staging_from_feed, table
 from orderlake.operators.models import build_models
 from orderlake.plans.pipeline import published_records
 from orderlake.sinks.models import publish_models, read_published
-from orderlake.sinks.staging import create_staging, read_staging, write_staging
+from orderlake.sinks.staging import create_staging
 from orderlake.sources.landing import stream_file_versions
 from orderlake.streaming.events import ROUTED_DDL, start_event_routing, start_lookup_answers
 from orderlake.streaming.files import (
@@ -77,12 +77,11 @@ def stream_upload_event_routing(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publish the models from the feed, then answer the request stream against them."""
+    """Publish the models built from the cleaned feed, then answer the request
+    stream against the published tables."""
     ws = Workspace(spark, "stream_lookups")
-    staging_path = ws.path("staging", "orders")
-    write_staging(staging_from_feed(spark, tables_dir), staging_path, "overwrite")
     database = ws.database("analytics")
-    publish_models(build_models(read_staging(spark, staging_path)), database, ws.path("models"))
+    publish_models(build_models(staging_from_feed(spark, tables_dir)), database, ws.path("models"))
     records = keyed_records(read_published(spark, database))
     requests = _stream_table(spark, tables_dir, "lookup_requests")
     start_lookup_answers(requests, records, ws.path("answers"), ws.path("checkpoints", "answers")).awaitTermination()
