@@ -102,3 +102,25 @@ def test_ingest_run_summary(spark):
     assert row.rows_staged == len(exp_rows)
     assert row.files - row.accepted == len(exp_errors)
     assert row.missing_columns == sum(1 for e in exp_errors if e[1] == "missing_columns")
+
+
+@pytest.mark.parametrize("mode", ["overwrite", "append", "by_size"])
+def test_folder_ingest_matches_table_ingest(spark, root, tmp_path, mode):
+    from test_csv_text import BODIES
+    from orderlake.plans.ingest import ingest_landing_folder
+
+    land = tmp_path / "landing"
+    (land / "deep").mkdir(parents=True)
+    for i, (name, body) in enumerate(BODIES.items()):
+        folder = land / "deep" if i % 3 == 0 else land
+        (folder / name).write_bytes(body.encode("utf-8"))
+    _, t_folder = target(spark, root, "folder")
+    _, t_table = target(spark, root, "table")
+    ingest_landing_folder(spark, str(land), mode, t_folder)
+    files = landing.read_landing_folder(spark, str(land))
+    ingest_landing(spark, files, mode, t_table)
+    assert staged(spark, t_folder) == staged(spark, t_table)
+    def errors(t):
+        return {(r.file_path, r.reason) for r in read_errors(spark, t.errors_path).collect()}
+
+    assert errors(t_folder) == errors(t_table)
