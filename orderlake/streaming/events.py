@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,11 +53,21 @@ def start_event_routing(events: DataFrame, output: str, checkpoint: str, bucket:
     return writer.start(output)
 
 
+def partition_records(records: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Hash-partition the static (path, key, record) side once and keep it on the
+    executors (memory, then disk), so each micro-batch shuffles only its own
+    requests to meet it instead of re-shuffling all published rows. Lost
+    blocks are recomputed from the published tables."""
+    n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartition(n, "route", "key").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def start_lookup_answers(requests: DataFrame, records: DataFrame, output: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
     """Answer requests as they arrive: a stream-static join against the published
-    models, written by the Parquet file sink, whose commit log makes every
-    request answered exactly once across restarts."""
+    models (pass them through :func:`partition_records`), written by the
+    Parquet file sink, whose commit log makes every request answered exactly
+    once across restarts."""
     writer = (answer_requests(requests, records).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer

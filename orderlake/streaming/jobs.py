@@ -17,7 +17,12 @@ from orderlake.plans.pipeline import published_records
 from orderlake.sinks.models import publish_models, read_published
 from orderlake.sinks.staging import create_staging
 from orderlake.sources.landing import stream_file_versions
-from orderlake.streaming.events import ROUTED_DDL, start_event_routing, start_lookup_answers
+from orderlake.streaming.events import (
+    ROUTED_DDL,
+    partition_records,
+    start_event_routing,
+    start_lookup_answers,
+)
 from orderlake.streaming.files import (
     StreamTarget,
     read_streamed_staging,
@@ -82,7 +87,8 @@ def stream_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "stream_lookups")
     database = ws.database("analytics")
     publish_models(build_models(staging_from_feed(spark, tables_dir)), database, ws.path("models"))
-    records = keyed_records(read_published(spark, database))
+    records = partition_records(keyed_records(read_published(spark, database)))
     requests = _stream_table(spark, tables_dir, "lookup_requests")
     start_lookup_answers(requests, records, ws.path("answers"), ws.path("checkpoints", "answers")).awaitTermination()
+    records.unpersist()
     return spark.read.schema("request_id BIGINT, status_code INT, record STRING").parquet(ws.path("answers"))
