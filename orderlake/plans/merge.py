@@ -29,11 +29,17 @@ from orderlake.operators.models import MODEL_BUILDERS, MODEL_COLUMNS, MODEL_KEYS
 
 
 def _append_new_rows(spark: SparkSession, delta: DataFrame, name: str, database: str) -> None:
+    """Append the batch's distinct rows the model does not hold yet.
+
+    The published rows matching the batch are found with a semi-join whose
+    build side is the (small) batch, so the model is scanned but never
+    shuffled; the final anti-join is between two small frames.
+    """
     cols = MODEL_COLUMNS[name]
     current = spark.table(f"{database}.{name}")
     fresh = MODEL_BUILDERS[name](delta)
-    cond = [fresh[c].eqNullSafe(current[c]) for c in cols]
-    new_rows = fresh.join(current, cond, "left_anti").select(*cols)
+    existing = current.join(fresh, [current[c].eqNullSafe(fresh[c]) for c in cols], "left_semi")
+    new_rows = fresh.join(existing, [fresh[c].eqNullSafe(existing[c]) for c in cols], "left_anti").select(*cols)
     new_rows.sortWithinPartitions(MODEL_KEYS[name]).write.mode("append").format("parquet") \
         .saveAsTable(f"{database}.{name}")
     spark.catalog.refreshTable(f"{database}.{name}")
