@@ -161,8 +161,8 @@ def refresh_from_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row for a size-rule ingest of the landing folder: files seen, accepted
-    and rejected per reason, records parsed, kept and dropped, and the write mode."""
+    """One row for a size-rule ingest of the landing folder: files seen, accepted,
+    rejected per reason, rows staged and the write mode chosen."""
     ws = Workspace(spark, "ingest_summary")
     target = ingest_target(ws, register=False)
     outcome = ingest_landing(spark, file_versions(spark, tables_dir), "by_size", target)
@@ -192,11 +192,14 @@ def drop_null_tokens_required(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def quarantine_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows ingest would drop, kept with the names of their missing columns in a table."""
+    """Rows ingest would drop, kept with the names of their missing columns in
+    their own registered table."""
     ws = Workspace(spark, "quarantine")
-    path = ws.path("quarantine")
-    cleaning.quarantine_incomplete(feed_rows(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    table = f"{ws.database('staging')}.quarantined_rows"
+    (cleaning.quarantine_incomplete(feed_rows(spark, tables_dir))
+        .write.mode("overwrite").format("parquet").option("path", ws.path("quarantine"))
+        .saveAsTable(table))
+    return spark.table(table)
 
 
 def parquet_scan_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
