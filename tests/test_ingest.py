@@ -124,3 +124,20 @@ def test_folder_ingest_matches_table_ingest(spark, root, tmp_path, mode):
         return {(r.file_path, r.reason) for r in read_errors(spark, t.errors_path).collect()}
 
     assert errors(t_folder) == errors(t_table)
+
+
+def test_folder_ingest_split_reads(spark, root, tmp_path):
+    # Made-up files without quoted line breaks, read with splittable (line-based) parsing.
+    from test_csv_text import BODIES
+    from orderlake.plans.ingest import ingest_landing_folder
+
+    land = tmp_path / "landing"
+    land.mkdir()
+    chosen = {k: v for k, v in BODIES.items() if k not in ("quoted.csv",)}
+    for name, body in chosen.items():
+        (land / name).write_bytes(body.encode("utf-8"))
+    _, t_folder = target(spark, root, "split")
+    _, t_table = target(spark, root, "table")
+    ingest_landing_folder(spark, str(land), "append", t_folder, multi_line=False)
+    ingest_landing(spark, landing.read_landing_folder(spark, str(land)), "append", t_table)
+    assert staged(spark, t_folder) == staged(spark, t_table)
