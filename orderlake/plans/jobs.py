@@ -24,10 +24,12 @@ from orderlake.workspace import Workspace
 
 
 def table(tables_dir: str, name: str) -> str:
+    """Path of one input table (Parquet) in the tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines as read from delivered CSV files, with the name of their file."""
     return spark.read.parquet(table(tables_dir, "feed_rows"))
 
 
@@ -38,22 +40,27 @@ def staging_from_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered file version of the landing folder, with its content."""
     return landing.read_file_versions(spark, table(tables_dir, "landed_files"))
 
 
 def upload_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Object notifications from the landing bucket, redeliveries included."""
     return spark.read.parquet(table(tables_dir, "upload_events"))
 
 
 def lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged lookup requests against the published models."""
     return spark.read.parquet(table(tables_dir, "lookup_requests"))
 
 
 def empty_staging(spark: SparkSession) -> DataFrame:
+    """An empty staging frame, returned when a run stages nothing."""
     return spark.createDataFrame([], ORDER_FEED.staging_ddl)
 
 
 def ingest_target(ws: Workspace, register: bool = True) -> IngestTarget:
+    """Staging, error and verdict locations for one run in ``ws``."""
     staging_table = f"{ws.database('staging')}.orders" if register else None
     return IngestTarget(
         staging_path=ws.path("staging", "orders"), staging_table=staging_table,
@@ -64,6 +71,7 @@ def ingest_target(ws: Workspace, register: bool = True) -> IngestTarget:
 # ---- landing files ---------------------------------------------------------
 
 def csv_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing CSV files present now (latest version per path): path, size, time."""
     return landing.csv_file_manifest(file_versions(spark, tables_dir))
 
 
@@ -72,39 +80,47 @@ def _current_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def csv_delimiter_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detected delimiter and header of each landing CSV file (2,048-character sample)."""
     detected = csv_text.detect_delimiter(_current_csv(spark, tables_dir), SMALL_FILE_SAMPLE)
     return detected.select("file_path", "delimiter", "header")
 
 
 def csv_delimiter_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each landing CSV file's delimiter is one the feed allows."""
     return validation.delimiter_check(csv_text.detect_delimiter(_current_csv(spark, tables_dir)))
 
 
 def required_columns_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Required header names each landing CSV file lacks."""
     return validation.required_columns_check(csv_text.detect_delimiter(_current_csv(spark, tables_dir)))
 
 
 def csv_scan_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data records of the accepted files, all text, columns matched by header name."""
     checked = validation.check_files(_current_csv(spark, tables_dir), SMALL_FILE_SAMPLE)
     return csv_text.parse_records(validation.accepted(checked))
 
 
 def csv_scan_inferred(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Data records of the accepted files with inferred column types (after null tokens)."""
     checked = validation.check_files(_current_csv(spark, tables_dir), SMALL_FILE_SAMPLE)
     rows = cleaning.null_tokens(csv_text.parse_records(validation.accepted(checked)))
     return infer_types(rows, keep=("file_path",))
 
 
 def landing_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing CSV file: delimiter, verdict, records parsed, kept and dropped."""
     checked = validation.check_files(_current_csv(spark, tables_dir), SMALL_FILE_SAMPLE)
     return checks.landing_file_report(checked)
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File versions whose content repeats an earlier delivery byte for byte."""
     return checks.duplicate_deliveries(file_versions(spark, tables_dir))
 
 
 def file_type_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Columns whose inferred type differs between delivered files."""
     checked = validation.check_files(_current_csv(spark, tables_dir), SMALL_FILE_SAMPLE)
     rows = cleaning.null_tokens(csv_text.parse_records(validation.accepted(checked)))
     return checks.file_type_drift(rows)
@@ -129,14 +145,17 @@ def _ingest(spark: SparkSession, tables_dir: str, mode: str) -> DataFrame:
 
 
 def ingest_landing_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Large-file ingest: accepted rows replace all of staging."""
     return _ingest(spark, tables_dir, "overwrite")
 
 
 def ingest_landing_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small-file ingest: null tokens become null and rows are appended to staging."""
     return _ingest(spark, tables_dir, "append")
 
 
 def ingest_landing_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest routing each file by its size; the last large file replaces staging."""
     return _ingest(spark, tables_dir, "by_size")
 
 
@@ -184,10 +203,12 @@ def ingest_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- staging and models from the feed ---------------------------------------
 
 def drop_null_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows that carry all five mandatory values."""
     return cleaning.drop_null_required(feed_rows(spark, tables_dir))
 
 
 def drop_null_tokens_required(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed rows after null tokens become null, without rows lacking a mandatory value."""
     return cleaning.drop_null_tokens_required(feed_rows(spark, tables_dir))
 
 
@@ -203,6 +224,7 @@ def quarantine_incomplete_rows(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def parquet_scan_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the feed as partitioned Parquet and read the folder back with its text intact."""
     ws = Workspace(spark, "staging_scan")
     path = ws.path("staging", "orders")
     write_staging(staging_from_feed(spark, tables_dir), path, "overwrite")
@@ -221,42 +243,52 @@ def rebuild_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def model_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients model over the staged feed: distinct (id, name, channel)."""
     return models.model_clients(staging_from_feed(spark, tables_dir))
 
 
 def model_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products model over the staged feed: distinct (id, description, price, ccf, volume)."""
     return models.model_products(staging_from_feed(spark, tables_dir))
 
 
 def model_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders model over the staged feed: distinct (order, client, product, status)."""
     return models.model_orders(staging_from_feed(spark, tables_dir))
 
 
 def model_orders_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct orders per client over the staged feed."""
     return models.model_orders_per_client(staging_from_feed(spark, tables_dir))
 
 
 def model_sales_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sum of plain-number prices per product over the staged feed."""
     return models.model_sales_per_product(staging_from_feed(spark, tables_dir))
 
 
 def model_orders_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of staged rows per status."""
     return models.model_orders_status_summary(staging_from_feed(spark, tables_dir))
 
 
 def approx_orders_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct orders per client (HyperLogLog++, 1% relative error)."""
     return checks.approx_orders_per_client(staging_from_feed(spark, tables_dir))
 
 
 def unparseable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price texts that add nothing to sales, per product, with their row counts."""
     return cleaning.unparseable_prices(staging_from_feed(spark, tables_dir))
 
 
 def staging_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged rows per (status, channel) partition."""
     return checks.staging_partition_counts(staging_from_feed(spark, tables_dir))
 
 
 def conflicting_attributes_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client and product ids published with more than one attribute variant."""
     staging = staging_from_feed(spark, tables_dir)
     return checks.conflicting_attributes(models.model_clients(staging), models.model_products(staging))
 
@@ -271,6 +303,7 @@ def model_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_json_records(spark: SparkSession, tables_dir: str, max_rows: int | None = None) -> DataFrame:
+    """Clients model rows as the JSON records the lookup API returns."""
     return lookups.result_json_records(models.model_clients(staging_from_feed(spark, tables_dir)), max_rows)
 
 
@@ -281,10 +314,12 @@ def lookup_model(spark: SparkSession, tables_dir: str, name: str, value: str | N
 
 
 def lookup_request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup requests the API refuses, with the reason."""
     return lookups.lookup_request_errors(lookup_requests(spark, tables_dir))
 
 
 def serve_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Status code and JSON records for every logged lookup request."""
     staged = models.build_models(staging_from_feed(spark, tables_dir))
     requests = lookup_requests(spark, tables_dir)
     hot = lookups.hot_request_keys(requests)
@@ -294,21 +329,26 @@ def serve_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- upload notifications ----------------------------------------------------
 
 def route_upload_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notifications that start an ingest run, with the job (small or large) they start."""
     return routing.route_upload_events(upload_events(spark, tables_dir))
 
 
 def size_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write mode per notification with a size: append below 500 MiB, else overwrite."""
     return routing.size_route(upload_events(spark, tables_dir))
 
 
 def dedupe_upload_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of each notification id: the earliest received."""
     return routing.dedupe_upload_events(upload_events(spark, tables_dir))
 
 
 def by_size_retained_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uploads whose rows remain in staging under the size rule."""
     return routing.by_size_retained_uploads(upload_events(spark, tables_dir))
 
 
 def cast_all_to_string(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notifications with every column as text (timestamps in UTC)."""
     return cleaning.cast_all_to_string(upload_events(spark, tables_dir).select(*routing.EVENT_COLUMNS))
 

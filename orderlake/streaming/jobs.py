@@ -35,12 +35,14 @@ MANIFEST_DDL = "path STRING, length BIGINT, modification_time TIMESTAMP"
 
 
 def _stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One input table read as a stream (new Parquet files are new arrivals)."""
     schema = spark.read.parquet(table(tables_dir, name)).schema
     return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
             .parquet(tables_dir))
 
 
 def stream_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every `.csv` file version once, as versions arrive."""
     ws = Workspace(spark, "stream_manifest")
     files = stream_file_versions(spark, tables_dir, "landed_files.parquet")
     start_manifest_stream(files, ws.path("manifest"), ws.path("checkpoints", "manifest")).awaitTermination()
@@ -48,6 +50,7 @@ def stream_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stream_ingest(spark: SparkSession, tables_dir: str, ws: Workspace, publish: bool) -> StreamTarget:
+    """Run the ingest stream over the delivered file versions until caught up."""
     target = StreamTarget(
         staging_path=ws.path("staging", "orders"), errors_path=ws.path("ingest_errors"),
         verdicts_path=ws.path("verdicts"), checkpoint=ws.path("checkpoints", "ingest"),
@@ -61,12 +64,14 @@ def _stream_ingest(spark: SparkSession, tables_dir: str, ws: Workspace, publish:
 
 
 def stream_file_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging built from each `.csv` version as it arrives (small-file rules)."""
     ws = Workspace(spark, "stream_ingest")
     target = _stream_ingest(spark, tables_dir, ws, publish=False)
     return read_streamed_staging(spark, target.staging_path)
 
 
 def stream_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six published models, kept equal to all of staging after every accepting batch."""
     ws = Workspace(spark, "stream_refresh")
     target = _stream_ingest(spark, tables_dir, ws, publish=True)
     if not spark.catalog.tableExists(f"{target.database}.clients"):
@@ -75,6 +80,7 @@ def stream_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_upload_event_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Notifications routed to the small or large job as they arrive, each id once."""
     ws = Workspace(spark, "stream_routing")
     events = _stream_table(spark, tables_dir, "upload_events")
     start_event_routing(events, ws.path("routed"), ws.path("checkpoints", "routing")).awaitTermination()
