@@ -50,6 +50,27 @@ def read_landing_folder(spark: SparkSession, root: str, suffix_glob: str | None
     )
 
 
+def stream_landing_folder(spark: SparkSession, root: str, suffix_glob: str = "*.csv",
+                          max_files_per_trigger: int | None = None) -> DataFrame:
+    """A landing folder watched as a stream of file versions (new files are new
+    deliveries). Spark's file stream tracks files by path: a file rewritten
+    under the same name is not delivered again, and names starting with `_`
+    or `.` are skipped."""
+    reader = (spark.readStream.format("binaryFile")
+              .schema("path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY")
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", suffix_glob))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    raw = reader.load(root)
+    root_tail = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    return raw.select(
+        F.regexp_replace(F.col("path"), r"^.*?" + _regex_quote(root_tail), "").alias("file_path"),
+        F.col("modificationTime").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def _regex_quote(text: str) -> str:
     return r"\Q" + text + r"\E"
 
