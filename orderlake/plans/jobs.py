@@ -273,8 +273,10 @@ def model_orders_status_summary(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_orders_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct orders per client (HyperLogLog++, 1% relative error)."""
-    return checks.approx_orders_per_client(staging_from_feed(spark, tables_dir))
+    """Distinct orders per client, sketched (HyperLogLog++, 1% relative error) for
+    the few clients large enough to need it and counted exactly for the rest."""
+    staging = staging_from_feed(spark, tables_dir)
+    return checks.approx_orders_per_client(staging, hot=checks.hot_clients(staging))
 
 
 def unparseable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
