@@ -9,7 +9,7 @@ folder (:func:`read_landing_folder`) and a recorded table of deliveries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILE_VERSION_DDL = "file_path STRING, modified_at TIMESTAMP, size_bytes BIGINT, body STRING"
@@ -40,10 +40,8 @@ def read_landing_folder(spark: SparkSession, root: str, suffix_glob: str | None
     if suffix_glob:
         reader = reader.option("pathGlobFilter", suffix_glob)
     raw = reader.load(root)
-    # Paths come back as URIs; keep the part below the landing root.
-    root_tail = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
     return raw.select(
-        F.regexp_replace(F.col("path"), r"^.*?" + _regex_quote(root_tail), "").alias("file_path"),
+        relative_path(F.col("path"), root).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("body"),
@@ -62,17 +60,18 @@ def stream_landing_folder(spark: SparkSession, root: str, suffix_glob: str = "*.
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(root)
-    root_tail = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
     return raw.select(
-        F.regexp_replace(F.col("path"), r"^.*?" + _regex_quote(root_tail), "").alias("file_path"),
+        relative_path(F.col("path"), root).alias("file_path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.col("content").cast("string").alias("body"),
     )
 
 
-def _regex_quote(text: str) -> str:
-    return r"\Q" + text + r"\E"
+def relative_path(uri: Column, root: str) -> Column:
+    """The part of a file URI below ``root`` (Spark lists files as full URIs)."""
+    root_tail = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
+    return F.regexp_replace(uri, r"^.*?\Q" + root_tail + r"\E", "")
 
 
 def stale_versions(files: DataFrame) -> DataFrame:
