@@ -66,12 +66,13 @@ def by_size_retained_uploads(events: DataFrame, bucket: str = RAW_BUCKET,
     """Uploads whose rows remain in staging under the size rule: from the last
     large upload (ordered by event time, key, id) onward, or all when none is large."""
     uploads = runs(events, bucket).select("event_id", "event_time", "object_key", "object_size")
-    order = F.struct("event_time", "object_key", "event_id")
+    # Times travel to the driver and back as integers, so no time zone applies.
+    order = F.struct(F.unix_micros("event_time").alias("t"), "object_key", "event_id")
     last_large = (uploads.where(F.col("object_size") >= F.lit(threshold))
                   .agg(F.max(order).alias("m")).collect()[0]["m"])
     if last_large is None:
         return uploads
-    bound = F.struct(F.lit(last_large["event_time"]).alias("event_time"),
+    bound = F.struct(F.lit(last_large["t"]).alias("t"),
                      F.lit(last_large["object_key"]).alias("object_key"),
                      F.lit(last_large["event_id"]).alias("event_id"))
     return uploads.where(order >= bound)
