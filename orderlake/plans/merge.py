@@ -10,7 +10,7 @@ merging the same batch again (a replay after a failure) changes nothing:
   (order, client) pair seen so far, so an order seen in two batches counts once;
 * sales per product and rows per status: each batch's contribution is kept in
   its own partition (dynamic overwrite) and the published totals are re-summed
-  from the contributions.
+  from the newest cumulative checkpoint plus the contributions after it.
 
 Re-summed and recounted tables are written as a new version folder and the
 catalog entry is pointed at it, so readers never see a half-written table.
@@ -79,6 +79,8 @@ def create_models(spark: SparkSession, database: str, root: str, parts_root: str
     for name, ddl in PART_DDL.items():
         spark.createDataFrame([], ddl).write.mode("append").partitionBy("batch_id") \
             .parquet(f"{parts_root.rstrip('/')}/{name}")
+        spark.createDataFrame([], ddl.replace("batch_id", "upto")).write.mode("append").partitionBy("upto") \
+            .parquet(f"{parts_root.rstrip('/')}/{name}_cumulative")
 
 
 def _write_part(df: DataFrame, batch_id: int, path: str) -> None:
@@ -87,17 +89,56 @@ def _write_part(df: DataFrame, batch_id: int, path: str) -> None:
        .partitionBy("batch_id").parquet(path))
 
 
-def _publish_sales_from_parts(spark: SparkSession, database: str, root: str, parts: str) -> None:
-    totals = spark.read.schema(PART_DDL["sales_per_product"]).parquet(parts).groupBy("product_id") \
-        .agg(F.sum("total").alias("t"))
-    _replace_version(spark, totals.select("product_id", decimal_to_text(F.col("t")).alias("total_sales")),
+# Every this many batches the re-summed totals are kept as a cumulative
+# checkpoint, so a publish reads one checkpoint plus at most this many
+# contribution partitions.
+CHECKPOINT_EVERY = 16
+
+
+def _totals_through(spark: SparkSession, name: str, key: str, value: str, batch_id: int,
+                    parts_root: str, every: int | None = None) -> DataFrame:
+    """Totals of ``value`` per ``key`` over every contribution up to ``batch_id``.
+
+    Starts from the newest cumulative checkpoint strictly below ``batch_id``
+    and adds the contributions after it (pruned by the ``batch_id``
+    partition). When that span reaches ``every`` batches the result is stored
+    as the checkpoint for ``batch_id``; a replay of the batch recomputes the
+    same checkpoint from the same inputs.
+    """
+    every = every or CHECKPOINT_EVERY
+    parts_path = f"{parts_root.rstrip('/')}/{name}"
+    cumulative_path = f"{parts_root.rstrip('/')}/{name}_cumulative"
+    value_type = "DECIMAL(38,10)" if name == "sales_per_product" else "BIGINT"
+    cumulative = spark.read.schema(f"{key} STRING, {value} {value_type}, upto BIGINT").parquet(cumulative_path)
+    base_row = cumulative.where(F.col("upto") < F.lit(batch_id)).agg(F.max("upto").alias("u")).first()
+    base_upto = base_row["u"] if base_row["u"] is not None else -1
+    recent = (spark.read.schema(PART_DDL[name]).parquet(parts_path)
+              .where((F.col("batch_id") > F.lit(base_upto)) & (F.col("batch_id") <= F.lit(batch_id)))
+              .select(key, value))
+    if base_upto >= 0:
+        recent = recent.unionByName(cumulative.where(F.col("upto") == F.lit(base_upto)).select(key, value))
+    totals = recent.groupBy(key).agg(F.sum(value).alias(value))
+    if batch_id - base_upto >= every:
+        (totals.withColumn("upto", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("upto").parquet(cumulative_path))
+        totals = spark.read.schema(f"{key} STRING, {value} {value_type}, upto BIGINT") \
+            .parquet(cumulative_path).where(F.col("upto") == F.lit(batch_id)).select(key, value)
+    return totals
+
+
+def _publish_sales_from_parts(spark: SparkSession, database: str, root: str, parts_root: str,
+                              batch_id: int) -> None:
+    totals = _totals_through(spark, "sales_per_product", "product_id", "total", batch_id, parts_root)
+    _replace_version(spark, totals.select("product_id", decimal_to_text(F.col("total")).alias("total_sales")),
                      "sales_per_product", database, root)
 
 
-def _publish_status_from_parts(spark: SparkSession, database: str, root: str, parts: str) -> None:
-    totals = spark.read.schema(PART_DDL["orders_status_summary"]).parquet(parts).groupBy("status") \
-        .agg(F.sum("n").cast("string").alias("total"))
-    _replace_version(spark, totals, "orders_status_summary", database, root)
+def _publish_status_from_parts(spark: SparkSession, database: str, root: str, parts_root: str,
+                               batch_id: int) -> None:
+    totals = _totals_through(spark, "orders_status_summary", "status", "n", batch_id, parts_root)
+    _replace_version(spark, totals.select("status", F.col("n").cast("string").alias("total")),
+                     "orders_status_summary", database, root)
 
 
 def merge_batch(spark: SparkSession, delta: DataFrame, batch_id: int, database: str,
@@ -118,10 +159,10 @@ def merge_batch(spark: SparkSession, delta: DataFrame, batch_id: int, database:
                     for name in ("clients", "products", "orders")]
         sales = pool.submit(lambda: (
             _write_part(sales_totals(delta), batch_id, sales_parts),
-            _publish_sales_from_parts(spark, database, root, sales_parts)))
+            _publish_sales_from_parts(spark, database, root, parts_root, batch_id)))
         status = pool.submit(lambda: (
             _write_part(delta.groupBy("status").agg(F.count(F.lit(1)).alias("n")), batch_id, status_parts),
-            _publish_status_from_parts(spark, database, root, status_parts)))
+            _publish_status_from_parts(spark, database, root, parts_root, batch_id)))
         for f in distinct:
             f.result()
         per_client = pool.submit(_merge_orders_per_client, spark, delta, database, root)
