@@ -97,7 +97,8 @@ CHECKPOINT_EVERY = 16
 
 def _totals_through(spark: SparkSession, name: str, key: str, value: str, batch_id: int,
                     parts_root: str, every: int | None = None) -> DataFrame:
-    """Totals of ``value`` per ``key`` over every contribution up to ``batch_id``.
+    """Totals of ``value`` per ``key`` over every contribution (through ``batch_id``
+    or the newest one present, whichever is later).
 
     Starts from the newest cumulative checkpoint strictly below ``batch_id``
     and adds the contributions after it (pruned by the ``batch_id``
@@ -109,11 +110,15 @@ def _totals_through(spark: SparkSession, name: str, key: str, value: str, batch_
     parts_path = f"{parts_root.rstrip('/')}/{name}"
     cumulative_path = f"{parts_root.rstrip('/')}/{name}_cumulative"
     value_type = "DECIMAL(38,10)" if name == "sales_per_product" else "BIGINT"
+    parts = spark.read.schema(PART_DDL[name]).parquet(parts_path)
+    # Sum through the newest contribution present, so that re-running an
+    # older batch republishes the same totals.
+    newest = parts.agg(F.max("batch_id")).first()[0]
+    batch_id = max(batch_id, newest if newest is not None else batch_id)
     cumulative = spark.read.schema(f"{key} STRING, {value} {value_type}, upto BIGINT").parquet(cumulative_path)
     base_row = cumulative.where(F.col("upto") < F.lit(batch_id)).agg(F.max("upto").alias("u")).first()
     base_upto = base_row["u"] if base_row["u"] is not None else -1
-    recent = (spark.read.schema(PART_DDL[name]).parquet(parts_path)
-              .where((F.col("batch_id") > F.lit(base_upto)) & (F.col("batch_id") <= F.lit(batch_id)))
+    recent = (parts.where((F.col("batch_id") > F.lit(base_upto)) & (F.col("batch_id") <= F.lit(batch_id)))
               .select(key, value))
     if base_upto >= 0:
         recent = recent.unionByName(cumulative.where(F.col("upto") == F.lit(base_upto)).select(key, value))
