@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED = 7
+#: Rows in a leaf at least, so that no odd labelled row gets a leaf of its own.
+LEAF_ROWS = 10
 
 
 def train(labelled: DataFrame, features: list[str], trees: int = 8, depth: int = 3) -> GBTClassificationModel | None:
@@ -18,7 +20,7 @@ def train(labelled: DataFrame, features: list[str], trees: int = 8, depth: int =
         return None
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(labelled)
     return GBTClassifier(labelCol="label", maxIter=trees, maxDepth=depth, maxBins=32, seed=SEED,
-                         cacheNodeIds=False).fit(vectors.select("features", F.col("label").cast("double")))
+                         minInstancesPerNode=LEAF_ROWS).fit(vectors.select("features", F.col("label").cast("double")))
 
 
 def score(rows: DataFrame, model: GBTClassificationModel | None, features: list[str]) -> DataFrame:

@@ -95,17 +95,18 @@ def test_empty_pages(spark, root):
 def test_pipeline_stages(spark):
     folder = data_dir("odd")
     docs = spark.read.parquet(folder + "/documents.parquet")
-    near = (docs.where("doc_id is not null").orderBy(F.length("text").desc(), "doc_id").limit(1)
-            .withColumns({"doc_id": F.lit(10**9).cast("bigint"), "text": F.concat("text", F.lit(" end"))}))
-    docs = before = docs.union(near)
+    before = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
-        after = stage(spark, before, folder)
+        longest = before.where("doc_id is not null").orderBy(F.length("text").desc(), "doc_id").limit(1)
+        near = longest.withColumns({"doc_id": F.lit(10**9).cast("bigint"), "text": F.concat("text", F.lit(" end"))})
+        more = before.union(near) if name == "SimHash near-dedup" else before
+        after = stage(spark, more, folder)
         assert after.columns == docs.columns, name
-        assert 0 < after.count() < before.count(), name
+        assert 0 < after.count() < more.count(), name
         before = after
     packed = corpus_pipeline.run(spark, folder)
     ids = {p.doc_id for r in packed.collect() for p in r.pieces}
-    assert ids == {r.doc_id for r in before.collect()} - {10**9}
+    assert ids == {r.doc_id for r in before.collect()}
 
 
 def test_pipeline_without_documents(spark):
