@@ -93,5 +93,6 @@ def web_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 bytes that an earlier one has."""
-    cleaned = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+    cleaned = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"),
+                                          Workspace(spark, "repeated_passages").path())
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

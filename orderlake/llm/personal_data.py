@@ -4,8 +4,10 @@ The rules find e-mail addresses, IP addresses, payment cards and international
 phone numbers. Wider generators propose further spans, overlapping ones
 included: numbers written in groups, and addresses with a spelt-out "at". The
 trees learn from candidates that the rules confirm or leave, by features of
-their format and of the words before them; a threshold calibrated for
-precision selects the candidates that are added as ``likely`` spans.
+their format and of the words before them. Candidates are dealt into two folds,
+and each is judged by trees that learnt from the other fold, so that its own
+label has no say. A threshold calibrated for precision selects the candidates
+that are added as ``likely`` spans.
 
 Everything runs as column expressions. Matches are located from the texts
 between them, so that positions count characters.
@@ -136,16 +138,22 @@ def find(docs: DataFrame, work: str, training_rows: int = TRAINING_ROWS, precisi
         read.select("row", F.explode(F.transform("candidates", lambda c: F.struct(
             c.alias("span"), overlaps(c, confirmed).cast("int").alias("label")))).alias("c"))
         .select("row", "c.span.start", "c.span.end", "c.span.value", "c.span.before", "c.label"))
+    candidates = candidates.withColumn("fold", F.pmod(F.xxhash64("value"), F.lit(2)))
     sample = write_and_read(candidates.orderBy(F.xxhash64("value", "before"), "value", "before").limit(training_rows)
-                            .select(*FEATURES, "label"), f"{work}/sample")
-    model = boosted.train(sample, FEATURES)
+                            .select(*FEATURES, "label", "fold"), f"{work}/sample")
+    models = [boosted.train(sample.where(F.col("fold") != fold), FEATURES) for fold in (0, 1)]
+
+    def judged(rows: DataFrame) -> DataFrame:
+        first, second = (boosted.score(rows.where(F.col("fold") == fold), models[fold], FEATURES) for fold in (0, 1))
+        return first.union(second)
+
     named = lambda kind: F.transform(kind, lambda s: F.struct(
         F.lit(kind).alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
     found = F.concat(*[named(kind) for kind in KINDS])
-    if model is None:
+    if None in models:
         return read.select("doc_id", found.alias("spans"))
-    threshold = boosted.calibrated_threshold(boosted.score(sample, model, FEATURES), precision)
-    added = (boosted.score(candidates.where("label = 0"), model, FEATURES).where(F.col("probability") >= threshold)
+    threshold = boosted.calibrated_threshold(judged(sample), precision)
+    added = (judged(candidates.where("label = 0")).where(F.col("probability") >= threshold)
              .groupBy("row").agg(F.array_sort(F.collect_set(F.struct(
                  F.lit(LEARNT).alias("kind"), "start", "end"))).alias("likely")))
     return read.join(added, "row", "left").select(

@@ -4,7 +4,9 @@ A byte is removed if it lies in a string of 50 bytes that also starts in a
 document with a smaller id. All such strings ("windows") are compared through
 suffix sorting, but only where a match is possible:
 
-1. Texts are dealt into chunks of bounded size. Each window is represented by
+0. Documents that repeat an earlier one as a whole are set aside: all their
+   windows start in it. They take part only when bytes are cut out.
+1. The other texts are dealt into chunks of bounded size. Each window is represented by
    one of its grams of 19 bytes, the one with the smallest hash, so that equal
    windows have the same gram. Neighbouring windows mostly share it.
 2. Grams that occur in one document only are dropped; a chunk reports a gram
@@ -27,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import shard_count, whole_text
+from orderlake.llm.common import shard_count, whole_text, write_and_read
 from orderlake.llm.suffix_sort import HashedText, equal_suffixes
 
 MATCH_BYTES = 50
@@ -39,22 +41,30 @@ SLICE = 1 << 19
 PLACE = np.uint64((1 << 20) - 1)
 #: Bytes of passages that are suffix-sorted together, unless one gram has more.
 SORT_BYTES = 1 << 20
+LEAD_BITS = 6
 LAST = np.iinfo(np.int64).max
 
-PASSAGE = pa.schema([("gram", pa.int64()), ("chunk", pa.int64()), ("doc", pa.int64()), ("lead", pa.int32()),
-                     ("starts", pa.list_(pa.int32())), ("size", pa.int32()), ("body", pa.binary())])
-PASSAGE_DDL = "gram bigint, chunk bigint, doc bigint, lead int, starts array<int>, size int, body binary"
+#: ``origin`` is the chunk and, in its low bits, how far into the passage its gram is.
+#: Rows without a body are matches, with start and end in ``starts``.
+PASSAGE = pa.schema([("gram", pa.int64()), ("origin", pa.int64()), ("doc", pa.int64()),
+                     ("starts", pa.list_(pa.int32())), ("body", pa.binary())])
+PASSAGE_DDL = "gram bigint, origin bigint, doc bigint, starts array<int>, body binary"
 MATCH = pa.schema([("chunk", pa.int64()), ("start", pa.int32()), ("size", pa.int32())])
 
 
 class Chunk:
     """The texts of one chunk behind one another, in an order that doesn't depend on arrival."""
 
-    def __init__(self, table: pa.Table):
+    def __init__(self, table: pa.Table, others: pa.Table):
+        """``others`` names, besides other rows, the documents that repeat an earlier one."""
         texts = [t.encode() for t in table["text"].to_pylist()]
         ids = table["doc_id"].to_pylist()
         ranks = [LAST if i is None else i for i in ids]
-        self.rows = sorted(range(len(texts)), key=lambda i: (ranks[i], texts[i]))
+        named = others.filter(pa.compute.is_valid(others["copy"]))
+        known = set(zip(named["copy"].to_pylist(), named["mark"].to_pylist()))
+        copy = [mark in known for mark in zip(ranks, table["mark"].to_pylist())] if known else [False] * len(ids)
+        self.copies = [(ids[i], texts[i]) for i in range(len(texts)) if copy[i]]
+        self.rows = sorted((i for i in range(len(texts)) if not copy[i]), key=lambda i: (ranks[i], texts[i]))
         self.ids = [ids[i] for i in self.rows]
         self.docs = np.array([ranks[i] for i in self.rows], np.int64)
         self.sizes = np.array([len(texts[i]) for i in self.rows], np.int64)
@@ -88,9 +98,11 @@ class Chunk:
         return tuple(np.concatenate(x) for x in zip(*found)) if found else tuple(np.zeros((5, 0), np.int64))
 
 
-def report_grams(key: tuple, table: pa.Table) -> pa.Table:
+def report_grams(key: tuple, table: pa.Table, copies: pa.Table) -> pa.Table:
     """Each gram of a chunk once, and whether more than one of its documents has it."""
-    chunk = Chunk(table)
+    if not table.num_rows:
+        return pa.table({"gram": pa.array([], pa.int64()), "seen": pa.array([], pa.int64())})
+    chunk = Chunk(table, copies)
     row, _, _, _, gram = chunk.passages()
     doc = chunk.docs[row]
     order = np.lexsort((doc, gram))
@@ -116,9 +128,11 @@ def shared_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def send_passages(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
     """Passages around shared grams. Of equal ones in a chunk the smallest id's is
     sent; the others match it and are sent as matches, without their bytes."""
-    chunk = Chunk(table)
+    if not table.num_rows:
+        return PASSAGE.empty_table()
+    chunk = Chunk(table, shared)
     row, start, count, place, gram = chunk.passages()
-    wanted = np.isin(gram, shared["gram"].to_numpy())
+    wanted = np.isin(gram, shared["gram"].drop_null().to_numpy())
     row, start, count, place, gram = (x[wanted] for x in (row, start, count, place, gram))
     if not len(gram):
         return PASSAGE.empty_table()
@@ -138,15 +152,14 @@ def send_passages(key: tuple, table: pa.Table, shared: pa.Table) -> pa.Table:
     number = key[0].as_py()
     first = [same[0] for same in groups.values()]
     sent = pa.table([
-        pa.array(gram[first]), pa.array(np.full(len(first), number)), pa.array(doc[first]),
-        pa.array((place - start)[first], pa.int32()), pa.array([start[same] for same in groups.values()], pa.list_(pa.int32())),
-        pa.array(size[first], pa.int32()), pa.array(bodies[first], pa.binary())], schema=PASSAGE)
+        pa.array(gram[first]), pa.array((number << LEAD_BITS) + (place - start)[first]), pa.array(doc[first]),
+        pa.array([start[same] for same in groups.values()], pa.list_(pa.int32())),
+        pa.array(bodies[first], pa.binary())], schema=PASSAGE)
     n = len(known[0])
     spread = (known[0] * 0x9E3779B1 + number).astype(np.int64)  # any partition can pass a match on
     matches = pa.table([
-        pa.array(spread), pa.array(np.full(n, number)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()),
-        pa.array([[a] for a in known[0].tolist()], pa.list_(pa.int32())), pa.array(known[1] - known[0], pa.int32()),
-        pa.nulls(n, pa.binary())], schema=PASSAGE)
+        pa.array(spread), pa.array(np.full(n, number << LEAD_BITS)), pa.nulls(n, pa.int64()),
+        pa.array(np.stack(known, 1).tolist(), pa.list_(pa.int32())), pa.nulls(n, pa.binary())], schema=PASSAGE)
     return pa.concat_tables([sent, matches])
 
 
@@ -163,13 +176,14 @@ def compare_windows(rows: pa.Table) -> pa.RecordBatch:
     """Suffix-sort the windows of passages, in groups by gram and the gram's place
     in the window, and report those that a smaller id has."""
     data = np.frombuffer(b"".join(rows["body"].to_pylist()), np.uint8)
-    size = rows["size"].to_numpy().astype(np.int64)
+    size = pa.compute.binary_length(rows["body"]).to_numpy().astype(np.int64)
+    origin = rows["origin"].to_numpy()
     begin = np.concatenate([[0], np.cumsum(size)[:-1]])
     windows = size - MATCH_BYTES + 1
     passage = np.repeat(np.arange(len(size)), windows)
     offset = np.arange(len(passage)) - np.repeat(np.cumsum(windows) - windows, windows)
     gram, doc = rows["gram"].to_numpy()[passage], rows["doc"].to_numpy()[passage]
-    lead = rows["lead"].to_numpy()[passage] - offset
+    lead = (origin & ((1 << LEAD_BITS) - 1))[passage] - offset
     order = np.lexsort((lead, gram))
     passage, offset, gram, lead, doc = (x[order] for x in (passage, offset, gram, lead, doc))
     new = np.append(True, (gram[1:] != gram[:-1]) | (lead[1:] != lead[:-1]))
@@ -190,7 +204,7 @@ def compare_windows(rows: pa.Table) -> pa.RecordBatch:
     times = (at[1:] - at[:-1])[passage[first]]
     which = np.repeat(at[:-1][passage[first]], times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
     return pa.RecordBatch.from_arrays([
-        pa.array(np.repeat(rows["chunk"].to_numpy()[passage[first]], times)),
+        pa.array(np.repeat((origin >> LEAD_BITS)[passage[first]], times)),
         pa.array((starts.values.to_numpy()[which] + np.repeat(offset[first], times)).astype(np.int32)),
         pa.array(np.repeat(offset[last] - offset[first] + MATCH_BYTES, times).astype(np.int32))], schema=MATCH)
 
@@ -201,9 +215,9 @@ def find_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         table = pa.Table.from_batches([batch])
         known = table.filter(pa.compute.is_null(table["body"]))
-        yield pa.RecordBatch.from_arrays([
-            known["chunk"].combine_chunks(), known["starts"].combine_chunks().flatten(),
-            known["size"].combine_chunks()], schema=MATCH)
+        bounds = known["starts"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(known["origin"].to_numpy() >> LEAD_BITS), pa.array(bounds[:, 0]),
+                                          pa.array(bounds[:, 1] - bounds[:, 0])], schema=MATCH)
         table = table.filter(pa.compute.is_valid(table["body"]))
         if not table.num_rows:
             continue
@@ -219,35 +233,49 @@ def find_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield compare_windows(pa.concat_tables(held).combine_chunks())
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id, n_bytes, n_removed, n_spans`` (runs removed) and
-    ``kept``, the remaining bytes. Ids are whole numbers."""
-    chosen = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), whole_text(text).alias("text"))
-    chunks = shard_count(chosen, F.octet_length("text") + 64, CHUNK_BYTES)
-    texts = (chosen.withColumn("chunk", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(chunks)))
-             .repartition(chunks, "chunk"))
-    shared = (texts.groupBy("chunk").applyInArrow(report_grams, "gram bigint, seen bigint")
-              .repartition(chunks, "gram").mapInArrow(shared_grams, "chunk bigint, gram bigint"))
-    passages = (texts.groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(send_passages, PASSAGE_DDL)
-                .repartition(chunks, "gram").sortWithinPartitions("gram"))
-    matches = passages.mapInArrow(find_matches, "chunk bigint, start int, size int")
-
-    def cut_out(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
-        chunk = Chunk(table)
-        depth = np.zeros(len(chunk.data) + 1, np.int32)
+def cut_out(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
+    """The rows of a chunk without what was matched."""
+    rows = []
+    if table.num_rows:
+        chunk = Chunk(table, found)
+        found = found.filter(pa.compute.is_valid(found["start"]))
         start = found["start"].to_numpy().astype(np.int64)
+        depth = np.zeros(len(chunk.data) + 1, np.int32)
         np.add.at(depth, start, 1)
         np.add.at(depth, start + found["size"].to_numpy(), -1)
         removed = np.cumsum(depth[:-1]) > 0
-        rows = []
         for i, a, b in zip(chunk.ids, chunk.starts[:-1].tolist(), chunk.starts[1:].tolist()):
             gone = removed[a:b]
             rows.append((i, b - a, int(gone.sum()), int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum()),
                          chunk.data[a:b][~gone].tobytes()))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        columns = zip(*rows) if rows else [()] * 5
-        return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)],
-                        ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
+        rows += [(i, len(t), len(t), 1, b"") if len(t) >= MATCH_BYTES else (i, len(t), 0, 0, t) for i, t in chunk.copies]
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+    columns = zip(*rows) if rows else [()] * 5
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.groupBy("chunk").cogroup(matches.groupBy("chunk")).applyInArrow(
+
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``(chunk, copy, mark)`` of the documents whose whole text a smaller id has."""
+    rank = F.coalesce("doc_id", F.lit(LAST))
+    digests = texts.select("chunk", rank.alias("copy"), "mark", F.sha2(F.col("text").cast("binary"), 256).alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("copy").alias("first"), F.max("copy").alias("last")).where("first < last")
+    return digests.join(firsts, "digest").where("copy > first").select("chunk", "copy", "mark")
+
+
+def remove_repeats(docs: DataFrame, work: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: ``doc_id, n_bytes, n_removed, n_spans`` (runs removed) and
+    ``kept``, the remaining bytes. Ids are whole numbers; ``work`` is an empty
+    folder on shared storage."""
+    chosen = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), whole_text(text).alias("text"))
+    chunks = shard_count(chosen, F.octet_length("text") + 64, CHUNK_BYTES)
+    marked = (chosen.withColumn("mark", F.xxhash64("text"))
+              .withColumn("chunk", F.pmod(F.xxhash64("doc_id", "mark"), F.lit(chunks))))
+    copies = write_and_read(later_copies(marked), f"{work}/copies")
+    texts = marked.repartition(chunks, "chunk").groupBy("chunk")
+    shared = (texts.cogroup(copies.groupBy("chunk")).applyInArrow(report_grams, "gram bigint, seen bigint")
+              .repartition(chunks, "gram").mapInArrow(shared_grams, "chunk bigint, gram bigint"))
+    passages = (texts.cogroup(shared.unionByName(copies, allowMissingColumns=True).groupBy("chunk"))
+                .applyInArrow(send_passages, PASSAGE_DDL).repartition(chunks, "gram").sortWithinPartitions("gram"))
+    matches = passages.mapInArrow(find_matches, "chunk bigint, start int, size int")
+    return texts.cogroup(matches.unionByName(copies, allowMissingColumns=True).groupBy("chunk")).applyInArrow(
         cut_out, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")

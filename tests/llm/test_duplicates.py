@@ -103,20 +103,20 @@ def slow_repeats(texts):
 
 
 @pytest.mark.parametrize("chunk_bytes", [1 << 20, 4000])
-def test_repeated_passages(spark, monkeypatch, chunk_bytes):
+def test_repeated_passages(spark, root, monkeypatch, chunk_bytes):
     monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", chunk_bytes)
     rng = random.Random(4)
     texts = odd_texts(rng)
     passages = [prose(rng, n) for n in (8, 9, 12, 60)]
     for i in range(100, 140):
         texts[i] = prose(rng, rng.randrange(30)) + rng.choice(passages)[rng.randrange(9):] + prose(rng, 5)
-    rows = suffix_dedup.remove_repeats(documents(spark, texts)).collect()
+    rows = suffix_dedup.remove_repeats(documents(spark, texts), root + "/w").collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows} == slow_repeats(texts)
 
 
-def test_rows_of_one_id_keep_their_bytes(spark):
+def test_rows_of_one_id_keep_their_bytes(spark, root):
     text = prose(random.Random(5), 40)
-    rows = suffix_dedup.remove_repeats(documents(spark, [(1, text), (1, text), (None, text)])).collect()
+    rows = suffix_dedup.remove_repeats(documents(spark, [(1, text), (1, text), (None, text)]), root + "/w").collect()
     assert sorted((r.doc_id or 9, r.n_removed) for r in rows) == [(1, 0), (1, 0), (9, len(text.encode()))]
 
 
@@ -138,4 +138,4 @@ def test_empty_tables(spark, root):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.first_copies(empty, root + "/a").isEmpty()
     assert simhash_dedup.near_duplicates(empty, root + "/b").isEmpty()
-    assert suffix_dedup.remove_repeats(empty).isEmpty()
+    assert suffix_dedup.remove_repeats(empty, root + "/c").isEmpty()
