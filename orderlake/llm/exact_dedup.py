@@ -8,11 +8,14 @@ bytes of all their texts.
 
 Defined results: a null text is an empty text; rows repeating an id and text
 are one document, so all of them are marked kept; a null id never stays unless
-its whole group has null ids.
+its whole group has null ids, and such rows are compared by digest alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,14 +23,32 @@ from orderlake.llm.common import whole_text, write_and_read
 
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: The state is kept by RocksDB, in files that aren't allocated ahead of use.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "200",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+#: Let Spark drop texts without a hit by a Bloom filter, whose size is bounded, before they are shuffled.
+CHECK_SETTINGS = {
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1024g",
 }
-#: Tasks that share the texts of one digest while its bytes are compared.
-SALTS = 32
+
+
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for one step."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def normalised(text: str = "text") -> Column:
@@ -55,35 +76,27 @@ def run_stream(spark: SparkSession, announced_path: str, schema, work: str) -> D
     """
     # Without documents no batch runs: an empty one makes sure that there is a result.
     keyed_state(spark.read.schema(schema).parquet(announced_path).limit(0)).write.parquet(f"{work}/state/batch=-1")
-    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
-    for key, value in STATE_SETTINGS.items():
-        spark.conf.set(key, value)
-    try:
-        def publish(updated: DataFrame, batch: int) -> None:
-            updated.write.mode("overwrite").parquet(f"{work}/state/batch={batch}")
+    def publish(updated: DataFrame, batch: int) -> None:
+        updated.write.mode("overwrite").parquet(f"{work}/state/batch={batch}")
 
+    with settings(spark, STATE_SETTINGS):
         (keyed_state(spark.readStream.schema(schema).parquet(announced_path))
             .writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
             .start().awaitTermination())
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return (spark.read.parquet(f"{work}/state").groupBy("digest")
             .agg(F.max_by("first", "group_size").alias("first"), F.max("group_size").alias("group_size")))
 
 
-def differing_texts(docs: DataFrame, hits: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Digests among ``hits`` that stand for more than one text, compared byte by byte.
+def differing_texts(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Digests hit more than once that stand for different texts, compared byte by byte.
 
-    The texts of a digest are spread over ``SALTS`` tasks, and equal ones
-    collapse there before they meet.
+    Equal texts collapse before they are shuffled to one another, so the copies
+    of one text may be any share of all rows.
     """
-    texts = docs.select(digest(text).alias("digest"), normalised(text).alias("body"),
-                        F.pmod(F.hash(doc_id), F.lit(SALTS)).alias("salt"))
-    salted = hits.select("digest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    return (texts.join(salted, ["digest", "salt"], "left_semi")
-            .groupBy("digest", "body").agg(F.count(F.lit(1)).alias("n"))
+    hits = groups.where("group_size > 1").select("doc_id", "digest").hint("merge")
+    return (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(hits, "doc_id")
+            .groupBy("digest", normalised("text").alias("body")).agg(F.count(F.lit(1)).alias("rows"))
             .groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"))
 
 
@@ -99,15 +112,16 @@ def exact_groups(docs: DataFrame, work: str, doc_id: str = "doc_id", text: str =
                           .where("group_size > 1")
                           .select("digest", F.col("first.doc_id").alias("first_id"),
                                   F.col("first.locator").alias("first_locator"), "group_size"), f"{work}/hits")
-    if not differing_texts(docs, hits, doc_id, text).isEmpty():
-        raise ValueError("different texts share a SHA-256 digest")
-    return (announced.join(hits, "digest", "left")
-            .select("doc_id",
-                    F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("first_id")).alias("keep_id"),
-                    F.coalesce("group_size", F.lit(1).cast("bigint")).alias("group_size"),
-                    F.coalesce(F.col("group_size").isNull() | (F.col("doc_id") == F.col("first_id")),
-                               F.col("first_id").isNull()).alias("kept"),
-                    "digest", F.coalesce("first_locator", "locator").alias("keep_locator")))
+    alone = F.col("group_size").isNull()
+    groups = write_and_read(announced.join(hits, "digest", "left").select(
+        "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1).cast("bigint")).alias("group_size"),
+        F.coalesce(alone | (F.col("doc_id") == F.col("first_id")), F.col("first_id").isNull()).alias("kept"),
+        "digest", F.coalesce("first_locator", "locator").alias("keep_locator")), f"{work}/groups")
+    with settings(spark, CHECK_SETTINGS):
+        if not differing_texts(docs, groups, doc_id, text).isEmpty():
+            raise ValueError("different texts share a SHA-256 digest")
+    return groups
 
 
 def first_copies(docs: DataFrame, work: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +61,7 @@ class Chunk:
         texts = [t.encode() for t in table["text"].to_pylist()]
         ids = table["doc_id"].to_pylist()
         ranks = [LAST if i is None else i for i in ids]
-        named = others.filter(pa.compute.is_valid(others["copy"]))
+        named = others.filter(pc.is_valid(others["copy"]))
         known = set(zip(named["copy"].to_pylist(), named["mark"].to_pylist()))
         copy = [mark in known for mark in zip(ranks, table["mark"].to_pylist())] if known else [False] * len(ids)
         self.copies = [(ids[i], texts[i]) for i in range(len(texts)) if copy[i]]
@@ -176,7 +177,7 @@ def compare_windows(rows: pa.Table) -> pa.RecordBatch:
     """Suffix-sort the windows of passages, in groups by gram and the gram's place
     in the window, and report those that a smaller id has."""
     data = np.frombuffer(b"".join(rows["body"].to_pylist()), np.uint8)
-    size = pa.compute.binary_length(rows["body"]).to_numpy().astype(np.int64)
+    size = pc.binary_length(rows["body"]).to_numpy().astype(np.int64)
     origin = rows["origin"].to_numpy()
     begin = np.concatenate([[0], np.cumsum(size)[:-1]])
     windows = size - MATCH_BYTES + 1
@@ -214,11 +215,11 @@ def find_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.Table] = []
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        known = table.filter(pa.compute.is_null(table["body"]))
+        known = table.filter(pc.is_null(table["body"]))
         bounds = known["starts"].combine_chunks().flatten().to_numpy().reshape(-1, 2)
         yield pa.RecordBatch.from_arrays([pa.array(known["origin"].to_numpy() >> LEAD_BITS), pa.array(bounds[:, 0]),
                                           pa.array(bounds[:, 1] - bounds[:, 0])], schema=MATCH)
-        table = table.filter(pa.compute.is_valid(table["body"]))
+        table = table.filter(pc.is_valid(table["body"]))
         if not table.num_rows:
             continue
         held.append(table)
@@ -238,7 +239,7 @@ def cut_out(key: tuple, table: pa.Table, found: pa.Table) -> pa.Table:
     rows = []
     if table.num_rows:
         chunk = Chunk(table, found)
-        found = found.filter(pa.compute.is_valid(found["start"]))
+        found = found.filter(pc.is_valid(found["start"]))
         start = found["start"].to_numpy().astype(np.int64)
         depth = np.zeros(len(chunk.data) + 1, np.int32)
         np.add.at(depth, start, 1)

@@ -34,10 +34,11 @@ def test_first_copies_keep_columns_and_repeated_rows_once(spark, root):
     assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "c"), (0, "d"), (1, "a  b"), (3, "c")]
 
 
-def test_bytes_of_hits_are_compared(spark, root):
-    docs = documents(spark, {1: "a", 2: "a", 3: "b"})
-    hits = docs.select(exact_dedup.digest().alias("digest")).distinct()
-    assert exact_dedup.differing_texts(docs, hits).isEmpty()
+def test_bytes_of_hits_are_compared(spark):
+    docs = documents(spark, {1: "a", 2: "a", 3: "b", 4: "c"})
+    groups = lambda same: spark.createDataFrame([(i, b"x", 3) for i in same], "doc_id bigint, digest binary, group_size bigint")
+    assert exact_dedup.differing_texts(docs, groups([1, 2])).isEmpty()
+    assert exact_dedup.differing_texts(docs, groups([1, 2, 3])).first().texts == 2
 
 
 def slow_fingerprint(text):
