@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with at most one point,
 # optional exponent. Anything else (`12,50`, `abc`, `nan`, `inf`) is not a number.
-PLAIN_NUMBER_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER_REGEX = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An optional sign and digits only.
-PLAIN_INTEGER_REGEX = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER_REGEX = r"^[+-]?[0-9]+\z"
 
-# Exact arithmetic for prices: wide enough for any realistic order total.
+# Exact arithmetic for prices; the few that don't fit are added as doubles.
 PRICE_DECIMAL = "decimal(38,10)"
 
 
@@ -23,20 +23,26 @@ def is_plain_number(c: Column) -> Column:
     return F.trim(c).rlike(PLAIN_NUMBER_REGEX)
 
 
-def price_value(c: Column) -> Column:
-    """The exact numeric value of a price text, or null when it is not a plain number."""
+def price_parts(c: Column) -> tuple[Column, Column]:
+    """The value of a price text as an exact decimal, or as a double when it has more
+    digits than the decimal; both null when the text is not a plain number."""
     t = F.trim(c)
-    return F.when(t.rlike(PLAIN_NUMBER_REGEX), t.try_cast(PRICE_DECIMAL))
+    exact, wide = t.try_cast(PRICE_DECIMAL), t.try_cast("double")
+    fits = exact.isNotNull() & (exact.cast("double") == wide)
+    number = t.rlike(PLAIN_NUMBER_REGEX)
+    return F.when(number & fits, exact), F.when(number & ~fits, wide)
 
 
-def decimal_to_text(c: Column) -> Column:
-    """Render an exact total the way the published models do (double text)."""
-    return c.cast("double").cast("string")
+def total_to_text(exact: Column, wide: Column) -> Column:
+    """Render a total kept in two parts the way the published models do (double text)."""
+    return F.coalesce(exact.cast("double") + wide, exact.cast("double"), wide).cast("string")
 
 
 def utc_text(c: Column) -> Column:
     """Timestamp as UTC text `YYYY-MM-DD HH:MM:SS[.fraction]` whatever the session time zone."""
-    return F.to_utc_timestamp(c, F.current_timezone()).cast("string")
+    # Added to a timestamp without time zone, so no daylight saving rule applies.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), epoch).cast("string")
 
 
 def to_text(c: Column, data_type: str) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from orderlake.contract import ORDER_FEED, FeedContract
 from orderlake.functions.text import PLAIN_INTEGER_REGEX, PLAIN_NUMBER_REGEX
-from orderlake.operators.skew import hot_keys
 from orderlake.operators.validation import verdict
 from orderlake.sources.csv_text import parse_records
 
@@ -146,25 +145,12 @@ def duplicate_deliveries(files: DataFrame) -> DataFrame:
     return joined.where(later).select("file_path", "modified_at", F.col("f.file_path").alias("first_path"))
 
 
-def approx_orders_per_client(staging: DataFrame, relative_error: float = 0.01,
-                             hot: list[str] | None = None) -> DataFrame:
-    """Distinct orders per client, estimated where an exact count is costly.
+def approx_orders_per_client(staging: DataFrame, log_size: int = 14) -> DataFrame:
+    """Estimated number of distinct orders per client.
 
-    Spark's HyperLogLog++ keeps a full register array per client and task, so
-    sketching millions of small clients costs more than counting them. Only
-    the ``hot`` clients (a bounded list, see :func:`hot_clients`), whose exact
-    count would shuffle a very large set of orders, are sketched; every other
-    client is counted exactly (partial de-duplication on (client, order)).
+    Every client gets a sketch that starts small and grows with its orders up to
+    2^``log_size`` registers. Sketches are merged per task before the shuffle,
+    so a client with a third of all rows costs no more than any other.
     """
-    if not hot:
-        return staging.groupBy("client_id").agg(F.count_distinct("order_id").alias("total_orders"))
-    is_hot = F.col("client_id").isin(hot)
-    exact = staging.where(~is_hot).groupBy("client_id").agg(F.count_distinct("order_id").alias("total_orders"))
-    sketched = staging.where(is_hot).groupBy("client_id").agg(
-        F.approx_count_distinct("order_id", relative_error).alias("total_orders"))
-    return exact.unionByName(sketched)
-
-
-def hot_clients(staging: DataFrame, min_share: float = 0.001, min_rows: int = 1_000_000) -> list[str]:
-    """Clients holding at least ``min_share`` of the rows and ``min_rows`` rows."""
-    return [k[0] for k in hot_keys(staging.select("client_id"), ["client_id"], min_share, min_rows)]
+    sketch = F.hll_sketch_agg("order_id", F.lit(log_size))
+    return staging.groupBy("client_id").agg(F.hll_sketch_estimate(sketch).alias("total_orders"))

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.contract import LOOKUP_ROUTES
 from orderlake.functions.text import json_record
-from orderlake.operators.models import MODEL_COLUMNS, MODEL_KEYS
-from orderlake.operators.skew import hot_keys, replicate_hot, salt_hot
+from orderlake.operators.models import MODEL_BUILDERS, MODEL_COLUMNS, MODEL_KEYS
 
 
 def lookup(model: DataFrame, name: str, value: str | None) -> DataFrame:
@@ -62,47 +61,56 @@ def lookup_request_errors(requests: DataFrame) -> DataFrame:
         "request_id", "path", "reason")
 
 
+#: Join tasks that share the requests for one key.
+SALTS = 8
+
+
 def keyed_records(models: dict[str, DataFrame]) -> DataFrame:
-    """All published rows as (path, key, record) for answering requests."""
+    """Model rows as (route, key, values) for answering requests; nulls become ""."""
     out = None
     for path, (name, _param, key) in LOOKUP_ROUTES.items():
         part = models[name].select(
             F.lit(path).alias("route"), F.col(key).alias("key"),
-            json_record(MODEL_COLUMNS[name], null_as_empty=True).alias("record"),
+            F.array(*[F.coalesce(c, F.lit("")) for c in MODEL_COLUMNS[name]]).alias("values"),
         )
         out = part if out is None else out.unionByName(part)
     return out
 
 
-def answer_requests(requests: DataFrame, records: DataFrame, hot: list[tuple] | None = None,
-                    buckets: int = 16) -> DataFrame:
+def requested_models(staging: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
+    """The models, built only from staging rows whose key some valid request asks for."""
+    asked = request_checks(requests).where(F.col("reason").isNull()).select("path", "value").distinct()
+    models = {}
+    for path, (name, _param, key) in LOOKUP_ROUTES.items():
+        keys = asked.where(F.col("path") == path).select(F.col("value").alias(key))
+        models[name] = MODEL_BUILDERS[name](staging.join(keys, key, "left_semi"))
+    return models
+
+
+def spread_records(records: DataFrame) -> DataFrame:
+    """Each record once per salt, to meet the requests of a much-requested key in several tasks."""
+    return records.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+
+
+def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     """One row per request and matching record; 400 for refused requests, and one
     row with a null record when nothing matches.
 
     Works on a batch or a streaming ``requests`` frame (a stream-static join).
-    ``hot`` lists (path, value) pairs that hold a large share of the requests
-    (see :func:`hot_request_keys`); their requests are spread over ``buckets``
-    join tasks and their few model rows are copied to each.
+    ``records`` come from :func:`keyed_records`, spread or not. JSON is written
+    for the matches only.
     """
     checked = request_checks(requests)
     refused = checked.where(F.col("reason").isNotNull()).select(
         "request_id", F.lit(400).alias("status_code"), F.lit(None).cast("string").alias("record"))
-    valid = checked.where(F.col("reason").isNull()).select("request_id", "path", "value")
-    if hot:
-        valid = salt_hot(valid, ["path", "value"], hot, buckets, F.col("request_id"))
-        records = replicate_hot(records, ["route", "key"], hot, buckets)
-        cond = ((valid["path"] == records["route"]) & (valid["value"] == records["key"])
-                & (valid["_salt"] == records["_salt"]))
-    else:
-        cond = (valid["path"] == records["route"]) & (valid["value"] == records["key"])
-    answered = valid.join(records, cond, "left").select(
-        "request_id", F.lit(200).alias("status_code"), "record")
+    valid = checked.where(F.col("reason").isNull()).select(
+        "request_id", "path", "value", F.pmod(F.hash("request_id"), F.lit(SALTS)).alias("_salt"))
+    spread = records if "_salt" in records.columns else spread_records(records)
+    matched = valid.join(spread, (valid["path"] == spread["route"]) & (valid["value"] == spread["key"])
+                         & (valid["_salt"] == spread["_salt"]), "left")
+    names = F.create_map(*[x for path, (name, _param, _key) in LOOKUP_ROUTES.items()
+                           for x in (F.lit(path), F.array(*[F.lit(c) for c in MODEL_COLUMNS[name]]))])
+    record = F.when(F.col("values").isNotNull(),
+                    F.to_json(F.map_from_arrays(F.try_element_at(names, F.col("path")), F.col("values"))))
+    answered = matched.select("request_id", F.lit(200).alias("status_code"), record.alias("record"))
     return answered.unionByName(refused)
-
-
-def hot_request_keys(requests: DataFrame, min_share: float = 0.001,
-                     min_rows: int = 1_000_000) -> list[tuple]:
-    """(path, value) pairs asked for by at least ``min_share`` of the valid
-    requests and by at least ``min_rows`` requests."""
-    valid = request_checks(requests).where(F.col("reason").isNull()).select("path", "value")
-    return hot_keys(valid, ["path", "value"], min_share, min_rows)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.text import decimal_to_text, json_record, price_value
+from orderlake.functions.text import json_record, price_parts, total_to_text
 
 MODEL_COLUMNS = {
     "clients": ("client_id", "client_name", "point_of_sale_channel"),
@@ -57,12 +57,14 @@ def model_orders_per_client(staging: DataFrame) -> DataFrame:
 
 
 def sales_totals(staging: DataFrame) -> DataFrame:
-    """Exact sum of the plain-number prices per product (null when none counts)."""
-    return staging.groupBy("product_id").agg(F.sum(price_value(F.col("product_price"))).alias("total"))
+    """Sum of the plain-number prices per product: ``total``, exact, and ``wide`` for
+    prices with more digits than the exact type (both null when none counts)."""
+    exact, wide = price_parts(F.col("product_price"))
+    return staging.groupBy("product_id").agg(F.sum(exact).alias("total"), F.sum(wide).alias("wide"))
 
 
 def model_sales_per_product(staging: DataFrame) -> DataFrame:
-    return sales_totals(staging).select("product_id", decimal_to_text(F.col("total")).alias("total_sales"))
+    return sales_totals(staging).select("product_id", total_to_text(F.col("total"), F.col("wide")).alias("total_sales"))
 
 
 def model_orders_status_summary(staging: DataFrame) -> DataFrame:

@@ -273,10 +273,8 @@ def model_orders_status_summary(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_orders_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct orders per client, sketched (HyperLogLog++, 1% relative error) for
-    the few clients large enough to need it and counted exactly for the rest."""
-    staging = staging_from_feed(spark, tables_dir)
-    return checks.approx_orders_per_client(staging, hot=checks.hot_clients(staging))
+    """Estimated number of distinct orders per client, from one sketch per client."""
+    return checks.approx_orders_per_client(staging_from_feed(spark, tables_dir))
 
 
 def unparseable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,10 +320,9 @@ def lookup_request_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def serve_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status code and JSON records for every logged lookup request."""
-    staged = models.build_models(staging_from_feed(spark, tables_dir))
     requests = lookup_requests(spark, tables_dir)
-    hot = lookups.hot_request_keys(requests)
-    return lookups.answer_requests(requests, lookups.keyed_records(staged), hot)
+    asked = lookups.requested_models(staging_from_feed(spark, tables_dir), requests)
+    return lookups.answer_requests(requests, lookups.keyed_records(asked))
 
 
 # ---- upload notifications ----------------------------------------------------

@@ -8,8 +8,8 @@ merging the same batch again (a replay after a failure) changes nothing:
 * orders per client: the clients touched by the batch are recounted, as
   absolute values, from the updated orders model, which holds every
   (order, client) pair seen so far, so an order seen in two batches counts once;
-* sales per product and rows per status: each batch's contribution is kept in
-  its own partition (dynamic overwrite) and the published totals are re-summed
+* sales per product and rows per status: the contribution of each stream's batch
+  is kept in its own partition (dynamic overwrite) and the published totals are re-summed
   from the newest cumulative checkpoint plus the contributions after it.
 
 Re-summed and recounted tables are written as a new version folder and the
@@ -24,7 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.text import PRICE_DECIMAL, decimal_to_text
+from orderlake.functions.text import total_to_text
 from orderlake.operators.models import MODEL_BUILDERS, MODEL_COLUMNS, MODEL_KEYS, sales_totals
 
 
@@ -63,9 +63,10 @@ def _merge_orders_per_client(spark: SparkSession, delta: DataFrame, database: st
 
 
 PART_DDL = {
-    "sales_per_product": "product_id STRING, total DECIMAL(38,10), batch_id BIGINT",
-    "orders_status_summary": "status STRING, n BIGINT, batch_id BIGINT",
+    "sales_per_product": "product_id STRING, total DECIMAL(38,10), wide DOUBLE, stream STRING, batch_id BIGINT",
+    "orders_status_summary": "status STRING, n BIGINT, stream STRING, batch_id BIGINT",
 }
+PART_VALUES = {"sales_per_product": ("total", "wide"), "orders_status_summary": ("n",)}
 
 
 def create_models(spark: SparkSession, database: str, root: str, parts_root: str) -> None:
@@ -77,97 +78,90 @@ def create_models(spark: SparkSession, database: str, root: str, parts_root: str
             spark.sql(f"CREATE TABLE {database}.{name} ({ddl}) USING parquet "
                       f"LOCATION '{root.rstrip('/')}/{name}'")
     for name, ddl in PART_DDL.items():
-        spark.createDataFrame([], ddl).write.mode("append").partitionBy("batch_id") \
+        spark.createDataFrame([], ddl).write.mode("append").partitionBy("stream", "batch_id") \
             .parquet(f"{parts_root.rstrip('/')}/{name}")
-        spark.createDataFrame([], ddl.replace("batch_id", "upto")).write.mode("append").partitionBy("upto") \
+        spark.createDataFrame([], ddl.replace("batch_id", "upto")).write.mode("append").partitionBy("stream", "upto") \
             .parquet(f"{parts_root.rstrip('/')}/{name}_cumulative")
 
 
-def _write_part(df: DataFrame, batch_id: int, path: str) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+def _write_part(df: DataFrame, stream: str, batch_id: int, path: str) -> None:
+    (df.withColumns({"stream": F.lit(stream), "batch_id": F.lit(batch_id).cast("bigint")})
        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch_id").parquet(path))
+       .partitionBy("stream", "batch_id").parquet(path))
 
 
-# Every this many batches the re-summed totals are kept as a cumulative
-# checkpoint, so a publish reads one checkpoint plus at most this many
-# contribution partitions.
+# Every this many batches of a stream its re-summed totals are kept as a
+# cumulative checkpoint, so a publish reads one checkpoint per stream plus at
+# most this many contribution partitions.
 CHECKPOINT_EVERY = 16
 
 
-def _totals_through(spark: SparkSession, name: str, key: str, value: str, batch_id: int,
-                    parts_root: str, every: int | None = None) -> DataFrame:
-    """Totals of ``value`` per ``key`` over every contribution (through ``batch_id``
-    or the newest one present, whichever is later).
+def _totals(spark: SparkSession, name: str, stream: str, batch_id: int, parts_root: str,
+            every: int | None = None) -> DataFrame:
+    """Totals per key over the contributions of all streams.
 
-    Starts from the newest cumulative checkpoint strictly below ``batch_id``
-    and adds the contributions after it (pruned by the ``batch_id``
-    partition). When that span reaches ``every`` batches the result is stored
-    as the checkpoint for ``batch_id``; a replay of the batch recomputes the
-    same checkpoint from the same inputs.
+    Each stream starts from its newest cumulative checkpoint and adds the
+    contributions after it (pruned by partition). For ``stream`` only
+    checkpoints strictly below ``batch_id`` count, so a replayed batch is summed
+    from the same inputs; when its span reaches ``every`` batches, the sum is
+    stored as its next checkpoint.
     """
     every = every or CHECKPOINT_EVERY
-    parts_path = f"{parts_root.rstrip('/')}/{name}"
-    cumulative_path = f"{parts_root.rstrip('/')}/{name}_cumulative"
-    value_type = "DECIMAL(38,10)" if name == "sales_per_product" else "BIGINT"
-    parts = spark.read.schema(PART_DDL[name]).parquet(parts_path)
-    # Sum through the newest contribution present, so that re-running an
-    # older batch republishes the same totals.
-    newest = parts.agg(F.max("batch_id")).first()[0]
-    batch_id = max(batch_id, newest if newest is not None else batch_id)
-    cumulative = spark.read.schema(f"{key} STRING, {value} {value_type}, upto BIGINT").parquet(cumulative_path)
-    base_row = cumulative.where(F.col("upto") < F.lit(batch_id)).agg(F.max("upto").alias("u")).first()
-    base_upto = base_row["u"] if base_row["u"] is not None else -1
-    recent = (parts.where((F.col("batch_id") > F.lit(base_upto)) & (F.col("batch_id") <= F.lit(batch_id)))
-              .select(key, value))
-    if base_upto >= 0:
-        recent = recent.unionByName(cumulative.where(F.col("upto") == F.lit(base_upto)).select(key, value))
-    totals = recent.groupBy(key).agg(F.sum(value).alias(value))
-    if batch_id - base_upto >= every:
-        (totals.withColumn("upto", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("upto").parquet(cumulative_path))
-        totals = spark.read.schema(f"{key} STRING, {value} {value_type}, upto BIGINT") \
-            .parquet(cumulative_path).where(F.col("upto") == F.lit(batch_id)).select(key, value)
-    return totals
-
-
-def _publish_sales_from_parts(spark: SparkSession, database: str, root: str, parts_root: str,
-                              batch_id: int) -> None:
-    totals = _totals_through(spark, "sales_per_product", "product_id", "total", batch_id, parts_root)
-    _replace_version(spark, totals.select("product_id", decimal_to_text(F.col("total")).alias("total_sales")),
-                     "sales_per_product", database, root)
-
-
-def _publish_status_from_parts(spark: SparkSession, database: str, root: str, parts_root: str,
-                               batch_id: int) -> None:
-    totals = _totals_through(spark, "orders_status_summary", "status", "n", batch_id, parts_root)
-    _replace_version(spark, totals.select("status", F.col("n").cast("string").alias("total")),
-                     "orders_status_summary", database, root)
+    key, values = MODEL_KEYS[name], PART_VALUES[name]
+    path = f"{parts_root.rstrip('/')}/{name}"
+    parts = spark.read.schema(PART_DDL[name]).parquet(path)
+    stored_ddl = PART_DDL[name].replace("batch_id", "upto")
+    stored = spark.read.schema(stored_ddl).parquet(f"{path}_cumulative")
+    summed = lambda df: df.groupBy(key).agg(*[F.sum(v).alias(v) for v in values])
+    # One row per stream that ever wrote here. Sums run through its newest batch,
+    # so that re-running an older one republishes the same totals.
+    newest = {r[0]: r[1] for r in parts.groupBy("stream").agg(F.max("batch_id")).collect()}
+    newest[stream] = max(batch_id, newest.get(stream, batch_id))
+    below = F.when(F.col("stream") == stream, F.col("upto") < newest[stream]).otherwise(True)
+    bases = {r[0]: r[1] for r in stored.where(below).groupBy("stream").agg(F.max("upto")).collect()}
+    total = None
+    for name_, last in sorted(newest.items()):
+        base = bases.get(name_, -1)
+        own = summed(parts.where((F.col("stream") == name_) & (F.col("batch_id") > base)).select(key, *values)
+                     .union(stored.where((F.col("stream") == name_) & (F.col("upto") == base)).select(key, *values)))
+        if name_ == stream and last - base >= every:
+            (own.withColumns({"stream": F.lit(stream), "upto": F.lit(last).cast("bigint")})
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("stream", "upto").parquet(f"{path}_cumulative"))
+            own = (spark.read.schema(stored_ddl).parquet(f"{path}_cumulative")
+                   .where((F.col("stream") == stream) & (F.col("upto") == last)).select(key, *values))
+        total = own if total is None else total.union(own)
+    return summed(total)
 
 
 def merge_batch(spark: SparkSession, delta: DataFrame, batch_id: int, database: str,
-                       root: str, parts_root: str) -> None:
-    """Bring the published models up to date with one streamed batch, such that
+                root: str, parts_root: str, stream: str = "batch") -> None:
+    """Bring the published models up to date with one batch of a stream, such that
     running it again for the same batch (a replay) changes nothing.
 
     * distinct models append only rows they do not hold yet;
-    * sales and status totals keep one contribution per batch (dynamic
-      overwrite of that batch's partition) and are re-summed from them;
+    * sales and status totals keep one contribution per stream and batch
+      (dynamic overwrite of that partition) and are re-summed from them;
     * orders per client is recounted, as an absolute value, for the clients
       the batch touches, from the orders model.
+
+    ``stream`` tells streams apart that feed the same models, since each
+    numbers its batches from zero.
     """
-    sales_parts = f"{parts_root.rstrip('/')}/sales_per_product"
-    status_parts = f"{parts_root.rstrip('/')}/orders_status_summary"
+    def merge_totals(name: str, contribution: DataFrame, published: dict) -> None:
+        _write_part(contribution, stream, batch_id, f"{parts_root.rstrip('/')}/{name}")
+        totals = _totals(spark, name, stream, batch_id, parts_root)
+        _replace_version(spark, totals.select(MODEL_KEYS[name], *[c.alias(n) for n, c in published.items()]),
+                         name, database, root)
+
     with ThreadPoolExecutor(max_workers=5) as pool:
         distinct = [pool.submit(_append_new_rows, spark, delta, name, database)
                     for name in ("clients", "products", "orders")]
-        sales = pool.submit(lambda: (
-            _write_part(sales_totals(delta), batch_id, sales_parts),
-            _publish_sales_from_parts(spark, database, root, parts_root, batch_id)))
-        status = pool.submit(lambda: (
-            _write_part(delta.groupBy("status").agg(F.count(F.lit(1)).alias("n")), batch_id, status_parts),
-            _publish_status_from_parts(spark, database, root, parts_root, batch_id)))
+        sales = pool.submit(merge_totals, "sales_per_product", sales_totals(delta),
+                            {"total_sales": total_to_text(F.col("total"), F.col("wide"))})
+        status = pool.submit(merge_totals, "orders_status_summary",
+                             delta.groupBy("status").agg(F.count(F.lit(1)).alias("n")),
+                             {"total": F.col("n").cast("string")})
         for f in distinct:
             f.result()
         per_client = pool.submit(_merge_orders_per_client, spark, delta, database, root)

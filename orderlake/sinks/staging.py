@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from orderlake.contract import ORDER_FEED, FeedContract
 
 BATCH_COLUMN = "ingest_batch"
+#: An empty text has no directory name of its own; this one stands for it.
+EMPTY_PARTITION = "__EMPTY__"
 
 
 def staging_layout(df: DataFrame, contract: FeedContract = ORDER_FEED,
@@ -26,7 +28,13 @@ def staging_layout(df: DataFrame, contract: FeedContract = ORDER_FEED,
             else F.lit(None).cast("string").alias(c) for c in data + list(contract.partition_by)]
     if batch_column:
         cols.append(F.col(batch_column).cast("string").alias(batch_column))
-    return df.select(*cols).hint("rebalance", *parts)
+    named = {c: F.when(F.col(c) == "", EMPTY_PARTITION).otherwise(F.col(c)) for c in contract.partition_by}
+    return df.select(*cols).withColumns(named).hint("rebalance", *parts)
+
+
+def _partition_text(df: DataFrame, contract: FeedContract) -> DataFrame:
+    """Partition columns with the text they were written with."""
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_PARTITION, "").otherwise(F.col(c)) for c in contract.partition_by})
 
 
 def _table_exists(spark: SparkSession, table: str) -> bool:
@@ -111,7 +119,7 @@ def read_staging(spark: SparkSession, path: str, contract: FeedContract = ORDER_
     """
     cols = list(contract.staging_columns) + list(extra)
     schema = ", ".join(f"`{c}` STRING" for c in cols)
-    return spark.read.schema(schema).parquet(path).select(*cols)
+    return _partition_text(spark.read.schema(schema).parquet(path).select(*cols), contract)
 
 
 def read_staging_merged(spark: SparkSession, path: str, contract: FeedContract = ORDER_FEED) -> DataFrame:
@@ -127,5 +135,5 @@ def read_staging_merged(spark: SparkSession, path: str, contract: FeedContract =
         if c not in names:
             names.append(c)
     schema = ", ".join(f"`{c}` STRING" for c in names)
-    return spark.read.schema(schema).parquet(path).select(*contract.staging_columns,
-                                                          *[c for c in names if c not in contract.staging_columns])
+    extra = [c for c in names if c not in contract.staging_columns]
+    return _partition_text(spark.read.schema(schema).parquet(path).select(*contract.staging_columns, *extra), contract)

@@ -27,6 +27,9 @@ BOM = "\ufeff"
 # the end of the text). Possessive quantifiers keep the matcher linear.
 RECORD_REGEX = r'(?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+"?)++'
 
+# A doubled quote is one quote; line breaks inside quotes stay as they are.
+CSV_OPTIONS = {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1", "mode": "PERMISSIVE"}
+
 # A complete quoted span, removed before delimiters are counted.
 QUOTED_SPAN_REGEX = r'"(?:[^"]++|"")*"'
 
@@ -161,28 +164,34 @@ def detect_delimiter(files: DataFrame, sample: Sample = SMALL_FILE_SAMPLE,
         *files.columns, F.col("_det.delimiter").alias("delimiter"), F.col("_det.header").alias("header"))
 
 
+def header_width(files: DataFrame) -> int:
+    """The number of names in the longest header."""
+    return files.agg(F.max(F.size("header"))).first()[0] or 1
+
+
 def parse_records(files: DataFrame, contract: FeedContract = ORDER_FEED,
-                  keep: tuple[str, ...] = ("file_path",)) -> DataFrame:
+                  keep: tuple[str, ...] = ("file_path",), width: int | None = None) -> DataFrame:
     """One row per data record of each file, columns resolved by header name.
 
     ``files`` carries ``body``, ``delimiter`` (one of the allowed delimiters)
     and ``header``. Output: the ``keep`` columns, then the staging columns as
-    text; a column absent from a file's header is null.
+    text; a column absent from a file's header is null. ``width`` is the size
+    of the longest header, for callers that know it.
 
-    Records are split and mapped to named fields inside the generator
-    (``inline`` over a ``transform`` of the record array), so each record is
-    parsed exactly once: filters on the parsed columns cannot be pushed into
-    the generator, where they would re-run the field split per column.
+    Records are exploded first, and each is read by Spark's CSV parser inside a
+    second generator, so a file is never held in parsed form, and filters on
+    the parsed columns cannot be pushed down to where they would parse a
+    record again per column.
     """
-    positions = {name: F.array_position(F.col("header"), F.lit(name)).cast("int")
-                 for name in contract.staging_columns}
-
-    def to_row(record: Column) -> Column:
-        fields = split_fields_any(record, F.col("delimiter"), contract.allowed_delimiters)
-        return let(fields, lambda f: F.struct(*[
-            F.when(idx > 0, F.try_element_at(f, idx)).alias(name) for name, idx in positions.items()
-        ]))
-
-    parsed = let(records(F.col("body")), lambda rs: F.transform(
-        F.slice(rs, 2, F.greatest(F.size(rs), F.lit(1))), to_row))
-    return files.select(*keep, F.inline(parsed))
+    fields = [f"f{i}" for i in range(width or header_width(files))]
+    schema = ", ".join(f"{f} STRING" for f in fields)
+    places = F.struct(*[F.array_position("header", F.lit(name)).cast("int").alias(name)
+                        for name in contract.staging_columns])
+    lines = files.select(*keep, F.col("delimiter").alias("_delimiter"), places.alias("_places"), F.explode(
+        let(records(F.col("body")), lambda rs: F.slice(rs, 2, F.greatest(F.size(rs), F.lit(1))))).alias("_record"))
+    parsed = F.coalesce(*[F.when(F.col("_delimiter") == d, F.from_csv("_record", schema, {"sep": d, **CSV_OPTIONS}))
+                          for d in contract.allowed_delimiters])
+    split = lines.select(*keep, "_places", F.inline(F.array(parsed)))
+    return split.select(*keep, *[
+        F.when(F.col("_places")[name] > 0, F.nullif(F.try_element_at(F.array(*fields), F.col("_places")[name]), F.lit("")))
+        .alias(name) for name in contract.staging_columns])

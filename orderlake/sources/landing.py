@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.workspace import Workspace
+
 FILE_VERSION_DDL = "file_path STRING, modified_at TIMESTAMP, size_bytes BIGINT, body STRING"
 FILE_VERSION_COLUMNS = ("file_path", "modified_at", "size_bytes", "body")
 
@@ -92,11 +94,14 @@ def latest_versions(files: DataFrame) -> DataFrame:
     """The file each path holds now: its version with the greatest modification time.
 
     Replaced versions are found from metadata alone and removed with an
-    anti-join; that set holds only rewritten paths, so adaptive execution
-    broadcasts it and file bodies are never shuffled or sorted. A (path, time)
-    pair identifies one version.
+    anti-join. Their list holds only rewritten paths; it is written down first,
+    so that the planner knows how short it is and broadcasts it instead of
+    shuffling file bodies. A (path, time) pair identifies one version.
     """
-    stale = stale_versions(files)
+    path = Workspace(files.sparkSession, "replaced_versions").path()
+    found = stale_versions(files)
+    found.write.parquet(path)
+    stale = files.sparkSession.read.schema(found.schema).parquet(path)
     cond = (files["file_path"] == stale["file_path"]) & files["modified_at"].eqNullSafe(stale["replaced_at"])
     return files.join(stale, cond, "left_anti")
 

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlake.contract import LARGE_FILE_BYTES, RAW_BUCKET
-from orderlake.operators.lookups import answer_requests
+from orderlake.operators.lookups import answer_requests, spread_records
 from orderlake.operators.routing import job_for_size, starts_run
 
+FIRST_DDL = "event_id BIGINT, event_name STRING, bucket STRING, object_key STRING, object_size BIGINT"
 ROUTED_DDL = "event_id BIGINT, object_key STRING, object_size BIGINT, job STRING"
 
 # Columns that order the copies of one notification: earliest received first,
@@ -29,23 +30,26 @@ def _first_unrouted_copy(key, batches, state):
     copies = pd.concat(list(batches), ignore_index=True)
     first = copies.sort_values(list(COPY_ORDER), na_position="first", kind="mergesort").head(1)
     state.update((True,))
-    yield first[["event_id", "object_key", "object_size"]]
+    yield first[["event_id", "event_name", "bucket", "object_key", "object_size"]]
 
 
 def start_event_routing(events: DataFrame, output: str, checkpoint: str, bucket: str = RAW_BUCKET,
                         threshold: int = LARGE_FILE_BYTES, available_now: bool = True) -> StreamingQuery:
     """Route notifications that start a run, each event id once, as they arrive.
 
+    The first received copy of a notification decides, as when copies are
+    removed in batch; a later copy that differs starts nothing.
+
     Seen ids live in the checkpointed state store (keyed by event id), so each
     batch costs work in proportion to its own rows, however long the stream
     has run; the Parquet file sink commits each batch exactly once.
     """
-    firsts = (events.where(starts_run(bucket)).select(*COPY_ORDER, "event_id")
+    firsts = (events.select(*COPY_ORDER, "event_id")
               .groupBy("event_id")
               .applyInPandasWithState(_first_unrouted_copy,
-                                      "event_id BIGINT, object_key STRING, object_size BIGINT",
+                                      FIRST_DDL,
                                       "routed BOOLEAN", "append", GroupStateTimeout.NoTimeout))
-    routed = firsts.select("event_id", "object_key", "object_size",
+    routed = firsts.where(starts_run(bucket)).select("event_id", "object_key", "object_size",
                            job_for_size(F.col("object_size"), threshold).alias("job"))
     writer = (routed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
               .outputMode("append"))
@@ -54,12 +58,12 @@ def start_event_routing(events: DataFrame, output: str, checkpoint: str, bucket:
 
 
 def partition_records(records: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition the static (path, key, record) side once and keep it on the
+    """Hash-partition the static (route, key, values) side once and keep it on the
     executors (memory, then disk), so each micro-batch shuffles only its own
     requests to meet it instead of re-shuffling all published rows. Lost
     blocks are recomputed from the published tables."""
     n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return records.repartition(n, "route", "key").persist(StorageLevel.MEMORY_AND_DISK)
+    return spread_records(records).repartition(n, "route", "key", "_salt").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def start_lookup_answers(requests: DataFrame, records: DataFrame, output: str, checkpoint: str,

@@ -8,12 +8,14 @@ rewritten path or a resent copy is staged again.
 Each micro-batch is processed in ``foreachBatch`` with the small-file rules and
 written to staging under its own ``ingest_batch`` partition with dynamic
 overwrite: if a batch is replayed after a failure, its write replaces its own
-earlier files. The checkpoint is the only progress state, so a restart neither
-skips nor repeats a delivery.
+earlier files. Batches carry the id of their stream, which its checkpoint
+keeps, so several streams can feed one staging table. The checkpoint is the
+only progress state: a restart neither skips nor repeats a delivery.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,13 @@ class StreamTarget:
     database: str | None = None  # publish the models here after each accepting batch
     models_root: str | None = None
     refresh: str = "merge"  # "merge": update from the batch; "rebuild": rebuild from all staging
+    staging_table: str | None = None  # catalog name under which staging is registered
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it created the checkpoint."""
+    stored = spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0]
+    return json.loads(stored)["id"].replace("-", "")
 
 
 def start_manifest_stream(files: DataFrame, output: str, checkpoint: str,
@@ -58,24 +67,26 @@ def ingest_batch(batch: DataFrame, batch_id: int, target: StreamTarget,
     """Validate, clean and stage one micro-batch of deliveries; returns whether
     any delivery was accepted (and then refreshes the models if configured)."""
     spark = batch.sparkSession
+    stream = stream_id(spark, target.checkpoint)
+    name = f"{stream}-{batch_id}"
     checked = check_files(csv_files(batch), SMALL_FILE_SAMPLE, contract)
-    verdicts_path = f"{target.verdicts_path}/batch={batch_id}"
+    verdicts_path = f"{target.verdicts_path}/batch={name}"
     checked.drop("body").write.mode("overwrite").parquet(verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
-    append_errors(rejected(verdicts), target.errors_path, f"batch-{batch_id}")
+    append_errors(rejected(verdicts), target.errors_path, name)
     if verdicts.where(F.col("reason").isNull()).limit(1).count() == 0:
         return False
     rows = parse_records(accepted(checked), contract, keep=("file_path",))
-    cleaned = drop_null_tokens_required(rows, contract).withColumn("_batch", F.lit(str(batch_id)))
-    write_staging_batches(cleaned, target.staging_path, "_batch", contract)
+    cleaned = drop_null_tokens_required(rows, contract).withColumn("_batch", F.lit(name))
+    write_staging_batches(cleaned, target.staging_path, "_batch", contract, target.staging_table)
     if target.database and target.refresh == "rebuild":
         staging = read_staging(spark, target.staging_path, contract, extra=(BATCH_COLUMN,))
         publish_models(build_models(staging), target.database, target.models_root)
     elif target.database:
         delta = read_staging(spark, target.staging_path, contract, extra=(BATCH_COLUMN,)) \
-            .where(F.col(BATCH_COLUMN) == F.lit(str(batch_id))).drop(BATCH_COLUMN)
+            .where(F.col(BATCH_COLUMN) == name).drop(BATCH_COLUMN)
         merge_batch(spark, delta, batch_id, target.database, target.models_root,
-                           f"{target.models_root.rstrip('/')}/_parts")
+                    f"{target.models_root.rstrip('/')}/_parts", stream)
     return True
 
 

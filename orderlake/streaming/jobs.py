@@ -56,6 +56,7 @@ def _stream_ingest(spark: SparkSession, tables_dir: str, ws: Workspace, publish:
         verdicts_path=ws.path("verdicts"), checkpoint=ws.path("checkpoints", "ingest"),
         database=ws.database("analytics") if publish else None,
         models_root=ws.path("models") if publish else None,
+        staging_table=f"{ws.database('staging')}.orders",
     )
     create_staging(spark, target.staging_path)
     files = stream_file_versions(spark, tables_dir, "landed_files.parquet")

@@ -2,8 +2,9 @@
 checkpoint folder, and catalog databases named after it.
 
 The shared folder is ``spark.checkpoint.dir`` as the session reports it (or
-the context's checkpoint folder), falling back to the warehouse folder; both
-are cluster-wide storage, never a machine-local temporary folder.
+the context's checkpoint folder). Only a local session may do without it and
+falls back to the warehouse folder; on a cluster that folder can be local to
+one machine.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

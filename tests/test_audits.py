@@ -88,13 +88,10 @@ def test_file_type_drift(spark, scale):
     assert got == exp
 
 
-@pytest.mark.parametrize("min_rows", [0, 1_000_000])
-def test_approx_orders_within_bound(spark, min_rows):
+def test_approx_orders_within_bound(spark):
     from orderlake.operators import checks
     staging = jobs.staging_from_feed(spark, data_dir("odd"))
-    hot = checks.hot_clients(staging, min_share=0.01, min_rows=min_rows)
-    assert ("C00000007" in hot) == (min_rows == 0)
-    approx = {r.client_id: r.total_orders for r in checks.approx_orders_per_client(staging, hot=hot).collect()}
+    approx = {r.client_id: r.total_orders for r in checks.approx_orders_per_client(staging).collect()}
     exact = {r.client_id: int(r.total_orders) for r in jobs.model_orders_per_client(spark, data_dir("odd")).collect()}
     assert set(approx) == set(exact)
     for k, n in exact.items():
