@@ -77,14 +77,22 @@ def keyed_records(models: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def requested_rows(tables: dict[str, DataFrame], requests: DataFrame) -> dict[str, DataFrame]:
+    """Per model: the rows of its table whose key some valid request asks for."""
+    asked = request_checks(requests).where(F.col("reason").isNull()).select("path", "value").distinct()
+    return {name: tables[name].join(asked.where(F.col("path") == path).select(F.col("value").alias(key)), key, "left_semi")
+            for path, (name, _param, key) in LOOKUP_ROUTES.items()}
+
+
 def requested_models(staging: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
     """The models, built only from staging rows whose key some valid request asks for."""
-    asked = request_checks(requests).where(F.col("reason").isNull()).select("path", "value").distinct()
-    models = {}
-    for path, (name, _param, key) in LOOKUP_ROUTES.items():
-        keys = asked.where(F.col("path") == path).select(F.col("value").alias(key))
-        models[name] = MODEL_BUILDERS[name](staging.join(keys, key, "left_semi"))
-    return models
+    rows = requested_rows(dict.fromkeys(MODEL_BUILDERS, staging), requests)
+    return {name: build(rows[name]) for name, build in MODEL_BUILDERS.items()}
+
+
+def answer_from_published(requests: DataFrame, published: dict[str, DataFrame]) -> DataFrame:
+    """Answers from the published tables, of which only the requested rows are read on."""
+    return answer_requests(requests, keyed_records(requested_rows(published, requests)))
 
 
 def spread_records(records: DataFrame) -> DataFrame:

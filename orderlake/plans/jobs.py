@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.contract import ORDER_FEED, SMALL_FILE_SAMPLE
-from orderlake.operators import checks, cleaning, lookups, models, routing, validation
+from orderlake.operators import checks, cleaning, clients, lookups, models, publication, routing, validation
 from orderlake.plans.ingest import IngestTarget, ingest_landing
 from orderlake.plans.pipeline import published_records, rebuild_models as rebuild_and_publish
 from orderlake.sinks.errors import append_errors, read_errors
@@ -325,6 +325,28 @@ def serve_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.answer_requests(requests, lookups.keyed_records(asked))
 
 
+# ---- clients, and publication of the models ----------------------------------
+
+def client_channel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels each client was seen in, with first and last delivery file."""
+    return clients.channel_history(cleaning.drop_null_required(feed_rows(spark, tables_dir)))
+
+
+def client_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per client behind the varying spellings of ids and names."""
+    return clients.client_master(staging_from_feed(spark, tables_dir))
+
+
+def stale_models_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published models that are older than the newest staging batch."""
+    return publication.stale_models(spark.read.parquet(table(tables_dir, "table_writes")))
+
+
+def model_publication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each staged upload took to reach all six published models."""
+    return publication.publication_lag(spark.read.parquet(table(tables_dir, "table_writes")))
+
+
 # ---- upload notifications ----------------------------------------------------
 
 def route_upload_events(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -187,11 +187,13 @@ def parse_records(files: DataFrame, contract: FeedContract = ORDER_FEED,
     schema = ", ".join(f"{f} STRING" for f in fields)
     places = F.struct(*[F.array_position("header", F.lit(name)).cast("int").alias(name)
                         for name in contract.staging_columns])
-    lines = files.select(*keep, F.col("delimiter").alias("_delimiter"), places.alias("_places"), F.explode(
+    placed = files.select(*keep, F.col("delimiter").alias("_delimiter"), places.alias("_places"), "body")
+    lines = placed.select(*keep, "_delimiter", "_places", F.explode(
         let(records(F.col("body")), lambda rs: F.slice(rs, 2, F.greatest(F.size(rs), F.lit(1))))).alias("_record"))
     parsed = F.coalesce(*[F.when(F.col("_delimiter") == d, F.from_csv("_record", schema, {"sep": d, **CSV_OPTIONS}))
                           for d in contract.allowed_delimiters])
     split = lines.select(*keep, "_places", F.inline(F.array(parsed)))
-    return split.select(*keep, *[
-        F.when(F.col("_places")[name] > 0, F.nullif(F.try_element_at(F.array(*fields), F.col("_places")[name]), F.lit("")))
-        .alias(name) for name in contract.staging_columns])
+    values = split.select(*keep, "_places", F.array(*[F.nullif(f, F.lit("")) for f in fields]).alias("_values"))
+    return values.select(*keep, *[
+        F.when(F.col("_places")[name] > 0, F.try_element_at("_values", F.col("_places")[name])).alias(name)
+        for name in contract.staging_columns])
