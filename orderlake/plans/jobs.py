@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlake.contract import ORDER_FEED, SMALL_FILE_SAMPLE
 from orderlake.operators import checks, cleaning, clients, lookups, models, publication, routing, validation
-from orderlake.plans.ingest import IngestTarget, ingest_landing
+from orderlake.plans.ingest import IngestTarget, ingest_landing, ingest_landing_folder
 from orderlake.plans.pipeline import published_records, rebuild_models as rebuild_and_publish
 from orderlake.sinks.errors import append_errors, read_errors
 from orderlake.sinks.staging import read_staging, write_staging
@@ -159,6 +159,13 @@ def ingest_landing_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest(spark, tables_dir, "by_size")
 
 
+def ingest_folder(spark: SparkSession, tables_dir: str, mode: str = "by_size") -> DataFrame:
+    """Stage a folder of real CSV files; ``tables_dir`` is that folder."""
+    target = ingest_target(Workspace(spark, "ingest_folder"))
+    outcome = ingest_landing_folder(spark, tables_dir, mode, target)
+    return read_staging(spark, target.staging_path) if outcome.staged else empty_staging(spark)
+
+
 def pipeline_end_to_end(spark: SparkSession, tables_dir: str, mode: str = "append") -> DataFrame:
     """Validate, clean and stage the landing files under one ingest policy
     (``append`` by default, ``overwrite`` or ``by_size``), then rebuild and

@@ -141,3 +141,15 @@ def test_folder_ingest_split_reads(spark, root, tmp_path):
     ingest_landing_folder(spark, str(land), "append", t_folder, multi_line=False)
     ingest_landing(spark, landing.read_landing_folder(spark, str(land)), "append", t_table)
     assert staged(spark, t_folder) == staged(spark, t_table)
+
+
+def test_folder_ingest_takes_file_names_literally(spark, tmp_path):
+    # Made-up deliveries whose names hold blanks, patterns and escapes.
+    from orderlake.plans.jobs import ingest_folder
+
+    header = "client_id,client_name,order_id,product_id,product_description,product_price,product_ccf,product_volume,point_of_sale_channel,status"
+    names = ["a b.csv", "a [1].csv", "a%20b.csv", "a*.csv", "a{x,y}?.csv", "ñ+#.csv", "plain.csv"]
+    for i, name in enumerate(names):
+        (tmp_path / name).write_text(f"{header}\nC{i},n,o,p,d,1,c,v,web,sent\n")
+    rows = ingest_folder(spark, str(tmp_path)).collect()
+    assert sorted(r.client_id for r in rows) == [f"C{i}" for i in range(len(names))]
