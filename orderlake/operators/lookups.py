@@ -95,25 +95,20 @@ def answer_from_published(requests: DataFrame, published: dict[str, DataFrame])
     return answer_requests(requests, keyed_records(requested_rows(published, requests)))
 
 
-def spread_records(records: DataFrame) -> DataFrame:
-    """Each record once per salt, to meet the requests of a much-requested key in several tasks."""
-    return records.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-
-
 def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
     """One row per request and matching record; 400 for refused requests, and one
     row with a null record when nothing matches.
 
-    Works on a batch or a streaming ``requests`` frame (a stream-static join).
-    ``records`` come from :func:`keyed_records`, spread or not. JSON is written
-    for the matches only.
+    ``records`` (see :func:`keyed_records`) are copied once per salt, so that the
+    requests for one key are met by several tasks. JSON is written for the
+    matches only.
     """
     checked = request_checks(requests)
     refused = checked.where(F.col("reason").isNotNull()).select(
         "request_id", F.lit(400).alias("status_code"), F.lit(None).cast("string").alias("record"))
     valid = checked.where(F.col("reason").isNull()).select(
         "request_id", "path", "value", F.pmod(F.hash("request_id"), F.lit(SALTS)).alias("_salt"))
-    spread = records if "_salt" in records.columns else spread_records(records)
+    spread = records.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     matched = valid.join(spread, (valid["path"] == spread["route"]) & (valid["value"] == spread["key"])
                          & (valid["_salt"] == spread["_salt"]), "left")
     names = F.create_map(*[x for path, (name, _param, _key) in LOOKUP_ROUTES.items()

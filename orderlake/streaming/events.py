@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlake.contract import LARGE_FILE_BYTES, RAW_BUCKET
-from orderlake.operators.lookups import answer_requests, spread_records
+from orderlake.operators.lookups import answer_from_published
 from orderlake.operators.routing import job_for_size, starts_run
 
 FIRST_DDL = "event_id BIGINT, event_name STRING, bucket STRING, object_key STRING, object_size BIGINT"
+ANSWER_DDL = "request_id BIGINT, status_code INT, record STRING"
 ROUTED_DDL = "event_id BIGINT, object_key STRING, object_size BIGINT, job STRING"
 
 # Columns that order the copies of one notification: earliest received first,
@@ -57,22 +57,25 @@ def start_event_routing(events: DataFrame, output: str, checkpoint: str, bucket:
     return writer.start(output)
 
 
-def partition_records(records: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partition the static (route, key, values) side once and keep it on the
-    executors (memory, then disk), so each micro-batch shuffles only its own
-    requests to meet it instead of re-shuffling all published rows. Lost
-    blocks are recomputed from the published tables."""
-    n = partitions or int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return spread_records(records).repartition(n, "route", "key", "_salt").persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def start_lookup_answers(requests: DataFrame, records: DataFrame, output: str, checkpoint: str,
+def start_lookup_answers(requests: DataFrame, published: dict[str, DataFrame], output: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Answer requests as they arrive: a stream-static join against the published
-    models (pass them through :func:`partition_records`), written by the
-    Parquet file sink, whose commit log makes every request answered exactly
-    once across restarts."""
-    writer = (answer_requests(requests, records).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
+    """Answer requests as they arrive from the published models.
+
+    A batch reads only the model rows that its requests ask for. Its answers are
+    a partition of their own in ``output``, replaced when the batch is replayed,
+    so every request is answered exactly once across restarts.
+    """
+    def write(answers: DataFrame, batch_id: int, mode: str) -> None:
+        (answers.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode(mode)
+            .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(output))
+
+    # An empty folder to read from, should no request arrive.
+    write(requests.sparkSession.createDataFrame([], ANSWER_DDL), -1, "append")
+    writer = requests.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: write(answer_from_published(batch, published), batch_id, "overwrite"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(output)
+    return writer.start()
+
+
+def read_answers(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(f"{ANSWER_DDL}, batch BIGINT").parquet(output).drop("batch")

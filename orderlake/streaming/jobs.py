@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators.lookups import keyed_records
 from orderlake.plans.jobs import staging_from_feed, table
 from orderlake.operators.models import build_models
 from orderlake.plans.pipeline import published_records
@@ -19,7 +18,7 @@ from orderlake.sinks.staging import create_staging
 from orderlake.sources.landing import stream_file_versions
 from orderlake.streaming.events import (
     ROUTED_DDL,
-    partition_records,
+    read_answers,
     start_event_routing,
     start_lookup_answers,
 )
@@ -94,8 +93,7 @@ def stream_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws = Workspace(spark, "stream_lookups")
     database = ws.database("analytics")
     publish_models(build_models(staging_from_feed(spark, tables_dir)), database, ws.path("models"))
-    records = partition_records(keyed_records(read_published(spark, database)))
     requests = _stream_table(spark, tables_dir, "lookup_requests")
-    start_lookup_answers(requests, records, ws.path("answers"), ws.path("checkpoints", "answers")).awaitTermination()
-    records.unpersist()
-    return spark.read.schema("request_id BIGINT, status_code INT, record STRING").parquet(ws.path("answers"))
+    start_lookup_answers(requests, read_published(spark, database), ws.path("answers"),
+                         ws.path("checkpoints", "answers")).awaitTermination()
+    return read_answers(spark, ws.path("answers"))
