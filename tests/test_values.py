@@ -1,11 +1,14 @@
 """Values that are easy to lose: odd prices, quotes, times and empty partition text."""
 
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 import brute
 from conftest import data_dir
-from orderlake.contract import ORDER_FEED
+from orderlake.contract import LOOKUP_ROUTES, ORDER_FEED
 from orderlake.functions.text import utc_text
 from orderlake.operators import models
 from orderlake.plans import jobs
@@ -69,3 +72,58 @@ def test_file_checks(spark, scale):
         assert delimiters[path].delimiter_ok == (delimiter in (",", ";", "|"))
         if header is not None:
             assert sorted(set(ORDER_FEED.required) - set(header)) == sorted(columns[path].missing_columns)
+
+
+def staged(scale):
+    import pyarrow.parquet as pq
+    rows = pq.read_table(data_dir(scale) + "/feed_rows.parquet").to_pylist()
+    return [r for r in rows if all(r[c] is not None for c in brute.MANDATORY)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_unparseable_prices(spark, scale):
+    number = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?")
+    expected = Counter((r["product_id"], r["product_price"]) for r in staged(scale)
+                       if not number.fullmatch(r["product_price"].strip(" ")))
+    got = {(r.product_id, r.product_price): r["rows"] for r in jobs.unparseable_prices(spark, data_dir(scale)).collect()}
+    assert got == dict(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_staging_partition_counts(spark, scale):
+    expected = Counter((r["status"], r["point_of_sale_channel"]) for r in staged(scale))
+    got = {(r.status, r.point_of_sale_channel): r["rows"] for r in jobs.staging_partition_counts(spark, data_dir(scale)).collect()}
+    assert got == dict(expected)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_conflicting_attributes(spark, scale):
+    variants = {(kind, r[columns[0]], tuple(r[c] for c in columns)) for r in staged(scale) for kind, columns in (
+        ("client", models.MODEL_COLUMNS["clients"]), ("product", models.MODEL_COLUMNS["products"]))}
+    expected = {k: n for k, n in Counter((kind, key) for kind, key, _ in variants).items() if n > 1}
+    got = {(r.entity, r.id): r.variants for r in jobs.conflicting_attributes_report(spark, data_dir(scale)).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lookup_request_errors(spark, scale):
+    expected = set()
+    for r in jobs.lookup_requests(spark, data_dir(scale)).collect():
+        route = LOOKUP_ROUTES.get(r.path)
+        reason = ("bad_method" if r.http_method != "GET" else "unknown_path" if route is None else
+                  "missing_parameter" if route[1] not in [p.name for p in r.query_params or []] else None)
+        if reason:
+            expected.add((r.request_id, r.path, reason))
+    assert {tuple(r) for r in jobs.lookup_request_errors(spark, data_dir(scale)).collect()} == expected
+
+
+def test_quarantined_rows_name_their_missing_columns(spark):
+    import pyarrow.parquet as pq
+    rows = pq.read_table(data_dir("odd") + "/feed_rows.parquet").to_pylist()
+    expected = Counter()
+    for r in rows:
+        missing = sorted(c for c in brute.MANDATORY if r[c] is None)
+        if missing:
+            expected[r["source_file"], r["order_id"], tuple(missing)] += 1
+    got = jobs.quarantine_incomplete_rows(spark, data_dir("odd"))
+    assert Counter((r.source_file, r.order_id, tuple(r.missing_columns)) for r in got.collect()) == expected
