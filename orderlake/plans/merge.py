@@ -5,15 +5,16 @@ merging the same batch again (a replay after a failure) changes nothing:
 
 * distinct models (clients, products, orders): the batch's distinct rows that
   are not yet published (null-safe anti-join) are appended;
-* orders per client: the clients touched by the batch are recounted, as
-  absolute values, from the updated orders model, which holds every
-  (order, client) pair seen so far, so an order seen in two batches counts once;
-* sales per product and rows per status: the contribution of each stream's batch
-  is kept in its own partition (dynamic overwrite) and the published totals are re-summed
-  from the newest cumulative checkpoint plus the contributions after it.
-
-Re-summed and recounted tables are written as a new version folder and the
-catalog entry is pointed at it, so readers never see a half-written table.
+* sales per product, rows per status and orders per client: the contribution of
+  each stream's batch is kept in its own partition (dynamic overwrite), and the
+  published totals are re-summed from the newest cumulative checkpoint plus the
+  contributions after it.
+
+A batch contributes the (order, client) pairs that the orders model does not hold
+yet, so an order seen in two batches counts once. Merge one batch at a time.
+
+Re-summed tables are written as a new version folder and the catalog entry is
+pointed at it, so readers never see a half-written table.
 """
 
 from __future__ import annotations
@@ -28,23 +29,42 @@ from orderlake.functions.text import total_to_text
 from orderlake.operators.models import MODEL_BUILDERS, MODEL_COLUMNS, MODEL_KEYS, sales_totals
 
 
-def _append_new_rows(spark: SparkSession, delta: DataFrame, name: str, database: str) -> None:
-    """Append the batch's distinct rows the model does not hold yet.
+def _published_near(spark: SparkSession, fresh: DataFrame, name: str, database: str) -> DataFrame:
+    """Published rows in the batch's key range. Tables are sorted by key inside each
+    file, so row-group statistics skip the rest."""
+    key = MODEL_KEYS[name]
+    low, high = fresh.agg(F.min(key), F.max(key)).first()
+    return spark.table(f"{database}.{name}").where(F.col(key).between(low, high) | F.col(key).isNull())
+
+
+def _unpublished(fresh: DataFrame, current: DataFrame, cols: tuple[str, ...]) -> DataFrame:
+    """The batch's rows that the table does not hold yet.
 
     The published rows matching the batch are found with a semi-join whose
-    build side is the (small) batch, so the model is scanned but never
-    shuffled; the final anti-join is between two small frames.
+    build side is the (small) batch, so the table is never shuffled; the final
+    anti-join is between two small frames.
     """
-    cols = MODEL_COLUMNS[name]
-    current = spark.table(f"{database}.{name}")
+    existing = current.join(fresh, [current[c].eqNullSafe(fresh[c]) for c in cols], "left_semi").select(*cols)
+    return fresh.join(existing, [fresh[c].eqNullSafe(existing[c]) for c in cols], "left_anti").select(*cols)
+
+
+def _append_new_rows(spark: SparkSession, delta: DataFrame, name: str, database: str) -> None:
+    """Append the batch's distinct rows the model does not hold yet."""
     fresh = MODEL_BUILDERS[name](delta)
-    existing = current.join(fresh, [current[c].eqNullSafe(fresh[c]) for c in cols], "left_semi")
-    new_rows = fresh.join(existing, [fresh[c].eqNullSafe(existing[c]) for c in cols], "left_anti").select(*cols)
+    new_rows = _unpublished(fresh, _published_near(spark, fresh, name, database), MODEL_COLUMNS[name])
     new_rows.sortWithinPartitions(MODEL_KEYS[name]).write.mode("append").format("parquet") \
         .saveAsTable(f"{database}.{name}")
     spark.catalog.refreshTable(f"{database}.{name}")
 
 
+def _new_orders_per_client(spark: SparkSession, delta: DataFrame, database: str) -> DataFrame:
+    """Per client: the batch's orders that the orders model does not hold yet."""
+    pair = ("order_id", "client_id")
+    fresh = delta.select(*pair).distinct()
+    new = _unpublished(fresh, _published_near(spark, fresh, "orders", database), pair)
+    return new.groupBy("client_id").agg(F.count("order_id").alias("n"))
+
+
 def _replace_version(spark: SparkSession, df: DataFrame, name: str, database: str, root: str) -> None:
     path = f"{root.rstrip('/')}/{name}_v{uuid.uuid4().hex[:8]}"
     df.select(*MODEL_COLUMNS[name]).sortWithinPartitions(MODEL_KEYS[name]) \
@@ -53,20 +73,13 @@ def _replace_version(spark: SparkSession, df: DataFrame, name: str, database: st
     spark.catalog.refreshTable(f"{database}.{name}")
 
 
-def _merge_orders_per_client(spark: SparkSession, delta: DataFrame, database: str, root: str) -> None:
-    touched = delta.select("client_id").distinct()
-    orders = spark.table(f"{database}.orders")
-    recount = (orders.join(touched, "client_id", "left_semi").groupBy("client_id")
-               .agg(F.count_distinct("order_id").cast("string").alias("total_orders")))
-    kept = spark.table(f"{database}.orders_per_client").join(touched, "client_id", "left_anti")
-    _replace_version(spark, kept.unionByName(recount), "orders_per_client", database, root)
-
-
 PART_DDL = {
     "sales_per_product": "product_id STRING, total DECIMAL(38,10), wide DOUBLE, stream STRING, batch_id BIGINT",
     "orders_status_summary": "status STRING, n BIGINT, stream STRING, batch_id BIGINT",
+    "orders_per_client": "client_id STRING, n BIGINT, stream STRING, batch_id BIGINT",
 }
-PART_VALUES = {"sales_per_product": ("total", "wide"), "orders_status_summary": ("n",)}
+PART_VALUES = {"sales_per_product": ("total", "wide"), "orders_status_summary": ("n",),
+               "orders_per_client": ("n",)}
 
 
 def create_models(spark: SparkSession, database: str, root: str, parts_root: str) -> None:
@@ -140,30 +153,39 @@ def merge_batch(spark: SparkSession, delta: DataFrame, batch_id: int, database:
     running it again for the same batch (a replay) changes nothing.
 
     * distinct models append only rows they do not hold yet;
-    * sales and status totals keep one contribution per stream and batch
-      (dynamic overwrite of that partition) and are re-summed from them;
-    * orders per client is recounted, as an absolute value, for the clients
-      the batch touches, from the orders model.
+    * the three totals keep one contribution per stream and batch (dynamic
+      overwrite of that partition) and are re-summed from them;
+    * new orders per client are counted before the orders model gets them, and
+      a count that is already kept stays, since on a replay they aren't new.
 
     ``stream`` tells streams apart that feed the same models, since each
     numbers its batches from zero.
     """
-    def merge_totals(name: str, contribution: DataFrame, published: dict) -> None:
+    def contribute(name: str, contribution: DataFrame) -> None:
         _write_part(contribution, stream, batch_id, f"{parts_root.rstrip('/')}/{name}")
+
+    def publish(name: str, published: dict) -> None:
         totals = _totals(spark, name, stream, batch_id, parts_root)
         _replace_version(spark, totals.select(MODEL_KEYS[name], *[c.alias(n) for n, c in published.items()]),
                          name, database, root)
 
+    def merge_orders() -> None:
+        kept = spark.read.schema(PART_DDL["orders_per_client"]).parquet(f"{parts_root.rstrip('/')}/orders_per_client")
+        if kept.where((F.col("stream") == stream) & (F.col("batch_id") == batch_id)).isEmpty():
+            contribute("orders_per_client", _new_orders_per_client(spark, delta, database))
+        _append_new_rows(spark, delta, "orders", database)
+        publish("orders_per_client", {"total_orders": F.col("n").cast("string")})
+
+    def merge_sales() -> None:
+        contribute("sales_per_product", sales_totals(delta))
+        publish("sales_per_product", {"total_sales": total_to_text(F.col("total"), F.col("wide"))})
+
+    def merge_status() -> None:
+        contribute("orders_status_summary", delta.groupBy("status").agg(F.count(F.lit(1)).alias("n")))
+        publish("orders_status_summary", {"total": F.col("n").cast("string")})
+
     with ThreadPoolExecutor(max_workers=5) as pool:
-        distinct = [pool.submit(_append_new_rows, spark, delta, name, database)
-                    for name in ("clients", "products", "orders")]
-        sales = pool.submit(merge_totals, "sales_per_product", sales_totals(delta),
-                            {"total_sales": total_to_text(F.col("total"), F.col("wide"))})
-        status = pool.submit(merge_totals, "orders_status_summary",
-                             delta.groupBy("status").agg(F.count(F.lit(1)).alias("n")),
-                             {"total": F.col("n").cast("string")})
-        for f in distinct:
-            f.result()
-        per_client = pool.submit(_merge_orders_per_client, spark, delta, database, root)
-    for f in distinct + [sales, status, per_client]:
-        f.result()
+        steps = [pool.submit(_append_new_rows, spark, delta, name, database) for name in ("clients", "products")]
+        steps += [pool.submit(step) for step in (merge_orders, merge_sales, merge_status)]
+    for step in steps:
+        step.result()
