@@ -8,7 +8,6 @@ all but the last return documents with their columns unchanged.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlake.llm import decontamination, exact_dedup, jobs, packing, quality_classifier, simhash_dedup
 from orderlake.llm.common import read_table, write_and_read
