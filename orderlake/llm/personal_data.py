@@ -32,13 +32,15 @@ LEARNT = "likely"
 LOCAL = "[A-Za-z0-9._%+-]"
 EMAIL = rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
-CARD = r"[0-9]++(?:[\x20-][0-9]++)*+"
+CARD = r"[0-9](?:[\x20-]?[0-9]){12,}+"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-NUMBER = r"\+?\(?[0-9]++(?:[\x20().-]{1,2}[0-9]++)*+"
+NUMBER = r"\+?\(?[0-9](?:[\x20().-]{0,2}+[0-9]){6,}+"
 SPELT = (rf"(?:\G|(?<!{LOCAL})){LOCAL}++\x20?(?:@|[(\[]at[)\]])\x20?[A-Za-z0-9-]++"
          r"(?:(?:\.|\x20?[(\[]dot[)\]]\x20?)[A-Za-z0-9-]++)++")
 
 SPAN = "struct<start: int, end: int, value: string, before: string>"
+#: Matches placed together. Each step copies a list, so one list of all matches would cost their square.
+BLOCK = 128
 CONTEXT = 24
 CONTEXT_WORDS = r"(?i)(phone|tel|call|mobile|fax|mail|contact|card|visa|account|iban|ssn|address)"
 #: Candidates that the trees are fitted on, at most; all candidates are scored.
@@ -50,7 +52,7 @@ FEATURES = ["length", "digits", "groups", "longest_group", "dots", "dashes", "bl
 
 def located(text: Column, pattern: str) -> Column:
     """All matches, leftmost first and not overlapping, with their place and the words before."""
-    start = F.lit(0), F.from_json(F.lit("[]"), f"array<{SPAN}>")
+    none = F.from_json(F.lit("[]"), f"array<{SPAN}>")
 
     def place(done: Column, piece: Column) -> Column:
         first = done["at"] + F.length(piece["gap"])
@@ -60,10 +62,20 @@ def located(text: Column, pattern: str) -> Column:
         return F.when(piece["match"].isNull(), done).otherwise(
             F.struct(last.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans")))
 
+    def place_block(done: Column, block: Column) -> Column:
+        begin = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans"))
+        return F.concat(done, F.array(F.aggregate(block, begin, place)))
+
+    def place_all(pieces: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.size(pieces) - 1, F.lit(BLOCK)),
+                             lambda first: F.slice(pieces, first + 1, F.lit(BLOCK)))
+        begin = F.array(F.struct(F.lit(0).alias("at"), none.alias("spans")))
+        return F.aggregate(blocks, begin, place_block, lambda done: F.flatten(F.transform(done, lambda d: d["spans"])))
+
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                           F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    spans = F.aggregate(pieces, F.struct(start[0].alias("at"), start[1].alias("spans")), place, lambda done: done["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(start[1])
+    # The pieces become a lambda's argument, so that the text is matched once and not per block.
+    return F.when(text.rlike(pattern), F.transform(F.array(pieces), place_all)[0]).otherwise(none)
 
 
 def digits(value: Column) -> Column:
@@ -101,8 +113,7 @@ def rule_spans(text: Column) -> dict[str, Column]:
 
 def candidate_spans(text: Column) -> Column:
     """High-recall proposals: numbers of seven digits or more, and addresses."""
-    numbers = F.filter(located(text, NUMBER), lambda s: F.length(digits(s["value"])) >= 7)
-    return F.concat(numbers, located(text, SPELT))
+    return F.concat(located(text, NUMBER), located(text, SPELT))
 
 
 def overlaps(span: Column, others: Column) -> Column:

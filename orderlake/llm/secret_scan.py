@@ -61,9 +61,15 @@ def rule_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def other_tokens(text: str, taken: list[tuple[str, int, int, str]]) -> list[tuple[int, int, str]]:
-    """Tokens with letters and digits that overlap no span found by the rules."""
-    return [(*m.span(), m[0]) for m in TOKEN.finditer(text)
-            if MIXED.match(m[0]) and all(m.end() <= a or m.start() >= b for _, a, b, _ in taken)]
+    """Tokens with letters and digits that overlap no span found by the rules (sorted by start)."""
+    tokens, at, reached = [], 0, 0
+    for m in TOKEN.finditer(text):
+        while at < len(taken) and taken[at][1] < m.end():
+            reached = max(reached, taken[at][2])
+            at += 1
+        if reached <= m.start() and MIXED.match(m[0]):
+            tokens.append((*m.span(), m[0]))
+    return tokens
 
 
 class Formats:
