@@ -8,7 +8,8 @@ bytes of all their texts.
 
 Defined results: a null text is an empty text; rows repeating an id and text
 are one document, so all of them are marked kept; a null id never stays unless
-its whole group has null ids, and such rows are compared by digest alone.
+its whole group has null ids; rows that repeat an id with other texts are
+documents of their own.
 """
 
 from __future__ import annotations
@@ -118,20 +119,33 @@ def exact_groups(docs: DataFrame, work: str, doc_id: str = "doc_id", text: str =
         F.coalesce("group_size", F.lit(1).cast("bigint")).alias("group_size"),
         F.coalesce(alone | (F.col("doc_id") == F.col("first_id")), F.col("first_id").isNull()).alias("kept"),
         "digest", F.coalesce("first_locator", "locator").alias("keep_locator")), f"{work}/groups")
+    if unclear_ids(groups, work).isEmpty():
+        differing = differing_texts(docs, groups, doc_id, text)
+    else:  # ids don't lead to one text each, so the texts are found by their digests
+        differing = differing_texts(docs.withColumn(doc_id, digest(text)), hits.withColumn("doc_id", F.col("digest")),
+                                    doc_id, text)
     with settings(spark, CHECK_SETTINGS):
-        if not differing_texts(docs, groups, doc_id, text).isEmpty():
+        if not differing.isEmpty():
             raise ValueError("different texts share a SHA-256 digest")
     return groups
 
 
+def unclear_ids(groups: DataFrame, work: str) -> DataFrame:
+    """``unclear_id``: ids on more than one row, and the null id if there is one."""
+    ids = groups.groupBy("doc_id").count().where("count > 1 or doc_id is null")
+    return write_and_read(ids.select(F.col("doc_id").alias("unclear_id")), f"{work}/unclear")
+
+
 def first_copies(docs: DataFrame, work: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that stay, with all their columns; rows repeating an id and text stay once."""
     groups = exact_groups(docs, work, doc_id, text)
     rest = docs.join(groups.where(~F.col("kept")).select(F.col("doc_id").alias(doc_id)), doc_id, "left_anti")
-    again = write_and_read(groups.where("kept").groupBy(F.col("doc_id").alias(doc_id), "digest").count()
-                           .where("count > 1").select(doc_id).distinct(), f"{work}/again")
-    if again.isEmpty():
+    unclear = docs.sparkSession.read.parquet(f"{work}/unclear")
+    if unclear.isEmpty():
         return rest
-    once = rest.join(again, rest[doc_id].eqNullSafe(again[doc_id]), "left_semi").withColumn("_digest", digest(text))
-    return (rest.join(again, rest[doc_id].eqNullSafe(again[doc_id]), "left_anti")
+    # Such an id doesn't tell which of its rows stay; their digests do.
+    stay = groups.where("kept").select(F.col("doc_id").alias("stay_id"), F.col("digest").alias("stay_digest"))
+    once = docs.join(unclear, docs[doc_id].eqNullSafe(unclear["unclear_id"]), "left_semi").withColumn("_digest", digest(text))
+    once = once.join(stay, once[doc_id].eqNullSafe(stay["stay_id"]) & (once["_digest"] == stay["stay_digest"]), "left_semi")
+    return (rest.join(unclear, rest[doc_id].eqNullSafe(unclear["unclear_id"]), "left_anti")
             .unionByName(once.dropDuplicates([doc_id, "_digest"]).drop("_digest")))

@@ -31,7 +31,13 @@ def test_first_copies_keep_columns_and_repeated_rows_once(spark, root):
     docs = documents(spark, [(1, "a  b"), (1, "a  b"), (2, "a b"), (3, "c"), (None, "c"), (None, "d")])
     left = exact_dedup.first_copies(docs, root + "/w")
     assert left.columns == docs.columns
-    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "c"), (0, "d"), (1, "a  b"), (3, "c")]
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "d"), (1, "a  b"), (3, "c")]
+
+
+def test_an_id_with_several_texts_loses_only_copies(spark, root):
+    docs = documents(spark, [(5, "a x"), (5, "b y"), (6, "a  x"), (2, "a x"), (5, "c"), (7, "c"), (None, "c"), (None, "e")])
+    left = exact_dedup.first_copies(docs, root + "/w")
+    assert sorted((r.doc_id or 0, r.text) for r in left.collect()) == [(0, "e"), (2, "a x"), (5, "b y"), (5, "c")]
 
 
 def test_bytes_of_hits_are_compared(spark):
