@@ -28,6 +28,18 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def text_version(column: str = "text") -> Column:
+    """A hash that tells rows apart which share an id but not their text."""
+    return F.xxhash64(F.col(column))
+
+
+def without_rows(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``dropped`` names by ``doc_id`` and ``version``; null ids are equal."""
+    named = dropped.select(F.col("doc_id").alias("dropped_id"), F.col("version").alias("dropped_version"))
+    return docs.join(named, docs["doc_id"].eqNullSafe(named["dropped_id"])
+                     & (F.xxhash64(docs["text"]) == named["dropped_version"]), "left_anti")
+
+
 def shard_count(df: DataFrame, size: Column, per_shard: int) -> int:
     """How many shards hold about ``per_shard`` bytes each."""
     total = df.agg(F.sum(size.cast("bigint"))).first()[0] or 0

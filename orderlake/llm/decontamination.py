@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import whole_text
+from orderlake.llm.common import text_version, whole_text
 
 WINDOW_WORDS = 13
 #: Benchmark bytes per automaton; a larger benchmark is scanned in several parts.
@@ -118,13 +118,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
                   doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id") -> DataFrame:
     """Per document: ``doc_id, n_words, n_hit`` (words inside benchmark windows),
     ``items`` (sorted ids of the items found), ``hits`` (character ranges of the
-    original text) and ``contaminated``: at least a twentieth of the words is hit.
+    original text), ``contaminated`` (at least a twentieth of the words is hit) and
+    ``version`` (the text's hash, for tables that repeat an id).
 
     An automaton holds a bounded part of the benchmark. Several parts give
     several passes; their word runs are then united per document, and ``hits`` of
     different parts may overlap.
     """
-    chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.xxhash64(text).alias("version"))
+    chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), text_version(text).alias("version"))
     found = [scan_part(chosen, part, window) for part in parts(benchmark, item_id, "text", part_bytes)]
     result = found[0]
     if len(found) > 1:
@@ -139,4 +140,4 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
         # Rows that repeat a document were united as well; here they part again.
         result = result.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
     return result.select("doc_id", "n_words", "n_hit", "items", "hits",
-                         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"))
+                         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"), "version")

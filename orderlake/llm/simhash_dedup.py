@@ -11,7 +11,7 @@ fingerprint has at most 43,744 others within three bits however large the
 corpus is.
 
 Defined results: a null or blank text has fingerprint zero and links like any
-other; rows repeating an id share its component.
+other; rows that repeat an id are judged by their own texts.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import write_and_read
+from orderlake.llm.common import text_version, write_and_read
 from orderlake.llm.components import smallest_reachable
 
 MAX_BITS = 3
@@ -51,14 +51,15 @@ def fingerprint(text: bytes, shingle: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 3, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(doc_id, bits)``: the fingerprint of each whole text as a signed 64-bit number."""
+    """``(doc_id, version, bits)``: the fingerprint of each whole text as a signed 64-bit number."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = np.array([fingerprint((t.as_py() or "").encode(), shingle) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(bits.view(np.int64))], ["doc_id", "bits"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(bits.view(np.int64))],
+                                             ["doc_id", "version", "bits"])
 
-    chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    return chosen.mapInArrow(run, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, bits bigint")
+    chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), text_version(text).alias("version"))
+    return chosen.mapInArrow(run, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, version bigint, bits bigint")
 
 
 def signatures(bits: DataFrame) -> DataFrame:
@@ -86,8 +87,9 @@ def linked_fingerprints(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, work: str, shingle: int = 3, max_bits: int = MAX_BITS,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id, fingerprint`` (16 hex digits) and ``component_id``, the
-    smallest id reachable over links. ``work`` is an empty folder on shared storage."""
+    """Per document: ``doc_id, fingerprint`` (16 hex digits), ``component_id``, the
+    smallest id reachable over links, and ``version`` (the text's hash, for tables
+    that repeat an id). ``work`` is an empty folder on shared storage."""
     prints = write_and_read(fingerprints(docs, shingle, doc_id, text), f"{work}/fingerprints")
     distinct = write_and_read(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), f"{work}/distinct")
     roots = smallest_reachable(linked_fingerprints(distinct.select("bits"), max_bits), f"{work}/components")
@@ -96,4 +98,4 @@ def near_duplicates(docs: DataFrame, work: str, shingle: int = 3, max_bits: int
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     labels = write_and_read(placed.join(smallest, "root").select("bits", "component_id"), f"{work}/labels")
     return prints.join(labels, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "version")

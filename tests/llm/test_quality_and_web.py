@@ -109,6 +109,18 @@ def test_pipeline_stages(spark):
     assert ids == {r.doc_id for r in before.collect()}
 
 
+def test_stages_judge_rows_that_repeat_an_id_by_their_texts(spark):
+    folder = data_dir("odd")
+    rng = random.Random(9)
+    item = spark.read.parquet(folder + "/benchmark.parquet").where("length(text) > 80").first().text
+    clean, copied = prose(rng, 300), prose(rng, 300)
+    docs = documents(spark, [(1, copied), (5, clean), (5, copied + "."), (None, copied + "!"), (6, item), (8, clean[:99]), (8, item)])
+    texts = lambda df: sorted((r.doc_id, r.text) for r in df.collect())
+    assert texts(corpus_pipeline.drop_near_copies(spark, docs.where("doc_id is null or doc_id < 6"), folder)) == [
+        (1, copied), (5, clean)]
+    assert texts(corpus_pipeline.drop_contaminated(spark, docs.where("doc_id > 5"), folder)) == [(8, clean[:99])]
+
+
 def test_pipeline_without_documents(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
