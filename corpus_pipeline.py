@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.llm import decontamination, exact_dedup, jobs, packing, quality_classifier, simhash_dedup
-from orderlake.llm.common import read_table, write_and_read
+from orderlake.llm.common import read_table, without_rows, write_and_read
 from orderlake.workspace import Workspace
 
 
@@ -28,13 +28,13 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group linked by SimHash, the one with the smallest id."""
     groups = simhash_dedup.near_duplicates(docs, Workspace(spark, "drop_near_copies").path())
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    return without_rows(docs, groups.where("not (doc_id <=> component_id)"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that don't repeat benchmark questions or answers."""
     found = decontamination.contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
+    return without_rows(docs, found.where("contaminated"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
