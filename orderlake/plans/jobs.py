@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.contract import ORDER_FEED, SMALL_FILE_SAMPLE
-from orderlake.operators import checks, cleaning, clients, lookups, models, publication, routing, validation
+from orderlake.operators import baskets, checks, cleaning, clients, lookups, models, publication, routing, validation
 from orderlake.plans.ingest import IngestTarget, ingest_landing, ingest_landing_folder
 from orderlake.plans.pipeline import published_records, rebuild_models as rebuild_and_publish
 from orderlake.sinks.errors import append_errors, read_errors
@@ -344,6 +344,11 @@ def client_master(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clients.client_master(staging_from_feed(spark, tables_dir))
 
 
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products most often ordered with each product, for recommendations."""
+    return baskets.bought_together(models.model_orders(staging_from_feed(spark, tables_dir)))
+
+
 def stale_models_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published models that are older than the newest staging batch."""
     return publication.stale_models(spark.read.parquet(table(tables_dir, "table_writes")))
