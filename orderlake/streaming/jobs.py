@@ -1,7 +1,7 @@
 """Streaming job entry points over a folder of input tables.
 
-Each input table is read as a stream (new Parquet files in the folder are new
-arrivals), processed until everything available is consumed
+Each input table is read as a stream (its Parquet files are the arrivals),
+processed until everything available is consumed
 (``availableNow``), and the job returns what the stream wrote. Progress lives
 in a checkpoint under the job's workspace.
 """
@@ -15,7 +15,7 @@ from orderlake.operators.models import build_models
 from orderlake.plans.pipeline import published_records
 from orderlake.sinks.models import publish_models, read_published
 from orderlake.sinks.staging import create_staging
-from orderlake.sources.landing import stream_file_versions
+from orderlake.sources.landing import FILE_VERSION_COLUMNS
 from orderlake.streaming.events import (
     ROUTED_DDL,
     read_answers,
@@ -34,16 +34,25 @@ MANIFEST_DDL = "path STRING, length BIGINT, modification_time TIMESTAMP"
 
 
 def _stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One input table read as a stream (new Parquet files are new arrivals)."""
+    """One input table read as a stream, be it one Parquet file or a folder of them.
+
+    Spark streams a path that is a single file only if it is written as a
+    pattern; the base path keeps the columns of a partitioned table.
+    """
     schema = spark.read.parquet(table(tables_dir, name)).schema
-    return (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
-            .parquet(tables_dir))
+    return (spark.readStream.schema(schema).option("basePath", tables_dir)
+            .parquet(table(tables_dir, f"[{name[0]}]{name[1:]}")))
+
+
+def _stream_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table of delivered file versions read as a stream."""
+    return _stream_table(spark, tables_dir, "landed_files").select(*FILE_VERSION_COLUMNS)
 
 
 def stream_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every `.csv` file version once, as versions arrive."""
     ws = Workspace(spark, "stream_manifest")
-    files = stream_file_versions(spark, tables_dir, "landed_files.parquet")
+    files = _stream_deliveries(spark, tables_dir)
     start_manifest_stream(files, ws.path("manifest"), ws.path("checkpoints", "manifest")).awaitTermination()
     return spark.read.schema(MANIFEST_DDL).parquet(ws.path("manifest"))
 
@@ -58,7 +67,7 @@ def _stream_ingest(spark: SparkSession, tables_dir: str, ws: Workspace, publish:
         staging_table=f"{ws.database('staging')}.orders",
     )
     create_staging(spark, target.staging_path)
-    files = stream_file_versions(spark, tables_dir, "landed_files.parquet")
+    files = _stream_deliveries(spark, tables_dir)
     start_file_ingest(files, target).awaitTermination()
     return target
 
