@@ -2,7 +2,7 @@
 
 Credentials that the rules label are written as strings of character classes.
 From them one probabilistic automaton per kind is inferred, and every other
-long token is scored by how much likelier an automaton makes it than ordinary
+token is scored by how much likelier an automaton makes it than ordinary
 tokens are. Tokens as likely as the labelled credentials are reported as
 ``format`` spans, beside the rules' own.
 
@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from math import log
 
 import pyarrow as pa
@@ -31,12 +32,15 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_MARKS = bytes(49 if chr(b) in "0123456789abcdef" else 48 for b in range(256))
-#: Tokens that the automata judge: long, with letters and digits.
-TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
-MIXED = re.compile(r"(?=.*[0-9])(?=.*[A-Za-z])")
+#: Tokens that the automata judge: of the characters and length that an assigned value has.
+TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
 
 #: Labelled credentials per kind, and ordinary tokens, that are learnt from at most.
 EXAMPLES = 500
+#: Steps that the overall frequency of classes counts for.
+PRIOR = 100
+#: Tokens whose verdict a task remembers.
+REMEMBERED = 1 << 17
 #: Share of the labelled credentials that the learnt threshold lets pass.
 RECALL = 0.95
 CLASSES = str.maketrans({c: k for k, chars in {
@@ -61,77 +65,91 @@ def rule_spans(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def other_tokens(text: str, taken: list[tuple[str, int, int, str]]) -> list[tuple[int, int, str]]:
-    """Tokens with letters and digits that overlap no span found by the rules (sorted by start)."""
+    """Tokens that overlap no span found by the rules (sorted by start)."""
     tokens, at, reached = [], 0, 0
     for m in TOKEN.finditer(text):
         while at < len(taken) and taken[at][1] < m.end():
             reached = max(reached, taken[at][2])
             at += 1
-        if reached <= m.start() and MIXED.match(m[0]):
+        if reached <= m.start():
             tokens.append((*m.span(), m[0]))
     return tokens
 
 
+def steps(token: str) -> list[tuple[str, str]]:
+    """Pairs of neighbouring character classes, with the token's start and end."""
+    shape = token.translate(CLASSES)
+    return list(zip("^" + shape, shape + "$"))
+
+
 class Formats:
-    """Automata per kind, the ordinary tokens' class frequencies, and the threshold."""
+    """Automata per kind, how classes follow each other in ordinary tokens, and the threshold."""
 
-    def __init__(self, credentials: dict[str, list[str]], ordinary: list[str]):
+    def __init__(self, credentials: dict[str, list[str]], ordinary: Counter):
+        """``ordinary`` counts the ``steps`` of ordinary tokens."""
         shapes = {kind: [c.translate(CLASSES) for c in texts] for kind, texts in credentials.items() if texts}
         self.automata = [Automaton(texts) for texts in shapes.values()]
-        usual = Counter("dhlHUp" + "".join(t.translate(CLASSES) for t in ordinary))
-        self.usual = {c: log(n / usual.total()) for c, n in usual.items()}
+        after = Counter("dhlHUp$")
+        before = Counter()
+        for (a, b), n in ordinary.items():
+            before[a] += n
+            after[b] += n
+        # Steps from a rare class are mostly judged by how common the next class is.
+        self.usual = {(a, b): log((ordinary[a, b] + PRIOR * after[b] / after.total()) / (before[a] + PRIOR))
+                      for a in "^dhlHUp" for b in "dhlHUp$"}
         scores = sorted(self.score(c) for texts in credentials.values() for c in texts)
         self.threshold = max(scores[int(len(scores) * (1 - RECALL))], 0.0) if scores else float("inf")
 
     def score(self, token: str) -> float:
         """Log-likelihood ratio per character against ordinary tokens."""
         shape = token.translate(CLASSES)
-        likely = max((a.log_likelihood(shape, len(self.usual)) for a in self.automata), default=-1e9)
-        return (likely - sum(self.usual[c] for c in shape)) / max(len(shape), 1)
+        likely = max((a.log_likelihood(shape, 6) for a in self.automata), default=-1e9)
+        return (likely - sum(self.usual[step] for step in steps(token))) / max(len(shape), 1)
 
 
 def read_tokens(docs: DataFrame) -> DataFrame:
-    """One pass over the texts: rule spans with their credentials, and other tokens."""
+    """The distinct ``(kind, token)`` of all texts: credentials that the rules find, and other tokens."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, tokens = [], []
+            tokens = set()
             for value in batch.column(1):
                 text = value.as_py() or ""
                 found = rule_spans(text)
-                spans.append([{"kind": k, "start": a, "end": b, "token": t} for k, a, b, t in found])
-                tokens.append([{"kind": LEARNT, "start": a, "end": b, "token": t} for a, b, t in other_tokens(text, found)])
-            kind = pa.list_(pa.struct([*SPAN_TYPE.value_type, ("token", pa.string())]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(spans, kind), pa.array(tokens, kind)], ["doc_id", "found", "tokens"])
+                tokens.update((kind, token) for kind, _, _, token in found)
+                tokens.update((LEARNT, token) for _, _, token in other_tokens(text, found))
+            yield pa.RecordBatch.from_arrays([pa.array([t[i] for t in tokens], pa.string()) for i in (0, 1)],
+                                             ["kind", "token"])
 
-    kind = SPANS.replace("end: bigint", "end: bigint, token: string")
-    return docs.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, found {kind}, tokens {kind}")
+    return docs.mapInArrow(run, "kind string, token string").distinct()
 
 
-def examples(read: DataFrame, column: str, limit: int) -> dict[str, list[str]]:
-    """Up to ``limit`` distinct tokens per kind, chosen by hash."""
-    tokens = read.select(F.explode(column).alias("t")).select("t.kind", "t.token").distinct()
-    kinds = KINDS if column == "found" else (LEARNT,)
-    return {kind: [r["token"] for r in tokens.where(F.col("kind") == kind)
-                   .orderBy(F.xxhash64("token"), "token").limit(limit).collect()] for kind in kinds}
+def examples(tokens: DataFrame, kind: str, limit: int) -> list[str]:
+    """Up to ``limit`` tokens of a kind, chosen by hash."""
+    return [r["token"] for r in tokens.where(F.col("kind") == kind)
+            .orderBy(F.xxhash64("token"), "token").limit(limit).collect()]
 
 
 def scan(docs: DataFrame, work: str, limit: int = EXAMPLES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``doc_id, spans``, each ``(kind, start, end)`` in characters, by
     start, then kind. ``work`` is an empty folder on shared storage."""
-    read = write_and_read(read_tokens(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))),
-                          f"{work}/tokens")
-    formats = Formats(examples(read, "found", limit), examples(read, "tokens", limit)[LEARNT])
+    chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    tokens = write_and_read(read_tokens(chosen), f"{work}/tokens")
+    ordinary = Counter(step for token in examples(tokens, LEARNT, limit) for step in steps(token))
+    formats = Formats({kind: examples(tokens, kind, limit) for kind in KINDS}, ordinary)
     shared = docs.sparkSession.sparkContext.broadcast(formats)
     order = {kind: i for i, kind in enumerate([*KINDS, LEARNT])}
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        formats = shared.value
+        likely = lru_cache(REMEMBERED)(lambda token: formats.score(token) >= formats.threshold)
         for batch in batches:
             spans = []
-            for found, tokens in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                kept = found + [t for t in tokens if shared.value.score(t["token"]) >= shared.value.threshold]
-                spans.append([{k: s[k] for k in ("kind", "start", "end")}
-                              for s in sorted(kept, key=lambda s: (s["start"], order[s["kind"]]))])
+            for value in batch.column(1):
+                body = value.as_py() or ""
+                found = rule_spans(body)
+                kept = [s[:3] for s in found] + [(LEARNT, a, b) for a, b, t in other_tokens(body, found) if likely(t)]
+                spans.append([dict(zip(("kind", "start", "end"), s))
+                              for s in sorted(kept, key=lambda s: (s[1], order[s[0]]))])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, SPAN_TYPE)], ["doc_id", "spans"])
 
-    return read.mapInArrow(judge, f"doc_id {read.schema['doc_id'].dataType.simpleString()}, spans {SPANS}")
+    return chosen.mapInArrow(judge, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, spans {SPANS}")
