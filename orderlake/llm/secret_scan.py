@@ -16,7 +16,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
-from math import log
+from math import floor, log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +35,7 @@ HEX_MARKS = bytes(49 if chr(b) in "0123456789abcdef" else 48 for b in range(256)
 #: Tokens that the automata judge: of the characters and length that an assigned value has.
 TOKEN = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
 
-#: Labelled credentials per kind, and ordinary tokens, that are learnt from at most.
+#: Labelled credentials per kind that the automata are inferred from, at most.
 EXAMPLES = 500
 #: Steps that the overall frequency of classes counts for.
 PRIOR = 100
@@ -83,7 +83,7 @@ def steps(token: str) -> list[tuple[str, str]]:
 
 
 class Formats:
-    """Automata per kind, how classes follow each other in ordinary tokens, and the threshold."""
+    """Automata per kind, and how classes follow each other in ordinary tokens."""
 
     def __init__(self, credentials: dict[str, list[str]], ordinary: Counter):
         """``ordinary`` counts the ``steps`` of ordinary tokens."""
@@ -97,8 +97,6 @@ class Formats:
         # Steps from a rare class are mostly judged by how common the next class is.
         self.usual = {(a, b): log((ordinary[a, b] + PRIOR * after[b] / after.total()) / (before[a] + PRIOR))
                       for a in "^dhlHUp" for b in "dhlHUp$"}
-        scores = sorted(self.score(c) for texts in credentials.values() for c in texts)
-        self.threshold = max(scores[int(len(scores) * (1 - RECALL))], 0.0) if scores else float("inf")
 
     def score(self, token: str) -> float:
         """Log-likelihood ratio per character against ordinary tokens."""
@@ -129,19 +127,48 @@ def examples(tokens: DataFrame, kind: str, limit: int) -> list[str]:
             .orderBy(F.xxhash64("token"), "token").limit(limit).collect()]
 
 
+def count_steps(tokens: DataFrame) -> Counter:
+    """The ``steps`` of all ordinary tokens."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter(step for token in batch.column(0).to_pylist() for step in steps(token))
+            yield pa.RecordBatch.from_arrays([pa.array([a for a, _ in found], pa.string()), pa.array(
+                [b for _, b in found], pa.string()), pa.array(found.values(), pa.int64())], ["a", "b", "n"])
+
+    counted = tokens.where(F.col("kind") == LEARNT).select("token").mapInArrow(run, "a string, b string, n bigint")
+    return Counter({(r["a"], r["b"]): r["total"] for r in counted.groupBy("a", "b").agg(F.sum("n").alias("total")).collect()})
+
+
+def threshold(tokens: DataFrame, formats: Formats) -> float:
+    """The score that ``RECALL`` of all labelled credentials reach, to a thousandth, and at least 0."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bands = [floor(formats.score(token) * 1000) for token in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(bands, pa.int64())], ["band"])
+
+    scored = tokens.where(F.col("kind") != LEARNT).select("token").mapInArrow(run, "band bigint")
+    bands = sorted((r["band"], r["count"]) for r in scored.groupBy("band").count().collect())
+    below = int(sum(n for _, n in bands) * (1 - RECALL))
+    for band, n in bands:
+        if below < n:
+            return max(band / 1000, 0.0)
+        below -= n
+    return float("inf")
+
+
 def scan(docs: DataFrame, work: str, limit: int = EXAMPLES, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``doc_id, spans``, each ``(kind, start, end)`` in characters, by
     start, then kind. ``work`` is an empty folder on shared storage."""
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     tokens = write_and_read(read_tokens(chosen), f"{work}/tokens")
-    ordinary = Counter(step for token in examples(tokens, LEARNT, limit) for step in steps(token))
-    formats = Formats({kind: examples(tokens, kind, limit) for kind in KINDS}, ordinary)
+    formats = Formats({kind: examples(tokens, kind, limit) for kind in KINDS}, count_steps(tokens))
+    least = threshold(tokens, formats)
     shared = docs.sparkSession.sparkContext.broadcast(formats)
     order = {kind: i for i, kind in enumerate([*KINDS, LEARNT])}
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         formats = shared.value
-        likely = lru_cache(REMEMBERED)(lambda token: formats.score(token) >= formats.threshold)
+        likely = lru_cache(REMEMBERED)(lambda token: formats.score(token) >= least)
         for batch in batches:
             spans = []
             for value in batch.column(1):
