@@ -43,7 +43,7 @@ SPAN = "struct<start: int, end: int, value: string, before: string>"
 BLOCK = 128
 CONTEXT = 24
 CONTEXT_WORDS = r"(?i)(phone|tel|call|mobile|fax|mail|contact|card|visa|account|iban|ssn|address)"
-#: Candidates that the trees are fitted on, at most; all candidates are scored.
+#: Candidates that the trees are fitted on, at most; all candidates are scored and calibrate the threshold.
 TRAINING_ROWS = 20_000
 PRECISION = 0.95
 FEATURES = ["length", "digits", "groups", "longest_group", "dots", "dashes", "blanks", "brackets", "plus", "letters",
@@ -150,7 +150,9 @@ def find(docs: DataFrame, work: str, training_rows: int = TRAINING_ROWS, precisi
             c.alias("span"), overlaps(c, confirmed).cast("int").alias("label")))).alias("c"))
         .select("row", "c.span.start", "c.span.end", "c.span.value", "c.span.before", "c.label"))
     candidates = candidates.withColumn("fold", F.pmod(F.xxhash64("value"), F.lit(2)))
-    sample = write_and_read(candidates.orderBy(F.xxhash64("value", "before"), "value", "before").limit(training_rows)
+    # Copies count once here, or one frequent value could fill the sample.
+    sample = write_and_read(candidates.dropDuplicates(["value", "before", "label"])
+                            .orderBy(F.xxhash64("value", "before"), "value", "before", "label").limit(training_rows)
                             .select(*FEATURES, "label", "fold"), f"{work}/sample")
     models = [boosted.train(sample.where(F.col("fold") != fold), FEATURES) for fold in (0, 1)]
 
@@ -163,8 +165,9 @@ def find(docs: DataFrame, work: str, training_rows: int = TRAINING_ROWS, precisi
     found = F.concat(*[named(kind) for kind in KINDS])
     if None in models:
         return read.select("doc_id", found.alias("spans"))
-    threshold = boosted.calibrated_threshold(judged(sample), precision)
-    added = (judged(candidates.where("label = 0")).where(F.col("probability") >= threshold)
+    scored = write_and_read(judged(candidates).select("row", "start", "end", "label", "probability"), f"{work}/scored")
+    threshold = boosted.calibrated_threshold(scored, precision)
+    added = (scored.where((F.col("label") == 0) & (F.col("probability") >= threshold))
              .groupBy("row").agg(F.array_sort(F.collect_set(F.struct(
                  F.lit(LEARNT).alias("kind"), "start", "end"))).alias("likely")))
     return read.join(added, "row", "left").select(
