@@ -85,17 +85,24 @@ def linked_fingerprints(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b")))
 
 
-def near_duplicates(docs: DataFrame, work: str, shingle: int = 3, max_bits: int = MAX_BITS,
-                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: ``doc_id, fingerprint`` (16 hex digits), ``component_id``, the
-    smallest id reachable over links, and ``version`` (the text's hash, for tables
-    that repeat an id). ``work`` is an empty folder on shared storage."""
+def near_groups(docs: DataFrame, work: str, shingle: int = 3, max_bits: int = MAX_BITS,
+                doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: ``doc_id, version, bits, component_id`` as in ``near_duplicates``, and
+    ``root``, a fingerprint that names the group even if none of its documents has an id."""
     prints = write_and_read(fingerprints(docs, shingle, doc_id, text), f"{work}/fingerprints")
     distinct = write_and_read(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), f"{work}/distinct")
     roots = smallest_reachable(linked_fingerprints(distinct.select("bits"), max_bits), f"{work}/components")
     placed = distinct.join(roots, distinct.bits == roots.node, "left").select(
         "bits", "first_id", F.coalesce("root", "bits").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    labels = write_and_read(placed.join(smallest, "root").select("bits", "component_id"), f"{work}/labels")
-    return prints.join(labels, "bits").select(
+    labels = write_and_read(placed.join(smallest, "root").select("bits", "component_id", "root"), f"{work}/labels")
+    return prints.join(labels, "bits")
+
+
+def near_duplicates(docs: DataFrame, work: str, shingle: int = 3, max_bits: int = MAX_BITS,
+                    doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Per document: ``doc_id, fingerprint`` (16 hex digits), ``component_id``, the
+    smallest id reachable over links, and ``version`` (the text's hash, for tables
+    that repeat an id). ``work`` is an empty folder on shared storage."""
+    return near_groups(docs, work, shingle, max_bits, doc_id, text).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id", "version")
