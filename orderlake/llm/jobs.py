@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import (decontamination, exact_dedup, packing, personal_data, quality_classifier, secret_scan,
-                           simhash_dedup, suffix_dedup, url_filter, warc)
+from orderlake.llm import (decontamination, exact_dedup, packing, personal_data, quality_classifier, quality_rules,
+                           secret_scan, simhash_dedup, suffix_dedup, url_filter, vector_codes, warc)
 from orderlake.llm.common import read_table
 from orderlake.workspace import Workspace
 
+
 def held_out() -> Column:
     """One id in three is held out: nothing is learnt from its labels."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
@@ -100,3 +101,16 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned = suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"),
                                           Workspace(spark, "repeated_passages").path())
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents pass the fixed limits on length and repetition, and the learnt rule on wording."""
+    docs = read_table(spark, tables_dir, "documents")
+    return quality_rules.judge(docs, quality_rules.learn_wording(docs, read_table(spark, tables_dir, "labels")))
+
+
+def compressed_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each embedding as a code of 16 bytes, with the error that the code makes."""
+    coded = vector_codes.compress(read_table(spark, tables_dir, "embeddings"),
+                                  Workspace(spark, "compressed_vectors").path())
+    return coded.select("vec_id", "code", "error", "label_error", "codebooks_sha256")
