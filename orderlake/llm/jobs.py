@@ -67,11 +67,8 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into training sequences of bounded size, near copies apart."""
     docs = read_table(spark, tables_dir, "documents")
-    groups = simhash_dedup.near_groups(docs, Workspace(spark, "packed_sequences").path()).select(
-        F.col("doc_id").alias("group_id"), "version", F.col("root").alias("near_group")).distinct()
-    grouped = docs.join(groups, docs["doc_id"].eqNullSafe(groups["group_id"])
-                        & (F.xxhash64(docs["text"]) == groups["version"]), "left")
-    return packing.pack(grouped, cluster="near_group")
+    groups = simhash_dedup.near_groups(docs, Workspace(spark, "packed_sequences").path())
+    return packing.pack(docs, clusters=groups.withColumnRenamed("root", "cluster"))
 
 
 def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

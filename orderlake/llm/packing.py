@@ -11,7 +11,8 @@ holds a third of all rows is spread evenly, and each shard is packed by one task
 
 Defined results: texts longer than a sequence are cut into pieces, at character
 boundaries; null and empty texts take no room and conflict with nothing; a null
-source or cluster conflicts with nothing; every row is packed exactly once.
+source or cluster conflicts with nothing; every row is packed exactly once;
+documents of equal size are taken in the order of their ids.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.common import shard_count, whole_text
+from orderlake.llm.common import shard_count, text_version, whole_text
 
 #: Bytes of text in a sequence (about 2,000 tokens of a usual vocabulary).
 SEQUENCE_BYTES = 8192
@@ -72,24 +73,35 @@ def bitmaps(values: list, first_bit: int) -> tuple[list[int], int]:
 
 
 def pack(docs: DataFrame, capacity: int = SEQUENCE_BYTES, doc_id: str = "doc_id", text: str = "text",
-         source: str = "source", cluster: str | Column | None = None) -> DataFrame:
+         source: str = "source", cluster: str | Column | None = None, clusters: DataFrame | None = None) -> DataFrame:
     """One row per sequence: ``sequence_id, n_bytes`` and ``pieces``, an array of
-    ``(doc_id, start, text)`` where ``start`` is the piece's byte offset in its document."""
+    ``(doc_id, start, text)`` where ``start`` is the piece's byte offset in its document.
+
+    Duplicate clusters are a column of ``docs`` (``cluster``), or a table
+    ``clusters`` of ``doc_id, version`` (the text's hash) and ``cluster``, which
+    meets the texts in their shard, so that they are moved only once.
+    """
     if capacity < 4:
         raise ValueError("a sequence must have room for any character")
     group = F.lit(None).cast("string") if cluster is None else F.col(cluster) if isinstance(cluster, str) else cluster
-    chosen = docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"),
+    chosen = docs.select(F.col(doc_id).alias("doc_id"), text_version(text).alias("version"), whole_text(text).alias("text"),
                          F.col(source).alias("source"), group.alias("cluster"))
     shards = shard_count(chosen, F.octet_length("text") + 64, SHARD_BYTES)
-    sharded = chosen.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(shards)))
+    shard = F.pmod(F.xxhash64("doc_id", "version"), F.lit(shards)).alias("shard")
     id_type = chosen.schema["doc_id"].dataType.simpleString()
 
-    def run(key: tuple, table: pa.Table) -> pa.Table:
+    def run(key: tuple, table: pa.Table, named: pa.Table | None = None) -> pa.Table:
+        # In the order of ids, so that ties of size are packed alike in every run.
+        table = table.sort_by([(column, "ascending") for column in ("doc_id", "text", "source")])
         texts = [t.encode() for t in table["text"].to_pylist()]
         sources, used = bitmaps(table["source"].to_pylist(), 0)
-        clusters, _ = bitmaps(table["cluster"].to_pylist(), used)
+        own = table["cluster"].to_pylist()
+        if named is not None:
+            known = dict(zip(zip(named["doc_id"].to_pylist(), named["version"].to_pylist()), named["cluster"].to_pylist()))
+            own = [known.get(row) for row in zip(table["doc_id"].to_pylist(), table["version"].to_pylist())]
+        repeated, _ = bitmaps(own, used)
         cut = [(row, a, b) for row, t in enumerate(texts) for a, b in pieces(t, capacity)]
-        own = [sources[row] | clusters[row] if texts[row] else 0 for row in range(len(texts))]
+        own = [sources[row] | repeated[row] if texts[row] else 0 for row in range(len(texts))]
         ids = table["doc_id"].to_pylist()
         shard, rows = key[0].as_py(), []
         for number, found in enumerate(best_fit([(b - a, own[row]) for row, a, b in cut], capacity)):
@@ -101,5 +113,9 @@ def pack(docs: DataFrame, capacity: int = SEQUENCE_BYTES, doc_id: str = "doc_id"
         return pa.Table.from_pylist(rows, pa.schema([
             ("sequence_id", pa.int64()), ("n_bytes", pa.int64()), ("pieces", pa.list_(part))]))
 
-    return sharded.groupBy("shard").applyInArrow(
-        run, f"sequence_id bigint, n_bytes bigint, pieces array<struct<doc_id: {id_type}, start: bigint, text: string>>")
+    schema = f"sequence_id bigint, n_bytes bigint, pieces array<struct<doc_id: {id_type}, start: bigint, text: string>>"
+    sharded = chosen.select("*", shard).groupBy("shard")
+    if clusters is None:
+        return sharded.applyInArrow(lambda key, table: run(key, table), schema)
+    named = clusters.select("doc_id", "version", "cluster", shard).groupBy("shard")
+    return sharded.cogroup(named).applyInArrow(lambda key, table, named: run(key, table, named), schema)

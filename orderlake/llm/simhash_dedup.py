@@ -6,9 +6,9 @@ differ. Cut into two segments of 32 bits, one segment then differs in at most
 one bit, so the two share a signature: that segment with one bit wildcarded.
 Signatures are joined on equality and the candidates verified on all bits.
 
-Only distinct fingerprints are indexed, so copies cost nothing, and a
-fingerprint has at most 43,744 others within three bits however large the
-corpus is.
+Only distinct fingerprints are indexed, so copies cost nothing. Links are kept
+only as far as they connect a group, so their number grows with the
+fingerprints and not with the square of a group's size.
 
 Defined results: a null or blank text has fingerprint zero and links like any
 other; rows that repeat an id are judged by their own texts.
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import text_version, write_and_read
@@ -62,27 +62,51 @@ def fingerprints(docs: DataFrame, shingle: int = 3, doc_id: str = "doc_id", text
     return chosen.mapInArrow(run, f"doc_id {chosen.schema['doc_id'].dataType.simpleString()}, version bigint, bits bigint")
 
 
-def signatures(bits: DataFrame) -> DataFrame:
-    """Each fingerprint once per segment and wildcard bit: ``bits, segment, wildcard, rest, bit``."""
-    part = F.expr(f"shiftrightunsigned(bits, segment * {SEGMENT_BITS}) & {(1 << SEGMENT_BITS) - 1}L")
-    one = F.expr("shiftleft(1L, wildcard)")
-    return (bits.withColumn("segment", F.explode(F.array(F.lit(0), F.lit(1))))
-            .withColumn("wildcard", F.explode(F.sequence(F.lit(0), F.lit(SEGMENT_BITS - 1))))
-            .select("bits", "segment", "wildcard", part.bitwiseAND(F.bitwise_not(one)).alias("rest"),
-                    part.bitwiseAND(one).alias("bit")))
-
+def shared_signatures(bits: DataFrame) -> DataFrame:
+    """Signatures that at least two of the distinct fingerprints have: ``signature, bits`` and
+    ``head``, the signature's smallest fingerprint.
 
-def linked_fingerprints(bits: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Pairs ``(a, b)`` of distinct fingerprints that differ in at most ``max_bits`` (up to three) bits."""
+    A fingerprint has one signature per segment and wildcard bit: the segment
+    with that bit cleared, and in front of it the numbers of both.
+    """
+    part = F.expr(f"shiftrightunsigned(bits, segment * {SEGMENT_BITS}) & {(1 << SEGMENT_BITS) - 1}L")
+    signature = (part.bitwiseAND(F.bitwise_not(F.expr("shiftleft(1L, wildcard)")))
+                 .bitwiseOR(F.expr(f"shiftleft(segment * {SEGMENT_BITS}L + wildcard, {SEGMENT_BITS})")))
+    signed = (bits.select("bits", F.explode(F.array(F.lit(0), F.lit(1))).alias("segment"))
+              .withColumn("wildcard", F.explode(F.sequence(F.lit(0), F.lit(SEGMENT_BITS - 1))))
+              .select(signature.alias("signature"), "bits"))
+    same = Window.partitionBy("signature")
+    return (signed.withColumns({"head": F.min("bits").over(same), "last": F.max("bits").over(same)})
+            .where("head < last").drop("last"))
+
+
+def linked_groups(bits: DataFrame, work: str, max_bits: int = MAX_BITS) -> DataFrame:
+    """``(node, root)`` for each fingerprint that differs from another in at most ``max_bits`` (up to
+    three) bits: the smallest fingerprint of its group.
+
+    Listing all links would cost the square of a group's size. So each
+    fingerprint first links to one other alone, the smallest head of a signature
+    that is near enough. The signature join then only looks for links between the
+    groups found that way, of which few are left.
+    """
     if not 0 <= max_bits <= 3:
         raise ValueError("two segments with one wildcard find pairs of up to three differing bits")
-    left, right = signatures(bits).alias("l"), signatures(bits).alias("r")
-    # Equal segments share all wildcards: only the first one counts then.
-    once = (F.col("l.bit") != F.col("r.bit")) | (F.col("l.wildcard") == 0)
-    return (left.join(right, (F.col("l.segment") == F.col("r.segment")) & (F.col("l.wildcard") == F.col("r.wildcard"))
-                      & (F.col("l.rest") == F.col("r.rest")) & (F.col("l.bits") < F.col("r.bits")) & once
-                      & (F.bit_count(F.col("l.bits").bitwiseXOR(F.col("r.bits"))) <= max_bits))
-            .select(F.col("l.bits").alias("a"), F.col("r.bits").alias("b")))
+    near = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
+    shared = write_and_read(shared_signatures(bits), f"{work}/signatures")
+    heads = (shared.where((F.col("bits") != F.col("head")) & near("bits", "head"))
+             .groupBy(F.col("bits").alias("a")).agg(F.min("head").alias("b")))
+    first = smallest_reachable(heads, f"{work}/heads")
+    placed = shared.join(first, shared.bits == first.node, "left").select(
+        "signature", "bits", F.coalesce("root", "bits").alias("root"))
+    same = Window.partitionBy("signature")
+    mixed = write_and_read(placed.withColumns({"low": F.min("root").over(same), "high": F.max("root").over(same)})
+                           .where("low < high").select("signature", "bits", "root"), f"{work}/mixed")
+    links = (mixed.alias("l").join(mixed.alias("r"), (F.col("l.signature") == F.col("r.signature"))
+                                   & (F.col("l.root") < F.col("r.root")) & near("l.bits", "r.bits"))
+             .select(F.col("l.root").alias("a"), F.col("r.root").alias("b")).distinct())
+    second = smallest_reachable(links, f"{work}/groups").select(F.col("node").alias("group"), F.col("root").alias("top"))
+    known = first.union(second.join(first, second.group == first.node, "left_anti").select("group", "group"))
+    return known.join(second, known.root == second.group, "left").select("node", F.coalesce("top", "root").alias("root"))
 
 
 def near_groups(docs: DataFrame, work: str, shingle: int = 3, max_bits: int = MAX_BITS,
@@ -91,7 +115,7 @@ def near_groups(docs: DataFrame, work: str, shingle: int = 3, max_bits: int = MA
     ``root``, a fingerprint that names the group even if none of its documents has an id."""
     prints = write_and_read(fingerprints(docs, shingle, doc_id, text), f"{work}/fingerprints")
     distinct = write_and_read(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")), f"{work}/distinct")
-    roots = smallest_reachable(linked_fingerprints(distinct.select("bits"), max_bits), f"{work}/components")
+    roots = linked_groups(distinct.select("bits"), work, max_bits)
     placed = distinct.join(roots, distinct.bits == roots.node, "left").select(
         "bits", "first_id", F.coalesce("root", "bits").alias("root"))
     smallest = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))

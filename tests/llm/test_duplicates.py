@@ -75,23 +75,36 @@ def test_near_duplicates(spark, root):
     assert len({component[i] for i in range(30, 42)}) < 12
 
 
-@pytest.mark.parametrize("most", [0, 1, 2, 3])
-def test_links_are_complete_and_single(spark, most):
-    rng = random.Random(3)
-    bits = {rng.getrandbits(64) for _ in range(20)}
-    for value in list(bits):
-        for flips in range(1, 6):
-            changed = value
-            for bit in rng.sample(range(64), flips):
+def near_fingerprints(rng, starts, copies, flips):
+    """Random fingerprints, each with copies that differ in some bits from one made before."""
+    bits = set()
+    for _ in range(starts):
+        family = [rng.getrandbits(64)]
+        for _ in range(copies):
+            changed = rng.choice(family)
+            for bit in rng.sample(range(64), rng.randint(1, flips)):
                 changed ^= 1 << bit
-            bits.add(changed)
-    signed = [b - (1 << 64) if b >> 63 else b for b in bits]
-    found = [tuple(r) for r in simhash_dedup.linked_fingerprints(
-        spark.createDataFrame([(b,) for b in signed], "bits bigint"), most).collect()]
-    expected = {(a, b) for a, b in itertools.combinations(sorted(signed), 2)
-                if ((a ^ b) & (2 ** 64 - 1)).bit_count() <= most}
-    assert set(found) == expected
-    assert len(found) <= 2 * len(expected)
+            family.append(changed)
+        bits |= set(family)
+    return sorted(b - (1 << 64) if b >> 63 else b for b in bits)
+
+
+@pytest.mark.parametrize("most,starts,copies,flips", [(0, 9, 9, 2), (1, 9, 12, 3), (2, 12, 12, 4), (3, 15, 12, 5),
+                                                      (3, 1, 400, 3), (3, 40, 12, 4)])
+def test_groups_match_all_pairs(spark, root, most, starts, copies, flips):
+    bits = near_fingerprints(random.Random(3), starts, copies, flips)
+    values = np.array(bits, np.int64)
+    linked = np.bitwise_count((values[:, None] ^ values).view(np.uint64)) <= most
+    expected = np.arange(len(bits))  # positions follow the fingerprints' order
+    while True:
+        lowest = np.where(linked, expected, len(bits)).min(1)
+        if (lowest == expected).all():
+            break
+        expected = lowest
+    found = simhash_dedup.linked_groups(spark.createDataFrame([(b,) for b in bits], "bits bigint"), root + "/w", most)
+    rows = [tuple(r) for r in found.collect()]
+    assert len(rows) == len(dict(rows))
+    assert {b: b for b in bits} | dict(rows) == {b: bits[e] for b, e in zip(bits, expected)}
 
 
 def slow_repeats(texts):
