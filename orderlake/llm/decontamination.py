@@ -13,24 +13,26 @@ counts once; a document without words is never contaminated.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import text_version, whole_text
 
 WINDOW_WORDS = 13
-#: Benchmark bytes per automaton; a larger benchmark is scanned in several parts.
-PART_BYTES = 8 << 20
+#: Benchmark bytes per automaton, which takes 150 times as much memory in each worker;
+#: a larger benchmark is scanned in several parts.
+PART_BYTES = 2 << 20
 #: A-Z to lower case; every other ASCII character that is no letter or digit to a blank.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
              for b in range(256))
 
-RESULT = ("n_words bigint, n_hit bigint, items array<string>, "
-          "hits array<struct<start: bigint, end: bigint>>")
+#: A run of hit words: the numbers of its first word and of the word after it, and its characters.
+RUN = "struct<first: bigint, last: bigint, start: bigint, end: bigint>"
 
 
 class Windows:
@@ -97,21 +99,28 @@ def scan_part(docs: DataFrame, items: list, window: int) -> DataFrame:
             for value in batch.column(1):
                 text = (value.as_py() or "").encode()
                 n_words, runs, found = windows.scan(text)
-                hits = []
-                if runs:
-                    starts, ends = word_offsets(text)
-                    hits = [{"start": int(starts[a]), "end": int(ends[b - 1])} for a, b in runs]
-                rows.append({"n_words": n_words, "n_hit": sum(b - a for a, b in runs),
-                             "items": sorted(found), "hits": hits, "runs": [{"start": a, "end": b} for a, b in runs]})
-            span = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+                starts, ends = word_offsets(text) if runs else ([], [])
+                rows.append({"n_words": n_words, "items": sorted(found), "runs": [
+                    {"first": a, "last": b, "start": int(starts[a]), "end": int(ends[b - 1])} for a, b in runs]})
+            place = pa.struct([(f, pa.int64()) for f in ("first", "last", "start", "end")])
             table = pa.RecordBatch.from_pylist(rows, pa.schema([
-                ("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
-                ("hits", span), ("runs", span)]))
+                ("n_words", pa.int64()), ("items", pa.list_(pa.string())), ("runs", pa.list_(place))]))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *table.columns],
                                              ["doc_id", "version", *table.schema.names])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, version bigint, {RESULT}, runs array<struct<start: bigint, end: bigint>>")
+    return docs.mapInArrow(run, f"doc_id {kind}, version bigint, n_words bigint, items array<string>, runs array<{RUN}>")
+
+
+def united(runs: Column) -> Column:
+    """Runs of words with those that overlap or touch made one, in order."""
+    def add(done: Column, run: Column) -> Column:
+        last = F.try_element_at(done, F.lit(-1))
+        longer = F.struct(last["first"].alias("first"), F.greatest(last["last"], run["last"]).alias("last"),
+                          last["start"].alias("start"), F.greatest(last["end"], run["end"]).alias("end"))
+        return F.when(last["last"] >= run["first"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer))
+                      ).otherwise(F.concat(done, F.array(run)))
+    return F.aggregate(F.array_sort(runs), F.array().cast(f"array<{RUN}>"), add)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, part_bytes: int = PART_BYTES,
@@ -121,23 +130,19 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     original text), ``contaminated`` (at least a twentieth of the words is hit) and
     ``version`` (the text's hash, for tables that repeat an id).
 
-    An automaton holds a bounded part of the benchmark. Several parts give
-    several passes; their word runs are then united per document, and ``hits`` of
-    different parts may overlap.
+    An automaton holds a bounded part of the benchmark, and each part takes a pass
+    over the documents. What the parts find is united per document in the same way
+    whatever their number.
     """
     chosen = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), text_version(text).alias("version"))
     found = [scan_part(chosen, part, window) for part in parts(benchmark, item_id, "text", part_bytes)]
-    result = found[0]
-    if len(found) > 1:
-        for more in found[1:]:
-            result = result.union(more)
-        words = F.flatten(F.transform(F.flatten(F.collect_list("runs")),
-                                      lambda r: F.sequence(r["start"], r["end"] - 1)))
-        distinct = lambda column: F.array_sort(F.array_distinct(F.flatten(F.collect_list(column))))
-        result = result.groupBy("doc_id", "version", "n_words").agg(
-            F.size(F.array_distinct(words)).cast("bigint").alias("n_hit"), distinct("items").alias("items"),
-            distinct("hits").alias("hits"), (F.count(F.lit(1)) / len(found)).cast("int").alias("rows"))
-        # Rows that repeat a document were united as well; here they part again.
-        result = result.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-    return result.select("doc_id", "n_words", "n_hit", "items", "hits",
-                         ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"), "version")
+    per_document = reduce(DataFrame.union, found).groupBy("doc_id", "version", "n_words").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
+        united(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"),
+        (F.count(F.lit(1)) / len(found)).cast("int").alias("rows"))
+    # Rows that repeat a document were united as well; here they part again.
+    return (per_document.withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+            .withColumn("n_hit", F.aggregate("runs", F.lit(0).cast("bigint"), lambda n, r: n + r["last"] - r["first"]))
+            .select("doc_id", "n_words", "n_hit", "items",
+                    F.transform("runs", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"))).alias("hits"),
+                    ((F.col("n_hit") > 0) & (20 * F.col("n_hit") >= F.col("n_words"))).alias("contaminated"), "version"))

@@ -179,4 +179,5 @@ def read_archive(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "start").mapInArrow(run, RECORD)
+    # A stated number of tasks, since the few rows that name the ranges say nothing of the work behind them.
+    return ranges.repartition(max(ranges.count(), 1), "path", "start").mapInArrow(run, RECORD)
