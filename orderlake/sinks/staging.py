@@ -9,12 +9,14 @@ task and directory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.contract import ORDER_FEED, FeedContract
 
 BATCH_COLUMN = "ingest_batch"
+#: Names the file version a row came from, so that a delivery can be found again.
+DELIVERY_COLUMN = "delivery"
 #: An empty text has no directory name of its own; this one stands for it.
 EMPTY_PARTITION = "__EMPTY__"
 
@@ -24,6 +26,7 @@ def staging_layout(df: DataFrame, contract: FeedContract = ORDER_FEED,
     """Staging columns as text, data columns first and partition columns last."""
     parts = list(contract.partition_by) + ([batch_column] if batch_column else [])
     data = [c for c in contract.staging_columns if c not in contract.partition_by]
+    data += [DELIVERY_COLUMN] if DELIVERY_COLUMN in df.columns else []
     cols = [F.col(c).cast("string").alias(c) if c in df.columns
             else F.lit(None).cast("string").alias(c) for c in data + list(contract.partition_by)]
     if batch_column:
@@ -32,7 +35,12 @@ def staging_layout(df: DataFrame, contract: FeedContract = ORDER_FEED,
     return df.select(*cols).withColumns(named).hint("rebalance", *parts)
 
 
-def _partition_text(df: DataFrame, contract: FeedContract) -> DataFrame:
+def delivery_id(file_path: Column, modified_at: Column) -> Column:
+    """One file version as text: its path and its time in microseconds."""
+    return F.concat_ws("@", file_path, F.unix_micros(modified_at))
+
+
+def partition_text(df: DataFrame, contract: FeedContract = ORDER_FEED) -> DataFrame:
     """Partition columns with the text they were written with."""
     return df.withColumns({c: F.when(F.col(c) == EMPTY_PARTITION, "").otherwise(F.col(c)) for c in contract.partition_by})
 
@@ -79,6 +87,7 @@ def write_staging(df: DataFrame, path: str, mode: str, table: str | None = None,
     if mode == "append" and _table_exists(spark, table):
         add_missing_columns(spark, table, out)
     writer.option("path", path).saveAsTable(table)
+    spark.catalog.refreshTable(table)
 
 
 def write_staging_batches(df: DataFrame, path: str, batch: str, contract: FeedContract = ORDER_FEED,
@@ -98,7 +107,9 @@ def write_staging_batches(df: DataFrame, path: str, batch: str, contract: FeedCo
             parts = ", ".join(f"`{c}`" for c in [*contract.partition_by, BATCH_COLUMN])
             spark.sql(f"CREATE TABLE {table} ({schema}) USING parquet "
                       f"PARTITIONED BY ({parts}) LOCATION '{path}'")
+        add_missing_columns(spark, table, out)
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(table)
 
 
 def create_staging(spark: SparkSession, path: str, contract: FeedContract = ORDER_FEED,
@@ -119,7 +130,12 @@ def read_staging(spark: SparkSession, path: str, contract: FeedContract = ORDER_
     """
     cols = list(contract.staging_columns) + list(extra)
     schema = ", ".join(f"`{c}` STRING" for c in cols)
-    return _partition_text(spark.read.schema(schema).parquet(path).select(*cols), contract)
+    return partition_text(spark.read.schema(schema).parquet(path).select(*cols), contract)
+
+
+def read_staging_table(spark: SparkSession, table: str, contract: FeedContract = ORDER_FEED) -> DataFrame:
+    """The registered staging table, with the status and channel texts that were written."""
+    return partition_text(spark.table(table), contract).select(*contract.staging_columns)
 
 
 def read_staging_merged(spark: SparkSession, path: str, contract: FeedContract = ORDER_FEED) -> DataFrame:
@@ -136,4 +152,4 @@ def read_staging_merged(spark: SparkSession, path: str, contract: FeedContract =
             names.append(c)
     schema = ", ".join(f"`{c}` STRING" for c in names)
     extra = [c for c in names if c not in contract.staging_columns]
-    return _partition_text(spark.read.schema(schema).parquet(path).select(*contract.staging_columns, *extra), contract)
+    return partition_text(spark.read.schema(schema).parquet(path).select(*contract.staging_columns, *extra), contract)

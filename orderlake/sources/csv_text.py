@@ -8,7 +8,7 @@ on the row path.
 Parsing rules: a leading byte-order mark is ignored; records end at LF or CRLF
 outside double quotes; fields split at the delimiter outside quotes; a quoted
 field may hold delimiters and line breaks, and a doubled quote inside it is
-one quote; blank lines are skipped; the first record is the header; short
+one quote; a quote inside an unquoted field (`5" pipe`) is text; blank lines are skipped; the first record is the header; short
 records are padded with nulls and extra fields are dropped; an empty field,
 quoted or not, is null; all other text is kept exactly.
 """
@@ -22,10 +22,13 @@ from orderlake.contract import ORDER_FEED, SMALL_FILE_SAMPLE, FeedContract, Samp
 
 BOM = "\ufeff"
 
-# One record: runs of plain characters, a carriage return that does not end
-# the line, or a quoted span (doubled quotes inside; an unclosed quote runs to
-# the end of the text). Possessive quantifiers keep the matcher linear.
-RECORD_REGEX = r'(?:[^"\r\n]++|\r(?!\n)|"(?:[^"]++|"")*+"?)++'
+# One field, for the delimiter put in place of DELIMITER: a quoted span at its
+# start (doubled quotes inside; an unclosed quote runs to the end of the text),
+# then plain characters. Quotes elsewhere are plain, as is a carriage return
+# that does not end the line. Possessive quantifiers keep the matcher linear.
+FIELD_REGEX = r'(?:"(?:[^"]++|"")*+"?+)?+(?:[^DELIMITER\r\n]++|\r(?!\n))*+'
+# One record, from the start of a line that isn't blank.
+RECORD_REGEX = rf"(?!\r?\n|\z){FIELD_REGEX}(?:[DELIMITER]{FIELD_REGEX})*+"
 
 # A doubled quote is one quote; line breaks inside quotes stay as they are.
 CSV_OPTIONS = {"escape": '"', "multiLine": "true", "maxCharsPerColumn": "-1", "mode": "PERMISSIVE"}
@@ -75,9 +78,9 @@ def split_fields_any(record: Column, delimiter: Column, delimiters: tuple[str, .
     return out
 
 
-def records(body: Column) -> Column:
-    """All records of a body, header first, blank lines skipped."""
-    return F.regexp_extract_all(strip_bom(body), F.lit(RECORD_REGEX), 0)
+def records(text: Column, delimiter: Column) -> Column:
+    """All records of a text without byte-order mark, header first, blank lines skipped."""
+    return F.regexp_extract_all(text, F.replace(F.lit(RECORD_REGEX), F.lit("DELIMITER"), delimiter), F.lit(0))
 
 
 def sample_text(body: Column, sample: Sample) -> tuple[Column, Column]:
@@ -146,7 +149,7 @@ def detection(body: Column, sample: Sample = SMALL_FILE_SAMPLE,
         delimiter = let(lines, lambda ls: _best_delimiter(ls, contract))
 
         def with_delimiter(d: Column) -> Column:
-            first_record = F.element_at(F.regexp_extract_all(text, F.lit(RECORD_REGEX), 0), 1)
+            first_record = F.element_at(records(text, d), 1)
             header = F.when(d.isNotNull(), split_fields_any(first_record, d, contract.candidate_delimiters,
                                                             empty_as_null=False))
             return F.struct(d.alias("delimiter"), header.alias("header"))
@@ -189,7 +192,7 @@ def parse_records(files: DataFrame, contract: FeedContract = ORDER_FEED,
                         for name in contract.staging_columns])
     placed = files.select(*keep, F.col("delimiter").alias("_delimiter"), places.alias("_places"), "body")
     lines = placed.select(*keep, "_delimiter", "_places", F.explode(
-        let(records(F.col("body")), lambda rs: F.slice(rs, 2, F.greatest(F.size(rs), F.lit(1))))).alias("_record"))
+        let(records(strip_bom(F.col("body")), F.col("_delimiter")), lambda rs: F.slice(rs, 2, F.greatest(F.size(rs), F.lit(1))))).alias("_record"))
     parsed = F.coalesce(*[F.when(F.col("_delimiter") == d, F.from_csv("_record", schema, {"sep": d, **CSV_OPTIONS}))
                           for d in contract.allowed_delimiters])
     split = lines.select(*keep, "_places", F.inline(F.array(parsed)))

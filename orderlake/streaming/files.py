@@ -29,8 +29,9 @@ from orderlake.operators.validation import accepted, check_files, rejected
 from orderlake.plans.merge import create_models, merge_batch
 from orderlake.sinks.errors import append_errors
 from orderlake.sinks.models import publish_models
-from orderlake.sinks.staging import BATCH_COLUMN, read_staging, write_staging_batches
-from orderlake.sources.csv_text import parse_records
+from orderlake.sinks.staging import (BATCH_COLUMN, DELIVERY_COLUMN, delivery_id, read_staging,
+                                     write_staging_batches)
+from orderlake.sources.csv_text import header_width, parse_records
 from orderlake.sources.landing import csv_files, deliveries_manifest
 
 
@@ -44,6 +45,7 @@ class StreamTarget:
     models_root: str | None = None
     refresh: str = "merge"  # "merge": update from the batch; "rebuild": rebuild from all staging
     staging_table: str | None = None  # catalog name under which staging is registered
+    skip_staged: bool = False  # leave out deliveries that another stream or load has staged
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -62,23 +64,54 @@ def start_manifest_stream(files: DataFrame, output: str, checkpoint: str,
     return writer.start(output)
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, target: StreamTarget,
-                 contract: FeedContract = ORDER_FEED) -> bool:
-    """Validate, clean and stage one micro-batch of deliveries; returns whether
-    any delivery was accepted (and then refreshes the models if configured)."""
-    spark = batch.sparkSession
-    stream = stream_id(spark, target.checkpoint)
-    name = f"{stream}-{batch_id}"
-    checked = check_files(csv_files(batch), SMALL_FILE_SAMPLE, contract)
+def _without_staged(files: DataFrame, name: str, target: StreamTarget) -> DataFrame:
+    """The deliveries of which staging holds no rows, but for those of the batch ``name`` itself.
+
+    Staging is its own ledger: a delivery's rows and their origin are written
+    together. The column that names it is almost free to read, as it repeats for
+    all rows of a file. The staged deliveries are written down first, so that the
+    planner sees how few they are and doesn't shuffle file bodies.
+    """
+    spark, path = files.sparkSession, f"{target.verdicts_path}/staged={name}"
+    staged = (spark.table(target.staging_table).where(F.col(BATCH_COLUMN) != name)
+              .select(F.col(DELIVERY_COLUMN).alias("staged_delivery")))
+    own = files.select(delivery_id(F.col("file_path"), F.col("modified_at")).alias("own"))
+    own.join(staged, F.col("own") == F.col("staged_delivery"), "left_semi").write.mode("overwrite").parquet(path)
+    known = spark.read.schema("own STRING").parquet(path)
+    return files.join(known, delivery_id(files["file_path"], files["modified_at"]) == known["own"], "left_anti")
+
+
+def stage_deliveries(files: DataFrame, name: str, target: StreamTarget, contract: FeedContract = ORDER_FEED) -> bool:
+    """Validate, clean and stage file versions as the batch ``name``; returns whether any was accepted.
+
+    Staging the same batch again replaces its own rows.
+    """
+    spark, files = files.sparkSession, csv_files(files)
+    if target.skip_staged and spark.catalog.tableExists(target.staging_table):
+        files = _without_staged(files, name, target)
+    checked = check_files(files, SMALL_FILE_SAMPLE, contract)
     verdicts_path = f"{target.verdicts_path}/batch={name}"
     checked.drop("body").write.mode("overwrite").parquet(verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
     append_errors(rejected(verdicts), target.errors_path, name)
-    if verdicts.where(F.col("reason").isNull()).limit(1).count() == 0:
+    if accepted(verdicts).isEmpty():
         return False
-    rows = parse_records(accepted(checked), contract, keep=("file_path",))
-    cleaned = drop_null_tokens_required(rows, contract).withColumn("_batch", F.lit(name))
+    rows = parse_records(accepted(checked), contract, ("file_path", "modified_at"), header_width(accepted(verdicts)))
+    cleaned = drop_null_tokens_required(rows, contract).withColumns({
+        "_batch": F.lit(name), DELIVERY_COLUMN: delivery_id(F.col("file_path"), F.col("modified_at"))})
     write_staging_batches(cleaned, target.staging_path, "_batch", contract, target.staging_table)
+    return True
+
+
+def ingest_batch(batch: DataFrame, batch_id: int, target: StreamTarget,
+                 contract: FeedContract = ORDER_FEED) -> bool:
+    """Stage one micro-batch of deliveries; returns whether any delivery was
+    accepted (and then refreshes the models if configured)."""
+    spark = batch.sparkSession
+    stream = stream_id(spark, target.checkpoint)
+    name = f"{stream}-{batch_id}"
+    if not stage_deliveries(batch, name, target, contract):
+        return False
     if target.database and target.refresh == "rebuild":
         staging = read_staging(spark, target.staging_path, contract, extra=(BATCH_COLUMN,))
         publish_models(build_models(staging), target.database, target.models_root)

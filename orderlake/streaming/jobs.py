@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.plans.jobs import staging_from_feed, table
+from orderlake.operators.checks import duplicate_deliveries
 from orderlake.operators.models import build_models
+from orderlake.plans.jobs import file_versions, staging_from_feed, table
 from orderlake.plans.pipeline import published_records
 from orderlake.sinks.models import publish_models, read_published
-from orderlake.sinks.staging import create_staging
+from orderlake.sinks.partitions import withdraw_deliveries
+from orderlake.sinks.staging import create_staging, read_staging_table
 from orderlake.sources.landing import FILE_VERSION_COLUMNS
 from orderlake.streaming.events import (
     ROUTED_DDL,
@@ -44,7 +46,7 @@ def _stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
             .parquet(table(tables_dir, f"[{name[0]}]{name[1:]}")))
 
 
-def _stream_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table of delivered file versions read as a stream."""
     return _stream_table(spark, tables_dir, "landed_files").select(*FILE_VERSION_COLUMNS)
 
@@ -52,7 +54,7 @@ def _stream_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_file_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every `.csv` file version once, as versions arrive."""
     ws = Workspace(spark, "stream_manifest")
-    files = _stream_deliveries(spark, tables_dir)
+    files = stream_deliveries(spark, tables_dir)
     start_manifest_stream(files, ws.path("manifest"), ws.path("checkpoints", "manifest")).awaitTermination()
     return spark.read.schema(MANIFEST_DDL).parquet(ws.path("manifest"))
 
@@ -67,7 +69,7 @@ def _stream_ingest(spark: SparkSession, tables_dir: str, ws: Workspace, publish:
         staging_table=f"{ws.database('staging')}.orders",
     )
     create_staging(spark, target.staging_path)
-    files = _stream_deliveries(spark, tables_dir)
+    files = stream_deliveries(spark, tables_dir)
     start_file_ingest(files, target).awaitTermination()
     return target
 
@@ -106,3 +108,16 @@ def stream_lookup_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
     start_lookup_answers(requests, read_published(spark, database), ws.path("answers"),
                          ws.path("checkpoints", "answers")).awaitTermination()
     return read_answers(spark, ws.path("answers"))
+
+
+def withdraw_repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage every delivery, take those out again that repeat an earlier one byte for byte, and
+    publish the models from what remains, since each resend inflates sales and status counts."""
+    ws = Workspace(spark, "withdraw_repeats")
+    target = _stream_ingest(spark, tables_dir, ws, publish=False)
+    if not spark.catalog.tableExists(target.staging_table):
+        return spark.createDataFrame([], "model STRING, record STRING")
+    withdraw_deliveries(spark, target.staging_table, duplicate_deliveries(file_versions(spark, tables_dir)))
+    database = ws.database("analytics")
+    publish_models(build_models(read_staging_table(spark, target.staging_table)), database, ws.path("models"))
+    return published_records(spark, database)

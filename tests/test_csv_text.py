@@ -28,6 +28,9 @@ BODIES = {
                     + ",".join(list(reversed(ROW.split(","))) + ["hello"]) + "\n",
     "quoted_empty.csv": HEADER + '\n"",Alba,O1,P1,"",10.50,6,500,"",delivered\n',
     "spaces.csv": HEADER + "\n C1 ,NA,O1,P1,N/A, 10.50,6,500,web,delivered \n",
+    "stray_quotes.csv": HEADER + "\n" + ROW.replace("Water", '5" pipe') + "\n" + ROW.replace("500", 'a"b"') + "\r\n"
+                        + ROW.replace("Alba", '"Al,""ba"') + "\n\n" + ROW.replace("web", ' "web') + "\n" + ROW + "\n",
+    "unclosed.csv": HEADER + "\n" + ROW + "\n" + ROW.replace("web", '"web') + "\n" + ROW + "\n",
     "long.csv": HEADER + "\n" + "\n".join(ROW.replace("Water", "Wáter ñ" * (i % 7 + 1)) for i in range(400)),
 }
 
