@@ -98,13 +98,9 @@ def value_type(value: F.Column) -> F.Column:
             .otherwise(F.lit(0)))
 
 
-def file_type_drift(rows: DataFrame, contract: FeedContract = ORDER_FEED) -> DataFrame:
-    """Columns whose inferred type differs between files.
-
-    ``rows``: parsed records with ``file_path``. A column's type in a file is
-    the narrowest of bigint, double, boolean, string that all its non-null
-    trimmed values fit; a column with no value in a file has no type there.
-    """
+def file_column_types(rows: DataFrame, contract: FeedContract = ORDER_FEED) -> DataFrame:
+    """``file_path, column_name, type``: the narrowest of bigint, double, boolean, string that all
+    non-null trimmed values of a column in a file fit; a column with no value there has no row."""
     names = list(contract.staging_columns)
     long = rows.select("file_path", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), value_type(F.col(c)).alias("t")) for c in names
@@ -114,14 +110,18 @@ def file_type_drift(rows: DataFrame, contract: FeedContract = ORDER_FEED) -> Dat
         F.bool_and(F.col("t") >= 2).alias("all_num"),
         F.bool_and(F.col("t") == 1).alias("all_bool"),
     )
-    typed = per_file.select(
+    return per_file.select(
         "file_path", "column_name",
         F.when(F.col("all_num") & (F.col("num") == 3), F.lit("bigint"))
         .when(F.col("all_num"), F.lit("double"))
         .when(F.col("all_bool"), F.lit("boolean"))
         .otherwise(F.lit("string")).alias("type"),
     )
-    per_column = typed.groupBy("column_name").agg(
+
+
+def file_type_drift(rows: DataFrame, contract: FeedContract = ORDER_FEED) -> DataFrame:
+    """Columns whose inferred type differs between files. ``rows``: parsed records with ``file_path``."""
+    per_column = file_column_types(rows, contract).groupBy("column_name").agg(
         F.array_sort(F.collect_set("type")).alias("types"),
         F.count(F.lit(1)).alias("files"),
     )

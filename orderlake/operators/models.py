@@ -12,6 +12,8 @@ over many tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -95,3 +97,16 @@ def model_records(models: dict[str, DataFrame], null_as_empty: bool = False) ->
         )
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def model_changes(before: dict[str, DataFrame], after: dict[str, DataFrame]) -> DataFrame:
+    """``model, change, record``: the rows that only one of two publications holds, ``removed`` or
+    ``added``. A changed total is one of each. Nulls are equal, and each model is shuffled once."""
+    changed = {}
+    for name, columns in MODEL_COLUMNS.items():
+        sides = before[name].withColumn("side", F.lit("removed")).unionByName(after[name].withColumn("side", F.lit("added")))
+        changed[name] = (sides.groupBy(*columns).agg(F.min("side").alias("change"), F.max("side").alias("last"))
+                         .where(F.col("change") == F.col("last")))
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("model"), "change", json_record(MODEL_COLUMNS[name]).alias("record"))
+        for name, rows in changed.items()])

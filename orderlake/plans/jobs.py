@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.contract import ORDER_FEED, SMALL_FILE_SAMPLE
-from orderlake.operators import baskets, checks, cleaning, clients, lookups, models, publication, routing, validation
+from orderlake.operators import (baskets, checks, cleaning, clients, lookups, models, prices, publication, routing,
+                                 validation)
 from orderlake.plans.ingest import IngestTarget, ingest_landing, ingest_landing_folder
 from orderlake.plans.pipeline import published_records, rebuild_models as rebuild_and_publish
 from orderlake.sinks.errors import append_errors, read_errors
@@ -349,6 +350,21 @@ def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return baskets.bought_together(models.model_orders(staging_from_feed(spark, tables_dir)))
 
 
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which price each product had from which day to which."""
+    return prices.price_history(cleaning.drop_null_required(feed_rows(spark, tables_dir)))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged prices far from what the product usually costs, such as a lost decimal point."""
+    return prices.price_outliers(staging_from_feed(spark, tables_dir))
+
+
+def sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, clients and sales per month and channel, with subtotals and a grand total."""
+    return prices.sales_report(cleaning.drop_null_required(feed_rows(spark, tables_dir)))
+
+
 def stale_models_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published models that are older than the newest staging batch."""
     return publication.stale_models(spark.read.parquet(table(tables_dir, "table_writes")))

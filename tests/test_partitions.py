@@ -99,20 +99,18 @@ def test_withdrawal_takes_only_rows_of_the_delivery(spark, root):
     assert status() == {"new": 4, "old": 1}
 
 
-def test_repeated_deliveries_no_longer_count(spark):
-    folder = data_dir("sf0.1")
-    versions = [r.asDict() for r in read_file_versions(spark, f"{folder}/landed_files.parquet").collect()]
-    seen, rows, repeats = set(), [], 0
-    for v in sorted(versions, key=lambda v: (v["modified_at"], v["file_path"])):
-        if not v["file_path"].endswith(".csv") or v["body"] in seen:
-            repeats += v["file_path"].endswith(".csv")
-            continue
-        seen |= {v["body"]} - {""}
-        delimiter, header = brute.detect(v["body"])
-        if brute.verdict(delimiter, header)[0] == "accepted":
-            rows += brute.clean(brute.parse(v["body"], delimiter, header), tokens=True)
-    assert repeats
-    assert_models(records_by_model(jobs.withdraw_repeated_deliveries(spark, folder)), brute.models(rows))
+def test_repeated_deliveries_no_longer_count(spark, root):
+    folder, rows, seen = data_dir("sf0.01"), [], set()
+    versions = read_file_versions(spark, f"{folder}/landed_files.parquet")
+    again = versions.limit(5).select(F.concat(F.lit("again/"), "file_path").alias("file_path"),
+                                     (F.col("modified_at") + F.expr("interval 90 days")).alias("modified_at"), "size_bytes", "body")
+    versions.union(again).write.parquet(f"{root}/landed_files.parquet")
+    for v in versions.collect():
+        delimiter, header = brute.detect(v.body)
+        if v.file_path.endswith(".csv") and v.body not in seen and brute.verdict(delimiter, header)[0] == "accepted":
+            rows += brute.clean(brute.parse(v.body, delimiter, header), tokens=True)
+            seen.add(v.body)
+    assert_models(records_by_model(jobs.withdraw_repeated_deliveries(spark, root)), brute.models(rows))
 
 
 def test_staged_deliveries_are_skipped_by_others_but_not_by_a_replay(spark, root):
