@@ -19,9 +19,9 @@ from pyspark.sql.types import StringType
 from orderlake.contract import ORDER_FEED, FeedContract
 from orderlake.sources.csv_files import encoded_uri, literal_path
 
-#: Parquet types by the name Arrow gives them; any other is left to Spark.
+#: Spark's types by the names Arrow gives the types of a file.
 TYPES = {"string": "string", "large_string": "string", "int64": "bigint", "double": "double", "bool": "boolean",
-         "int32": "int", "float": "float", "null": "string"}
+         "int32": "int", "float": "float"}
 
 
 @F.pandas_udf(StringType())
@@ -36,7 +36,7 @@ def column_text(name: str, kind: str) -> Column:
 
 
 def _layouts(batches):
-    """Each file's column names and types, from its footer."""
+    """Each file's column names and types, from its footer, but for columns without any value."""
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
@@ -45,7 +45,8 @@ def _layouts(batches):
         for path in pdf["path"]:
             store, name = pafs.FileSystem.from_uri(encoded_uri(path))
             with store.open_input_file(name) as source:
-                layouts.append([f"{field.name}:{TYPES[str(field.type)]}" for field in pq.read_schema(source)])
+                layouts.append([f"{field.name}:{TYPES[str(field.type)]}" for field in pq.read_schema(source)
+                                if str(field.type) != "null"])
         yield pdf.assign(layout=layouts)
 
 

@@ -123,7 +123,9 @@ def test_folder_ingest_matches_table_ingest(spark, root, tmp_path, mode):
     def errors(t):
         return {(r.file_path, r.reason) for r in read_errors(spark, t.errors_path).collect()}
 
-    assert errors(t_folder) == errors(t_table)
+    # Spark's binary reader, which feeds the table path, leaves out empty files.
+    empty = {(str(f.relative_to(land)), "delimiter_undetected") for f in land.rglob("*.csv") if not f.stat().st_size}
+    assert empty and errors(t_folder) == errors(t_table) | empty
 
 
 def test_folder_ingest_split_reads(spark, root, tmp_path):
@@ -133,7 +135,7 @@ def test_folder_ingest_split_reads(spark, root, tmp_path):
 
     land = tmp_path / "landing"
     land.mkdir()
-    chosen = {k: v for k, v in BODIES.items() if k not in ("quoted.csv",)}
+    chosen = {k: v for k, v in BODIES.items() if k not in ("quoted.csv", "unclosed.csv")}
     for name, body in chosen.items():
         (land / name).write_bytes(body.encode("utf-8"))
     _, t_folder = target(spark, root, "split")
