@@ -117,3 +117,22 @@ def answer_requests(requests: DataFrame, records: DataFrame) -> DataFrame:
                     F.to_json(F.map_from_arrays(F.try_element_at(names, F.col("path")), F.col("values"))))
     answered = matched.select("request_id", F.lit(200).alias("status_code"), record.alias("record"))
     return answered.unionByName(refused)
+
+
+def answer_newest(requests: DataFrame, published: dict[str, DataFrame]) -> DataFrame:
+    """``request_id, path, value, record``: the newest valid request of each path, answered by itself.
+
+    Each key reaches the Parquet reader as a constant, so that it skips the files
+    and row groups whose statistics or Bloom filter rule the key out. This suits
+    single requests; ``answer_from_published`` answers many in one pass. Nothing
+    found is a null record. At most one request per path is gathered.
+    """
+    newest = (request_checks(requests).where(F.col("reason").isNull()).groupBy("path")
+              .agg(F.max(F.struct("requested_at", "request_id", "value")).alias("last")).orderBy("path").collect())
+    answers = requests.sparkSession.createDataFrame([], "request_id STRING, path STRING, value STRING, record STRING")
+    for path, (_, request_id, value) in newest:
+        name = LOOKUP_ROUTES[path][0]
+        asked = requests.sparkSession.createDataFrame([(request_id, path, value)], "request_id STRING, path STRING, value STRING")
+        found = result_json_records(lookup(published[name], name, value))
+        answers = answers.union(asked.join(found, how="left"))
+    return answers

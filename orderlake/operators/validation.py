@@ -74,6 +74,27 @@ def check_files_by_size(files: DataFrame, contract: FeedContract = ORDER_FEED) -
     return _checked(files.withColumn("is_large", large), det, contract)
 
 
+def common_names(header: Column, contract: FeedContract = ORDER_FEED) -> Column:
+    """The header with the feed's own names for those that differ in case or outer blanks.
+
+    A name that is there exactly stays the only one of its kind; else the
+    leftmost match gets it.
+    """
+    plain = lambda name: F.lower(F.trim(name))
+    known = F.array(*[F.lit(c) for c in contract.staging_columns])
+    leftmost = lambda name, i: F.array_position(F.transform(header, plain), plain(name)) == i + 1
+    return F.transform(header, lambda name, i: F.when(
+        F.array_contains(known, plain(name)) & ~F.array_contains(header, plain(name)) & leftmost(name, i), plain(name))
+        .otherwise(name))
+
+
+def check_leniently(files: DataFrame, sample: Sample = SMALL_FILE_SAMPLE, contract: FeedContract = ORDER_FEED) -> DataFrame:
+    """``check_files`` for headers whose names may differ in case and outer blanks."""
+    det = let(detection(F.col("body"), sample, contract), lambda d: F.struct(
+        d.getField("delimiter").alias("delimiter"), common_names(d.getField("header"), contract).alias("header")))
+    return _checked(files, det, contract)
+
+
 def delimiter_check(detected: DataFrame, contract: FeedContract = ORDER_FEED) -> DataFrame:
     return detected.select("file_path", "delimiter",
                            delimiter_ok(F.col("delimiter"), contract).alias("delimiter_ok"))

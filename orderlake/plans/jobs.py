@@ -18,6 +18,7 @@ from orderlake.operators import (baskets, checks, cleaning, clients, lookups, mo
 from orderlake.plans.ingest import IngestTarget, ingest_landing, ingest_landing_folder
 from orderlake.plans.pipeline import published_records, rebuild_models as rebuild_and_publish
 from orderlake.sinks.errors import append_errors, read_errors
+from orderlake.sinks.models import publish_models, read_published
 from orderlake.sinks.staging import read_staging, write_staging
 from orderlake.sources import csv_text, landing
 from orderlake.sources.inference import infer_types
@@ -333,6 +334,14 @@ def serve_lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookups.answer_requests(requests, lookups.keyed_records(asked))
 
 
+def lookup_with_file_skipping(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the models, then answer the newest request of each path, reading only the files that may hold its key."""
+    ws = Workspace(spark, "lookup_skipping")
+    database = ws.database("analytics")
+    publish_models(models.build_models(staging_from_feed(spark, tables_dir)), database, ws.path("models"))
+    return lookups.answer_newest(lookup_requests(spark, tables_dir), read_published(spark, database))
+
+
 # ---- clients, and publication of the models ----------------------------------
 
 def client_channel_history(spark: SparkSession, tables_dir: str) -> DataFrame:

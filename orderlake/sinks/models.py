@@ -1,23 +1,38 @@
-"""Publishing the six models as all-text Parquet tables in an analytics database."""
+"""Publishing the six models as all-text Parquet tables in an analytics database.
+
+``publish_models`` replaces the tables one by one. ``publish_together`` keeps
+versions and switches all six with a single change in the catalog, so readers
+never see tables of different age.
+"""
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.models import MODEL_COLUMNS, MODEL_KEYS, MODEL_NAMES
 
 
-def publish_model(df: DataFrame, name: str, database: str, root: str) -> None:
-    """Replace one model table. Rows are sorted by key inside each file so that
-    Parquet min/max statistics let a keyed lookup skip most row groups."""
+def model_writer(df: DataFrame, name: str) -> DataFrameWriter:
+    """Writes a model as text, such that a lookup by key skips most of its files.
+
+    Rows are sorted by key inside each file, so minima and maxima rule out row
+    groups. As every file covers most of the key range, each also gets a Bloom
+    filter of its keys, of a size that fits their number.
+    """
+    key = MODEL_KEYS[name]
     text = df.select(*[F.col(c).cast("string").alias(c) for c in MODEL_COLUMNS[name]])
-    (text.sortWithinPartitions(MODEL_KEYS[name])
-         .write.mode("overwrite").format("parquet")
-         .option("path", f"{root.rstrip('/')}/{name}")
-         .saveAsTable(f"{database}.{name}"))
+    return text.sortWithinPartitions(key).write.format("parquet").options(
+        **{f"parquet.bloom.filter.enabled#{key}": "true", "parquet.bloom.filter.adaptive.enabled": "true"})
+
+
+def publish_model(df: DataFrame, name: str, database: str, root: str) -> None:
+    """Replace one model table."""
+    (model_writer(df, name).mode("overwrite").option("path", f"{root.rstrip('/')}/{name}")
+        .saveAsTable(f"{database}.{name}"))
 
 
 def publish_models(models: dict[str, DataFrame], database: str, root: str, concurrent: bool = True) -> None:
@@ -41,3 +56,34 @@ def publish_models(models: dict[str, DataFrame], database: str, root: str, concu
 
 def read_published(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     return {name: spark.table(f"{database}.{name}") for name in MODEL_NAMES}
+
+
+def _create_versioned(spark: SparkSession, database: str, root: str) -> None:
+    """A table of all versions per model, and under the model's own name a view of the current one."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.current_version AS SELECT '' AS version")
+    for name, columns in MODEL_COLUMNS.items():
+        texts = ", ".join(f"`{c}` STRING" for c in columns)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name}_versions ({texts}, version STRING) USING parquet "
+                  f"PARTITIONED BY (version) LOCATION '{root.rstrip('/')}/{name}'")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS SELECT {', '.join(columns)} FROM {database}.{name}_versions "
+                  f"WHERE version = (SELECT version FROM {database}.current_version)")
+
+
+def publish_together(models: dict[str, DataFrame], database: str, root: str) -> None:
+    """Publish a new version of all six models, or of none.
+
+    Each model is written as a new partition that no reader sees yet. Once all
+    are complete, one catalog statement names the new version as the current
+    one. A run that fails before it changes nothing for readers, and the next
+    run needs no clean-up. Frames read earlier keep the version they started
+    with. Until the first run is complete, all six are empty. Don't mix with
+    ``publish_models`` in one database.
+    """
+    spark, version = next(iter(models.values())).sparkSession, uuid.uuid4().hex
+    _create_versioned(spark, database, root)
+    for name in MODEL_NAMES:
+        path = f"{root.rstrip('/')}/{name}/version={version}"
+        model_writer(models[name], name).save(path)
+        spark.sql(f"ALTER TABLE {database}.{name}_versions ADD PARTITION (version = '{version}') LOCATION '{path}'")
+    spark.sql(f"ALTER VIEW {database}.current_version AS SELECT '{version}' AS version")

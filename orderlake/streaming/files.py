@@ -16,7 +16,8 @@ only progress state: a restart neither skips nor repeats a delivery.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.contract import ORDER_FEED, SMALL_FILE_SAMPLE, FeedContract
 from orderlake.operators.cleaning import drop_null_tokens_required
 from orderlake.operators.models import build_models
-from orderlake.operators.validation import accepted, check_files, rejected
+from orderlake.operators.validation import accepted, check_files, check_leniently, rejected
 from orderlake.plans.merge import create_models, merge_batch
 from orderlake.sinks.errors import append_errors
 from orderlake.sinks.models import publish_models
-from orderlake.sinks.staging import (BATCH_COLUMN, DELIVERY_COLUMN, delivery_id, read_staging,
+from orderlake.sinks.staging import (BATCH_COLUMN, DELIVERY_COLUMN, delivery_id, partition_text, read_staging,
                                      write_staging_batches)
 from orderlake.sources.csv_text import header_width, parse_records
 from orderlake.sources.landing import csv_files, deliveries_manifest
@@ -81,15 +82,17 @@ def _without_staged(files: DataFrame, name: str, target: StreamTarget) -> DataFr
     return files.join(known, delivery_id(files["file_path"], files["modified_at"]) == known["own"], "left_anti")
 
 
-def stage_deliveries(files: DataFrame, name: str, target: StreamTarget, contract: FeedContract = ORDER_FEED) -> bool:
+def stage_deliveries(files: DataFrame, name: str, target: StreamTarget, contract: FeedContract = ORDER_FEED,
+                     check: Callable[..., DataFrame] = check_files) -> bool:
     """Validate, clean and stage file versions as the batch ``name``; returns whether any was accepted.
 
-    Staging the same batch again replaces its own rows.
+    Staging the same batch again replaces its own rows. ``check`` decides which
+    files are accepted, and how their headers read.
     """
     spark, files = files.sparkSession, csv_files(files)
     if target.skip_staged and spark.catalog.tableExists(target.staging_table):
         files = _without_staged(files, name, target)
-    checked = check_files(files, SMALL_FILE_SAMPLE, contract)
+    checked = check(files, SMALL_FILE_SAMPLE, contract)
     verdicts_path = f"{target.verdicts_path}/batch={name}"
     checked.drop("body").write.mode("overwrite").parquet(verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
@@ -103,6 +106,25 @@ def stage_deliveries(files: DataFrame, name: str, target: StreamTarget, contract
     return True
 
 
+def rescue_deliveries(files: DataFrame, name: str, target: StreamTarget, contract: FeedContract = ORDER_FEED) -> DataFrame:
+    """Stage files that were rejected for their delimiter or the spelling of their header names.
+
+    Any delimiter that is detected will do, and names match whatever their case
+    and outer blanks. Staging tells which deliveries it already holds, so files
+    accepted before, and files rescued by an earlier batch, aren't staged again.
+    Files that stay rejected are logged with their reason. Returns the added
+    rows, with the ``file_path`` they came from.
+    """
+    spark = files.sparkSession
+    lenient = replace(contract, allowed_delimiters=contract.candidate_delimiters)
+    columns = ["file_path", *contract.staging_columns]
+    if not stage_deliveries(files, name, replace(target, skip_staged=True), lenient, check_leniently):
+        return spark.createDataFrame([], ", ".join(f"`{c}` STRING" for c in columns))
+    added = spark.table(target.staging_table).where(F.col(BATCH_COLUMN) == name)
+    return partition_text(added, contract).withColumn(
+        "file_path", F.regexp_replace(DELIVERY_COLUMN, r"@-?[0-9]+\z", "")).select(*columns)
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, target: StreamTarget,
                  contract: FeedContract = ORDER_FEED) -> bool:
     """Stage one micro-batch of deliveries; returns whether any delivery was

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators.checks import duplicate_deliveries
+from orderlake.operators.erasure import erase_records, erase_rows
 from orderlake.operators.models import build_models
 from orderlake.plans.jobs import file_versions, staging_from_feed, table
 from orderlake.plans.pipeline import published_records
 from orderlake.sinks.models import publish_models, read_published
 from orderlake.sinks.partitions import withdraw_deliveries
 from orderlake.sinks.staging import create_staging, read_staging_table
-from orderlake.sources.landing import FILE_VERSION_COLUMNS
+from orderlake.sources.landing import FILE_VERSION_COLUMNS, csv_files, latest_versions
 from orderlake.streaming.events import (
     ROUTED_DDL,
     read_answers,
@@ -27,6 +28,8 @@ from orderlake.streaming.events import (
 from orderlake.streaming.files import (
     StreamTarget,
     read_streamed_staging,
+    rescue_deliveries,
+    stage_deliveries,
     start_file_ingest,
     start_manifest_stream,
 )
@@ -121,3 +124,29 @@ def withdraw_repeated_deliveries(spark: SparkSession, tables_dir: str) -> DataFr
     database = ws.database("analytics")
     publish_models(build_models(read_staging_table(spark, target.staging_table)), database, ws.path("models"))
     return published_records(spark, database)
+
+
+def restage_rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the landing files, then also those that were rejected only for their delimiter or the
+    spelling of their header names; returns the rows that this adds."""
+    ws = Workspace(spark, "restage_rejected")
+    target = StreamTarget(
+        staging_path=ws.path("staging", "orders"), errors_path=ws.path("ingest_errors"), verdicts_path=ws.path("verdicts"),
+        checkpoint=ws.path("checkpoints"), staging_table=f"{ws.database('staging')}.orders")
+    files = latest_versions(csv_files(file_versions(spark, tables_dir)))
+    stage_deliveries(files, "accepted", target)
+    return rescue_deliveries(files, "rescued", target)
+
+
+def erase_clients(spark: SparkSession, tables_dir: str, client_ids: tuple[str, ...] = ("C00000003", "C00000007")) -> DataFrame:
+    """Erase clients wherever they are kept: from staging and the published models, which this run
+    makes first, and from every delivered file version, whose remaining text is returned."""
+    ws = Workspace(spark, "erase_clients")
+    target = _stream_ingest(spark, tables_dir, ws, publish=False)
+    if spark.catalog.tableExists(target.staging_table):
+        database = ws.database("analytics")
+        publish = lambda: publish_models(build_models(read_staging_table(spark, target.staging_table)), database, ws.path("models"))
+        publish()
+        if erase_rows(spark, target.staging_table, client_ids, ws.path("remaining_rows")):
+            publish()
+    return erase_records(file_versions(spark, tables_dir), client_ids, ws.path("headers"))
