@@ -6,6 +6,11 @@ digest: how many documents had it and which of them, the one with the smallest
 id, stays. Digests that were hit more than once are then checked on the full
 bytes of all their texts.
 
+A later run on the same folder continues the state: only its own documents are
+announced, and they meet all earlier ones. One with a smaller id than the copy
+that stayed so far takes its place. A run that was broken off can't be
+continued; start anew with all documents in an empty folder.
+
 Defined results: a null text is an empty text; rows repeating an id and text
 are one document, so all of them are marked kept; a null id never stays unless
 its whole group has null ids; rows that repeat an id with other texts are
@@ -14,6 +19,7 @@ documents of their own.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -69,14 +75,16 @@ def keyed_state(announced: DataFrame) -> DataFrame:
 
 
 def run_stream(spark: SparkSession, announced_path: str, schema, work: str) -> DataFrame:
-    """Feed what is in ``announced_path`` through the keyed state; one row per digest.
+    """Feed what is new in ``announced_path`` through the keyed state; one row per digest ever seen.
 
     Batches write to folders of their own, overwritten when a batch is
     replayed. Later batches repeat a digest with a larger size, so the row
     with the largest size is the current one.
     """
     # Without documents no batch runs: an empty one makes sure that there is a result.
-    keyed_state(spark.read.schema(schema).parquet(announced_path).limit(0)).write.parquet(f"{work}/state/batch=-1")
+    empty = keyed_state(spark.read.schema(schema).parquet(announced_path).limit(0))
+    empty.write.mode("ignore").parquet(f"{work}/state/batch=-1")
+
     def publish(updated: DataFrame, batch: int) -> None:
         updated.write.mode("overwrite").parquet(f"{work}/state/batch={batch}")
 
@@ -85,7 +93,7 @@ def run_stream(spark: SparkSession, announced_path: str, schema, work: str) -> D
             .writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True)
             .start().awaitTermination())
-    return (spark.read.parquet(f"{work}/state").groupBy("digest")
+    return (spark.read.schema(empty.schema).parquet(f"{work}/state").groupBy("digest")
             .agg(F.max_by("first", "group_size").alias("first"), F.max("group_size").alias("group_size")))
 
 
@@ -101,33 +109,58 @@ def differing_texts(docs: DataFrame, groups: DataFrame, doc_id: str = "doc_id",
             .groupBy("digest").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1"))
 
 
+def earlier_texts(announced: DataFrame, run: str, doc_id: str, text: str) -> DataFrame | None:
+    """Texts of earlier runs that this run's documents are taken to repeat, read from the Parquet files
+    that held them; None without any. Documents that came from no file can't be read again."""
+    own, old = announced.where(F.col("run") == run), announced.where((F.col("run") != run) & (F.col("locator") != ""))
+    met = old.join(own.select("digest").distinct(), "digest", "left_semi")
+    path = F.url_decode(F.replace("locator", F.lit("+"), F.lit("%2B"))).alias("path")
+    files = [row.path for row in met.select(path).distinct().collect()]
+    if not files:
+        return None
+    stored = announced.sparkSession.read.parquet(*files).select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    return stored.withColumn("digest", digest("text")).join(met.select("digest").distinct(), "digest", "left_semi")
+
+
 def exact_groups(docs: DataFrame, work: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``doc_id, keep_id, group_size, kept, digest`` (SHA-256 of the
     normalised text) and ``keep_locator``, the file that holds the text that
-    stays. ``work`` is an empty folder on shared storage."""
-    spark = docs.sparkSession
-    announced = write_and_read(
-        docs.select(F.col(doc_id).alias("doc_id"), digest(text).alias("digest"),
-                    F.input_file_name().alias("locator")), f"{work}/announced")
-    hits = write_and_read(run_stream(spark, f"{work}/announced", announced.schema, work)
+    stays. ``work`` is a folder on shared storage, empty or that of earlier
+    runs, whose documents are then in the result too."""
+    return _groups_and_unclear_ids(docs, work, doc_id, text)[0]
+
+
+def _groups_and_unclear_ids(docs: DataFrame, work: str, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
+    spark, run = docs.sparkSession, uuid.uuid4().hex
+    own = f"{work}/runs/{run}"
+    new = docs.select(F.col(doc_id).alias("doc_id"), digest(text).alias("digest"), F.input_file_name().alias("locator"))
+    new.write.parquet(f"{work}/announced/run={run}")
+    schema = new.withColumn("run", F.lit("")).schema
+    announced = spark.read.schema(schema).parquet(f"{work}/announced")
+    hits = write_and_read(run_stream(spark, f"{work}/announced", schema, work)
                           .where("group_size > 1")
                           .select("digest", F.col("first.doc_id").alias("first_id"),
-                                  F.col("first.locator").alias("first_locator"), "group_size"), f"{work}/hits")
+                                  F.col("first.locator").alias("first_locator"), "group_size"), f"{own}/hits")
     alone = F.col("group_size").isNull()
     groups = write_and_read(announced.join(hits, "digest", "left").select(
         "doc_id", F.when(alone, F.col("doc_id")).otherwise(F.col("first_id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1).cast("bigint")).alias("group_size"),
         F.coalesce(alone | (F.col("doc_id") == F.col("first_id")), F.col("first_id").isNull()).alias("kept"),
-        "digest", F.coalesce("first_locator", "locator").alias("keep_locator")), f"{work}/groups")
-    if unclear_ids(groups, work).isEmpty():
+        "digest", F.coalesce("first_locator", "locator").alias("keep_locator")), f"{own}/groups")
+    unclear = unclear_ids(groups, own)
+    earlier = earlier_texts(announced, run, doc_id, text)
+    by_digest = hits.withColumn("doc_id", F.col("digest"))
+    if earlier is not None:
+        texts = docs.select(digest(text).alias("doc_id"), F.col(text).alias("text"))
+        differing = differing_texts(texts.union(earlier.select("digest", "text")), by_digest)
+    elif unclear.isEmpty():
         differing = differing_texts(docs, groups, doc_id, text)
     else:  # ids don't lead to one text each, so the texts are found by their digests
-        differing = differing_texts(docs.withColumn(doc_id, digest(text)), hits.withColumn("doc_id", F.col("digest")),
-                                    doc_id, text)
+        differing = differing_texts(docs.withColumn(doc_id, digest(text)), by_digest, doc_id, text)
     with settings(spark, CHECK_SETTINGS):
         if not differing.isEmpty():
             raise ValueError("different texts share a SHA-256 digest")
-    return groups
+    return groups, unclear
 
 
 def unclear_ids(groups: DataFrame, work: str) -> DataFrame:
@@ -138,9 +171,8 @@ def unclear_ids(groups: DataFrame, work: str) -> DataFrame:
 
 def first_copies(docs: DataFrame, work: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that stay, with all their columns; rows repeating an id and text stay once."""
-    groups = exact_groups(docs, work, doc_id, text)
+    groups, unclear = _groups_and_unclear_ids(docs, work, doc_id, text)
     rest = docs.join(groups.where(~F.col("kept")).select(F.col("doc_id").alias(doc_id)), doc_id, "left_anti")
-    unclear = docs.sparkSession.read.parquet(f"{work}/unclear")
     if unclear.isEmpty():
         return rest
     # Such an id doesn't tell which of its rows stay; their digests do.

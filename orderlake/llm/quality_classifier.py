@@ -1,6 +1,7 @@
 """Quality scores by nearest-neighbour voting in a latent-semantic space.
 
-Texts are described by terms of their writing: short patterns of character
+Texts are described by their wording (runs of four characters, case ignored,
+which tell words apart) and by their writing: short patterns of character
 classes (lower, upper, digit, blank, each punctuation mark) and repetitions of
 words. A bounded sample of labelled texts is weighted by inverse document
 frequency and reduced to latent dimensions; its vectors and labels are
@@ -25,14 +26,18 @@ from pyspark.sql import functions as F
 
 #: Labelled texts that are fitted on, at most; chosen by a hash of their id.
 REFERENCE_ROWS = 6_000
-TERMS = 1024
+TERMS = 2048
 LATENT = 48
 NEIGHBOURS = 15
 #: Classes of bytes: letters and all non-ASCII bytes are one class per case.
 CLASSES = np.array([1 if 97 <= b <= 122 or b >= 128 else 2 if 65 <= b <= 90 else 3 if 48 <= b <= 57
                     else 4 if b in (9, 32) else 5 if b in (10, 13) else 6 + b % 58 for b in range(256)], np.uint32)
-#: The last terms count repeated words and the length; the others are hashed patterns.
+#: The last terms count repeated words and the length; the others are hashed runs of
+#: four, first of character classes, then of characters, which together weigh less.
 OWN_TERMS = 32
+PATTERNS = 992
+WORDING = TERMS - OWN_TERMS - PATTERNS
+WORDING_WEIGHT = 0.3
 BLOCK_BYTES = 4 << 20
 
 
@@ -49,6 +54,14 @@ def blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield block
 
 
+def runs_of_four(symbols: np.ndarray, row: np.ndarray, texts: int, terms: int) -> np.ndarray:
+    """How often each text has each hashed run of four symbols; ``row`` is the text of each symbol."""
+    code = ((symbols[:-3] * np.uint32(257) + symbols[1:-2]) * np.uint32(257) + symbols[2:-1]) * np.uint32(257) + symbols[3:]
+    code = (code * np.uint32(2654435761) >> np.uint32(12)) % np.uint32(terms)
+    inside = row[:-3] == row[3:]
+    return np.bincount(row[:-3][inside] * terms + code[inside], minlength=texts * terms).reshape(texts, terms)
+
+
 def term_counts(texts: list[bytes]) -> np.ndarray:
     """A row of ``TERMS`` weights per text: roots of the terms' shares."""
     n, hashed = len(texts), TERMS - OWN_TERMS
@@ -57,12 +70,9 @@ def term_counts(texts: list[bytes]) -> np.ndarray:
     data = np.frombuffer(b"".join(texts), np.uint8)
     row = np.repeat(np.arange(n), lengths)
     if len(data) > 3:
-        kind = CLASSES[data]
-        code = ((kind[:-3] * 64 + kind[1:-2]) * 64 + kind[2:-1]) * 64 + kind[3:]
-        code = (code * np.uint32(2654435761) >> np.uint32(12)) % np.uint32(hashed)
-        inside = row[:-3] == row[3:]
-        found = np.bincount(row[:-3][inside] * hashed + code[inside], minlength=n * hashed)
-        counts[:, :hashed] = found.reshape(n, hashed)
+        counts[:, :PATTERNS] = runs_of_four(CLASSES[data], row, n, PATTERNS)
+        lower = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint32)
+        counts[:, PATTERNS:hashed] = runs_of_four(lower, row, n, WORDING) * WORDING_WEIGHT
     counts[:, :hashed] /= np.maximum(lengths, 1)[:, None]
     for i, text in enumerate(texts):
         words = text.split()

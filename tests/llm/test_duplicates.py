@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from texts import SCHEMA, documents, odd_texts, prose
 
 from orderlake.llm import exact_dedup, simhash_dedup, suffix_dedup
@@ -18,6 +19,30 @@ def normal(text):
     return re.sub("[\x20\x09-\x0d]+", " ", text or "")
 
 
+def test_exact_groups_continue(spark, root):
+    texts, stored = odd_texts(random.Random(2)), f"{root}/a b+c%20"
+    first = {i: t for i, t in texts.items() if i % 2}
+    documents(spark, first).write.parquet(stored)
+    exact_dedup.exact_groups(spark.read.parquet(stored), root + "/w")
+    later = {i: t for i, t in texts.items() if not i % 2} | {1: texts[15], 2: "new", 30: texts[13]}
+    rows = {r.doc_id: r for r in exact_dedup.exact_groups(documents(spark, later), root + "/w").collect()}
+    texts |= later
+    assert set(rows) == set(texts)
+    for i, text in texts.items():
+        same = [j for j in texts if normal(texts[j]) == normal(text)]
+        assert (rows[i].keep_id, rows[i].group_size, rows[i].kept) == (min(same), len(same), i == min(same))
+    left = exact_dedup.first_copies(documents(spark, {40: texts[13], 41: "newer", 42: None}), root + "/w")
+    assert [r.doc_id for r in left.collect()] == [41]
+
+
+def test_later_texts_are_compared_with_earlier_bytes(spark, root, monkeypatch):
+    documents(spark, {1: "one text"}).write.parquet(root + "/a")
+    monkeypatch.setattr(exact_dedup, "digest", lambda text="text": F.lit(b"all alike"))
+    exact_dedup.exact_groups(spark.read.parquet(root + "/a"), root + "/w")
+    with pytest.raises(ValueError, match="share a SHA-256"):
+        exact_dedup.exact_groups(documents(spark, {2: "another"}), root + "/w")
+
+
 def test_exact_groups(spark, root):
     texts = odd_texts(random.Random(1))
     rows = {r.doc_id: r for r in exact_dedup.exact_groups(documents(spark, texts), root + "/w").collect()}

@@ -1,5 +1,6 @@
 """Quality scores, URL verdicts, web archives and the pipeline."""
 
+import codecs
 import hashlib
 import random
 
@@ -26,6 +27,20 @@ def test_quality_on_held_out_documents(spark):
     assert len(held) > 80 and sum((r.value >= 0.5) == (r.doc_id % 4 > 0) for r in held) >= 0.97 * len(held)
 
 
+def test_quality_sees_words(spark):
+    """Two kinds of text with the same form: prose, and prose with every letter moved by 13 places."""
+    rng = random.Random(4)
+    texts = {i: prose(rng, rng.randrange(20, 150)) for i in range(400)}
+    coded = {i: codecs.encode(t, "rot13") if i % 2 else t for i, t in texts.items()}
+    plain, moved = quality_classifier.term_counts([texts[1].encode(), coded[1].encode()])
+    assert abs(plain - moved).max() > 0.01
+    docs = documents(spark, coded)
+    labels = spark.createDataFrame([(i, int(i % 2 == 0)) for i in coded], "doc_id bigint, quality int")
+    score = quality_classifier.quality_scorer(docs, labels, ~jobs.held_out())
+    held = docs.where(jobs.held_out()).select("doc_id", score("text").alias("value")).collect()
+    assert len(held) > 80 and sum((r.value >= 0.5) == (r.doc_id % 2 == 0) for r in held) >= 0.95 * len(held)
+
+
 def test_quality_without_labels(spark):
     docs = documents(spark, {1: "a", 2: None})
     score = quality_classifier.quality_scorer(docs, spark.createDataFrame([], "doc_id bigint, quality int"))
