@@ -1,5 +1,6 @@
 """Shared comparisons for the tests."""
 
+import datetime as dt
 import json
 import math
 from collections import Counter
@@ -46,3 +47,33 @@ def assert_models(got: dict, exp: dict):
             same_sales(list(got.get(name, Counter()).elements()), exp[name])
         else:
             assert got.get(name, Counter()) == Counter(exp[name]), name
+
+
+def norm(v):
+    """A value in a form that compares across engines: numbers, also as text, and UTC instants."""
+    if v is None:
+        return None
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is None:
+            v = v.replace(tzinfo=dt.timezone.utc)
+        return v.astimezone(dt.timezone.utc).isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(x) for x in v)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, (int, float)):
+        return ("num", float(v))
+    if isinstance(v, str):
+        try:
+            f = float(v)
+            if not math.isnan(f) and any(ch.isdigit() for ch in v):
+                return ("num", f)
+        except ValueError:
+            pass
+    return v
+
+
+def rounded(row):
+    """Numbers to a relative 1e-9."""
+    return tuple(("num", float(f"{x[1]:.9e}")) if isinstance(x, tuple) and len(x) == 2 and x[0] == "num" else x
+                 for x in row)
