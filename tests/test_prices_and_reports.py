@@ -8,6 +8,8 @@ import statistics
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from orderlake.contract import ORDER_FEED
 from orderlake.operators import clients, models, prices
 
@@ -126,3 +128,10 @@ def test_similar_clients_are_all_found(spark):
             expected.add((min(a, b), max(a, b), distance))
     found = clients.similar_clients(spark.createDataFrame(rows, "client_id STRING, client_name STRING")).collect()
     assert len(found) == len(expected) and {tuple(r) for r in found} == expected and {r[2] for r in expected} == {0, 1, 2}
+
+
+def test_names_that_end_in_the_same_word_share_no_key(spark):
+    rng = random.Random(7)
+    names = [("".join(rng.choices("abcdefghijklmnopqrst", k=10)) + " Trading",) for _ in range(300)]
+    keys = spark.createDataFrame(names, "name STRING").select("name", clients._remains(F.col("name")))
+    assert keys.groupBy("key").count().agg(F.max("count")).first()[0] == 1
