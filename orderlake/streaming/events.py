@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlake.contract import LARGE_FILE_BYTES, RAW_BUCKET
 from orderlake.operators.lookups import answer_from_published
 from orderlake.operators.routing import job_for_size, starts_run
 
 FIRST_DDL = "event_id BIGINT, event_name STRING, bucket STRING, object_key STRING, object_size BIGINT"
+FIRST_COLUMNS = ["event_id", "event_name", "bucket", "object_key", "object_size"]
 ANSWER_DDL = "request_id BIGINT, status_code INT, record STRING"
 ROUTED_DDL = "event_id BIGINT, object_key STRING, object_size BIGINT, job STRING"
 
@@ -20,17 +25,16 @@ ROUTED_DDL = "event_id BIGINT, object_key STRING, object_size BIGINT, job STRING
 COPY_ORDER = ("received_at", "event_time", "event_name", "bucket", "object_key", "object_size", "etag")
 
 
-def _first_unrouted_copy(key, batches, state):
-    """Per event id: emit its earliest copy the first time the id is seen, then
-    remember the id in the state store so later copies emit nothing."""
-    import pandas as pd
-
-    if state.exists:
+def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest copy of each event id among the rows of one task."""
+    held = list(batches)
+    if not held:
         return
-    copies = pd.concat(list(batches), ignore_index=True)
-    first = copies.sort_values(list(COPY_ORDER), na_position="first", kind="mergesort").head(1)
-    state.update((True,))
-    yield first[["event_id", "event_name", "bucket", "object_key", "object_size"]]
+    rows = pa.Table.from_batches(held)
+    keys = [(c, "ascending") for c in ("event_id", *COPY_ORDER)]
+    rows = rows.take(pc.sort_indices(rows, sort_keys=keys, null_placement="at_start")).combine_chunks()
+    ids = rows["event_id"].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+    yield from rows.filter(pa.array(np.append(True, ids[1:] != ids[:-1])[:len(ids)])).select(FIRST_COLUMNS).to_batches()
 
 
 def start_event_routing(events: DataFrame, output: str, checkpoint: str, bucket: str = RAW_BUCKET,
@@ -40,15 +44,13 @@ def start_event_routing(events: DataFrame, output: str, checkpoint: str, bucket:
     The first received copy of a notification decides, as when copies are
     removed in batch; a later copy that differs starts nothing.
 
-    Seen ids live in the checkpointed state store (keyed by event id), so each
-    batch costs work in proportion to its own rows, however long the stream
-    has run; the Parquet file sink commits each batch exactly once.
+    The copies that arrive in one batch meet in one task, which keeps the first.
+    Seen ids live in the checkpointed state store, so each batch costs work in
+    proportion to its own rows, however long the stream has run; the Parquet
+    file sink commits each batch exactly once.
     """
-    firsts = (events.select(*COPY_ORDER, "event_id")
-              .groupBy("event_id")
-              .applyInPandasWithState(_first_unrouted_copy,
-                                      FIRST_DDL,
-                                      "routed BOOLEAN", "append", GroupStateTimeout.NoTimeout))
+    firsts = (events.select("event_id", *COPY_ORDER).repartition("event_id")
+              .mapInArrow(_first_copies, FIRST_DDL).dropDuplicates(["event_id"]))
     routed = firsts.where(starts_run(bucket)).select("event_id", "object_key", "object_size",
                            job_for_size(F.col("object_size"), threshold).alias("job"))
     writer = (routed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
