@@ -124,3 +124,20 @@ def test_staged_deliveries_are_skipped_by_others_but_not_by_a_replay(spark, root
     for name, upto in (("bulk", 2), ("bulk", 2), ("stream", 3), ("stream", 3), ("other", 4)):
         stage_deliveries(files.where(F.dayofmonth("modified_at") <= upto), name, target)
         assert read_staging_table(spark, table).count() == upto
+
+
+def test_replayed_deliveries_replace_only_their_own_rows(spark, root):
+    ws = Workspace(spark, "t", root=root)
+    table = f"{ws.database('staging')}.orders"
+    rows = spark.createDataFrame([(f"C{i}", "Ana", f"O{i // 2}", "P1", "d", "1.0", "1", "1", CHANNELS[i % 7], f"s{i % 2}", None, f"f{i % 30}")
+                                  for i in range(90)] * 2, ORDER_FEED.staging_ddl + ", delivery STRING")
+    write = lambda some: partitions.write_deliveries(some, ws.path("staging"), table)
+    write(rows.where("delivery < 'f2'"))
+    write(rows.where("delivery >= 'f15'"))  # overlaps, and adds partitions
+    write(rows)
+    assert bag(read_staging_table(spark, table)) == bag(rows)
+    folders = spark.table(table).select(F.regexp_replace("_metadata.file_path", "/[^/]*$", "")).distinct().count()
+    assert folders == rows.select("status", "point_of_sale_channel").distinct().count()  # not one per delivery
+    write(rows.where("delivery = 'f3'").withColumn("status", F.lit("moved")))
+    assert bag(read_staging_table(spark, table)) == bag(rows.withColumn(
+        "status", F.when(F.col("delivery") == "f3", "moved").otherwise(F.col("status"))))
