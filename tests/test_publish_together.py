@@ -1,5 +1,7 @@
 """Switching all models at once, and lookups that skip files."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from orderlake.contract import ORDER_FEED
 from orderlake.operators.lookups import answer_newest, lookup
 from orderlake.operators.models import MODEL_NAMES, build_models
 from orderlake.plans.pipeline import published_records
+from orderlake.sinks import models as sink
 from orderlake.sinks.models import publish_models, publish_together, read_published
 from orderlake.workspace import Workspace
 
@@ -75,3 +78,21 @@ def test_newest_request_of_each_path(spark, root):
         ("r2", "/clients", "cl2", '{"client_id":"cl2","client_name":"cl2","point_of_sale_channel":"po2"}'),
         ("r4", "/orders", "it's none", None), ("r5", "/orders_status_summary", "st0", '{"status":"st0","total":"1"}')}
     assert answer_newest(requests.limit(0), {}).isEmpty()
+
+
+def test_models_are_written_side_by_side(spark, root, monkeypatch):
+    ws = Workspace(spark, "t", root=root)
+    rows = spark.createDataFrame([("C1", "Ana", "O1", "P1", "d", "1.0", "1", "1", "web", "new", None)], ORDER_FEED.staging_ddl)
+    all_started, writer = threading.Barrier(len(MODEL_NAMES), timeout=30), sink.model_writer
+
+    class Waiting:
+        def __init__(self, df, name):
+            self.writer = writer(df, name)
+
+        def save(self, path):
+            all_started.wait()
+            self.writer.save(path)
+
+    monkeypatch.setattr(sink, "model_writer", Waiting)
+    publish_together(build_models(rows), ws.database("analytics"), ws.path("models"))
+    assert all(df.count() == 1 for df in read_published(spark, ws.database("analytics")).values())
