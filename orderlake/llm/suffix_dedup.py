@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.common import shard_count, whole_text, write_and_read
-from orderlake.llm.suffix_sort import HashedText, equal_suffixes
+from orderlake.llm.suffix_sort import equal_suffixes, gram_hashes
 
 MATCH_BYTES = 50
 GRAM_BYTES = 19
@@ -78,7 +78,7 @@ class Chunk:
         row_of = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         for at in range(0, len(self.data) - MATCH_BYTES + 1, SLICE):
             data = self.data[at:at + SLICE + MATCH_BYTES - 1]
-            gram = HashedText(data).grams(GRAM_BYTES)
+            gram = gram_hashes(data, GRAM_BYTES)
             gram ^= gram >> np.uint64(31)
             gram *= np.uint64(0xBF58476D1CE4E5B9)
             gram ^= gram >> np.uint64(29)
@@ -174,32 +174,39 @@ def merge(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def compare_windows(rows: pa.Table) -> pa.RecordBatch:
-    """Suffix-sort the windows of passages, in groups by gram and the gram's place
-    in the window, and report those that a smaller id has."""
-    data = np.frombuffer(b"".join(rows["body"].to_pylist()), np.uint8)
-    size = pc.binary_length(rows["body"]).to_numpy().astype(np.int64)
-    origin = rows["origin"].to_numpy()
-    begin = np.concatenate([[0], np.cumsum(size)[:-1]])
-    windows = size - MATCH_BYTES + 1
-    passage = np.repeat(np.arange(len(size)), windows)
-    offset = np.arange(len(passage)) - np.repeat(np.cumsum(windows) - windows, windows)
-    gram, doc = rows["gram"].to_numpy()[passage], rows["doc"].to_numpy()[passage]
-    lead = (origin & ((1 << LEAD_BITS) - 1))[passage] - offset
-    order = np.lexsort((lead, gram))
-    passage, offset, gram, lead, doc = (x[order] for x in (passage, offset, gram, lead, doc))
-    new = np.append(True, (gram[1:] != gram[:-1]) | (lead[1:] != lead[:-1]))
-    first = np.flatnonzero(new)
-    group = np.cumsum(new) - 1
-    end = np.append(first[1:], len(gram))
-    place, same = equal_suffixes(data, begin[passage] + offset, first[group], end[group], MATCH_BYTES)
-    classes = np.flatnonzero(~same)
-    smallest = np.minimum.reduceat(doc[place], classes)[np.cumsum(~same) - 1]
-    hit = place[doc[place] > smallest]
-    back = np.lexsort((offset[hit], passage[hit]))
-    passage, offset = passage[hit][back], offset[hit][back]
-    new = np.append(True, (passage[1:] != passage[:-1]) | (offset[1:] != offset[:-1] + 1))[:len(hit)]
+    """Suffix-sort the windows of passages, which come sorted by gram, and report those
+    that a smaller id has.
+
+    Equal windows have their gram at the same place. So one place is looked at after
+    the other, with one window of each passage at most, which bounds the memory
+    that a gram of very many passages takes.
+    """
+    body = rows["body"].combine_chunks()
+    data = np.frombuffer(body.buffers()[2], np.uint8)
+    bounds = np.frombuffer(body.buffers()[1], np.int32)[body.offset:body.offset + len(body) + 1].astype(np.int64)
+    windows = np.diff(bounds) - MATCH_BYTES + 1
+    gram, doc, origin = (rows[c].to_numpy() for c in ("gram", "doc", "origin"))
+    found = []
+    for lead in range(GRAMS):
+        offset = (origin & ((1 << LEAD_BITS) - 1)) - lead
+        passage = np.flatnonzero((offset >= 0) & (offset < windows))
+        if not len(passage):
+            continue
+        offset, ids, grams = offset[passage], doc[passage], gram[passage]
+        new = np.append(True, grams[1:] != grams[:-1])
+        first = np.flatnonzero(new)
+        group = np.cumsum(new) - 1
+        end = np.append(first[1:], len(passage))
+        place, same = equal_suffixes(data, bounds[passage] + offset, first[group], end[group], MATCH_BYTES)
+        smallest = np.minimum.reduceat(ids[place], np.flatnonzero(~same))[np.cumsum(~same) - 1]
+        hit = place[ids[place] > smallest]
+        found.append((passage[hit], offset[hit]))
+    passage, offset = (np.concatenate(x) for x in zip(*found))
+    back = np.lexsort((offset, passage))
+    passage, offset = passage[back], offset[back]
+    new = np.append(True, (passage[1:] != passage[:-1]) | (offset[1:] != offset[:-1] + 1))[:len(passage)]
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(hit))[:len(first)] - 1
+    last = np.append(first[1:], len(passage))[:len(first)] - 1
     starts = rows["starts"].combine_chunks()
     at = starts.offsets.to_numpy().astype(np.int64)
     times = (at[1:] - at[:-1])[passage[first]]
@@ -222,14 +229,12 @@ def find_matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = table.filter(pc.is_valid(table["body"]))
         if not table.num_rows:
             continue
+        gram = table["gram"].to_numpy()
+        cut = int(np.searchsorted(gram, gram[-1]))  # the last gram may go on
+        if cut and sum(t.nbytes for t in held) + table.nbytes >= SORT_BYTES:
+            yield compare_windows(pa.concat_tables([*held, table.slice(0, cut)]).combine_chunks())
+            held, table = [], table.slice(cut)
         held.append(table)
-        if sum(t.nbytes for t in held) >= SORT_BYTES:
-            whole = pa.concat_tables(held)
-            gram = whole["gram"].to_numpy()
-            cut = int(np.searchsorted(gram, gram[-1]))  # the last gram may go on
-            if cut:
-                yield compare_windows(whole.slice(0, cut).combine_chunks())
-                held = [whole.slice(cut).combine_chunks()]
     if held:
         yield compare_windows(pa.concat_tables(held).combine_chunks())
 

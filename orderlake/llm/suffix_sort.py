@@ -1,115 +1,60 @@
-"""Sorting suffixes by comparing hashes instead of characters.
+"""Sorting suffixes eight bytes at a time.
 
-Prefix polynomial hashes give the hash of any substring in constant time, so a
-binary search finds how far two suffixes agree, and a comparison takes a
-logarithmic number of steps. A mergesort on top of it orders many suffixes at
-once; suffixes that the hashes call equal are verified byte by byte.
-
-Hashes are taken modulo 2^64 with an odd base, whose inverse moves every
-substring's hash to the same place.
+Eight bytes read as one number sort like the bytes themselves. A round sorts
+all suffixes by such a number inside their groups and splits the groups where
+it differs; only suffixes that are still equal take part in the next round. So the
+work grows with the number of suffixes, also when very many of them are alike.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+BASE = 0x9E3779B97F4A7C15
+WORD_BYTES = 8
+_powers: list[tuple[np.ndarray, np.ndarray]] = []
 
 
-def powers(base: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse, for texts of up to ``size`` bytes."""
-    if base not in _powers or len(_powers[base][0]) < size:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the base and of its inverse modulo 2^64, for texts of up to ``size`` bytes."""
+    if not _powers or len(_powers[0][0]) < size:
         def table(factor: int) -> np.ndarray:
             steps = np.full(1 << (size - 1).bit_length(), factor, np.uint64)
             steps[0] = 1
             return np.multiply.accumulate(steps)
 
-        _powers[base] = table(base), table(pow(base, -1, 1 << 64))
-    return _powers[base]
-
-
-class HashedText:
-    """A text with prefix hashes."""
-
-    def __init__(self, data: np.ndarray, base: int = BASES[0]):
-        forward, self.back = powers(base, len(data) + 1)
-        self.data = data
-        self.prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * forward[:len(data)], out=self.prefix[1:])
+        _powers[:] = [(table(BASE), table(pow(BASE, -1, 1 << 64)))]
+    return _powers[0]
 
-    def grams(self, size: int) -> np.ndarray:
-        """Hashes of all substrings of one size, by start."""
-        return (self.prefix[size:] - self.prefix[:-size]) * self.back[:len(self.prefix) - size]
 
-    def substring(self, start: np.ndarray, size) -> np.ndarray:
-        return (self.prefix[start + size] - self.prefix[start]) * self.back[start]
-
-    def order(self, a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
-        """-1, 0 or 1 as the ``size`` bytes at ``a`` sort before, with or after those at ``b``."""
-        result = np.zeros(len(a), np.int8)
-        differ = np.flatnonzero(self.substring(a, size) != self.substring(b, size))
-        a, b = a[differ], b[differ]
-        common, beyond = np.zeros(len(a), np.int64), np.full(len(a), size)
-        while (beyond - common > 1).any():  # they agree on ``common`` bytes, not on ``beyond``
-            middle = (common + beyond) // 2
-            same = self.substring(a, middle) == self.substring(b, middle)
-            common, beyond = np.where(same, middle, common), np.where(same, beyond, middle)
-        result[differ] = np.where(self.data[a + common] < self.data[b + common], -1, 1)
-        return result
-
-
-def sort_suffixes(text: HashedText, starts: np.ndarray, first: np.ndarray, end: np.ndarray, size: int) -> np.ndarray:
-    """Order suffixes by their first ``size`` bytes inside each group.
-
-    ``first`` and ``end`` bound the group that each position belongs to.
-    Returns positions of ``starts``; all groups are merged at the same time.
-    """
-    order = np.arange(len(starts))
-    width = 1
-    while True:
-        slots = np.flatnonzero(end - first > width)
-        if not len(slots):
-            return order
-        lowest, highest = first[slots], end[slots]
-        run = (slots - lowest) // width
-        own = lowest + run * width
-        other = lowest + (run ^ 1) * width
-        there = np.clip(highest - other, 0, width)
-        right = (run & 1).astype(bool)
-        here = starts[order[slots]]
-        below, above = np.zeros(len(slots), np.int64), there.copy()
-        while True:  # how many suffixes of the other run go before this one
-            open_ = np.flatnonzero(below < above)
-            if not len(open_):
-                break
-            middle = (below[open_] + above[open_]) // 2
-            sign = text.order(starts[order[other[open_] + middle]], here[open_], size)
-            before = (sign < 0) | ((sign == 0) & right[open_])
-            below[open_] = np.where(before, middle + 1, below[open_])
-            above[open_] = np.where(before, above[open_], middle)
-        merged = order.copy()
-        merged[np.minimum(own, np.where(there > 0, other, own)) + (slots - own) + below] = order[slots]
-        order = merged
-        width *= 2
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Polynomial hashes of all substrings of one size, by start."""
+    forward, back = powers(len(data) + 1)
+    prefix = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * forward[:len(data)], out=prefix[1:])
+    return (prefix[size:] - prefix[:-size]) * back[:len(prefix) - size]
 
 
 def equal_suffixes(data: np.ndarray, starts: np.ndarray, first: np.ndarray, end: np.ndarray, size: int
                    ) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted order, and for each place in it whether the suffix equals the one before.
+    """Order suffixes by their first ``size`` bytes (eight or more) inside each group.
 
-    Equality by hash is verified on the bytes; after a collision the sort is
-    done again with another base.
+    ``first`` and ``end`` bound the group that each position belongs to. Returns
+    positions of ``starts``, and for each place whether its suffix equals the one before.
     """
-    windows = np.lib.stride_tricks.sliding_window_view(data, size)
-    for base in BASES:
-        text = HashedText(data, base)
-        order = sort_suffixes(text, starts, first, end, size)
-        at = starts[order]
-        same = np.zeros(len(at), bool)
-        inside = np.flatnonzero(np.arange(len(at)) > first)
-        same[inside] = text.substring(at[inside], size) == text.substring(at[inside - 1], size)
-        pairs = np.flatnonzero(same)
-        if all((windows[at[p]] == windows[at[p - 1]]).all() for p in np.array_split(pairs, len(pairs) // 65536 + 1)):
-            return order, same
-    raise ArithmeticError("texts collide under all hash bases")
+    words = np.lib.stride_tricks.sliding_window_view(data, WORD_BYTES)
+    order = np.arange(len(starts))
+    new = order == first
+    group = first.copy()
+    slots = np.flatnonzero(end - first > 1)
+    for at in [*range(0, size - WORD_BYTES, WORD_BYTES), size - WORD_BYTES]:
+        if not len(slots):
+            break
+        word = words[starts[order[slots]] + at].view(">u8")[:, 0].astype(np.uint64)
+        sorted_ = np.lexsort((word, group[slots]))
+        order[slots], word = order[slots][sorted_], word[sorted_]
+        new[slots[1:]] |= word[1:] != word[:-1]
+        begins = new[slots]
+        group[slots] = slots[np.flatnonzero(begins)][np.cumsum(begins) - 1]
+        slots = slots[~(begins & np.append(begins[1:], True))]
+    return order, ~new

@@ -4,8 +4,12 @@ import hashlib
 import itertools
 import random
 import re
+import time
+import tracemalloc
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -179,6 +183,26 @@ def test_suffixes_are_sorted_in_groups():
         assert same[a:b].tolist() == [k > 0 and got[k] == got[k - 1] for k in range(len(got))]
 
 
+def test_a_passage_of_very_many_documents_takes_little_time_and_memory():
+    n = 60_000
+    bodies = np.full((n, 81), ord("a"), np.uint8)  # one gram in the middle, other bytes around it
+    bodies[:, :31] = np.random.default_rng(7).integers(97, 99, (n, 31))
+    rows = pa.table([
+        np.zeros(n, np.int64), np.full(n, 31), np.arange(n), pa.array([[0]] * n, pa.list_(pa.int32())),
+        pa.array([b.tobytes() for b in bodies], pa.binary())], schema=suffix_dedup.PASSAGE)
+    began = time.process_time()
+    tracemalloc.start()
+    found = suffix_dedup.compare_windows(rows)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert time.process_time() - began < 15 and most < 2000 * n
+    first, expected = {}, {}
+    for i, body in enumerate(map(bytes, bodies)):
+        if gone := [k for k in range(32) if first.setdefault((k, body[k:k + 50]), i) < i]:
+            expected[gone[0], 81 - gone[0]] = expected.get((gone[0], 81 - gone[0]), 0) + 1
+    assert Counter(zip(found["start"].to_pylist(), found["size"].to_pylist())) == expected
+
+
 def test_empty_tables(spark, root):
     empty = spark.createDataFrame([], SCHEMA)
     assert exact_dedup.first_copies(empty, root + "/a").isEmpty()
