@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlake.contract import LOOKUP_ROUTES
 from orderlake.functions.text import json_record
-from orderlake.operators.models import MODEL_BUILDERS, MODEL_COLUMNS, MODEL_KEYS
+from orderlake.operators.models import MODEL_COLUMNS, MODEL_KEYS, build_models
 
 
 def lookup(model: DataFrame, name: str, value: str | None) -> DataFrame:
@@ -85,9 +85,13 @@ def requested_rows(tables: dict[str, DataFrame], requests: DataFrame) -> dict[st
 
 
 def requested_models(staging: DataFrame, requests: DataFrame) -> dict[str, DataFrame]:
-    """The models, built only from staging rows whose key some valid request asks for."""
-    rows = requested_rows(dict.fromkeys(MODEL_BUILDERS, staging), requests)
-    return {name: build(rows[name]) for name, build in MODEL_BUILDERS.items()}
+    """The model rows whose key some valid request asks for.
+
+    Models are reduced first: half of all staging rows can share one status, and
+    joined before that they would meet in a single task. Where the keys asked for are
+    few, Spark itself moves the join in front of the aggregation.
+    """
+    return requested_rows(build_models(staging), requests)
 
 
 def answer_from_published(requests: DataFrame, published: dict[str, DataFrame]) -> DataFrame:

@@ -40,3 +40,15 @@ def test_request_answers_join_on_keys(spark):
     requests = spark.read.parquet(data_dir("sf0.001") + "/lookup_requests.parquet")
     p = plan(lookups.answer_requests(requests, lookups.keyed_records(models.build_models(staging))))
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_models_are_reduced_before_they_meet_requests(spark):
+    staging = jobs.staging_from_feed(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many requests
+    try:
+        asked = lookups.requested_models(staging, jobs.lookup_requests(spark, data_dir("sf0.001")))
+        for name in ("clients", "orders_per_client", "orders_status_summary"):
+            p = plan(asked[name])
+            assert p.index("SortMergeJoin") < p.index("HashAggregate"), name
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
