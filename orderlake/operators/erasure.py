@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderlake.contract import ORDER_FEED, SMALL_FILE_SAMPLE, FeedContract
 from orderlake.operators.clients import common_id
 from orderlake.sinks.partitions import partition_folders, same_partition
-from orderlake.sources.csv_text import BOM, CSV_OPTIONS, RECORD_REGEX, detect_delimiter, let, strip_bom
+from orderlake.sources.csv_text import BOM, CSV_OPTIONS, RECORD_REGEX, detect_delimiter, let, spread_files, strip_bom
 
 
 def is_one_of(client_id: Column, ids: tuple[str, ...]) -> Column:
@@ -48,8 +48,9 @@ def erase_records(files: DataFrame, ids: tuple[str, ...], work: str, contract: F
     is_break = lambda piece: piece.isin("\n", "\r\n")
 
     def theirs(parts: Column) -> Column:
-        header = F.array_position(F.transform(parts, is_break), False)
-        return F.transform(parts, lambda piece, i: (i >= header) & ~is_break(piece) & is_one_of(client(piece), ids))
+        header = F.array_position(F.transform(parts, is_break), False)  # found once, not again for each piece
+        return let(header, lambda h: F.transform(
+            parts, lambda piece, i: (i >= h) & ~is_break(piece) & is_one_of(client(piece), ids)))
 
     def remaining(parts: Column, gone: Column) -> Column:
         ends_gone = lambda piece, i: is_break(piece) & (i > 0) & F.get(gone, F.greatest(i - 1, F.lit(0)))
@@ -57,7 +58,7 @@ def erase_records(files: DataFrame, ids: tuple[str, ...], work: str, contract: F
         return F.struct(F.size(F.filter(gone, lambda g: g)).cast("bigint").alias("erased"), F.array_join(kept, "").alias("rest"))
 
     cut = let(pieces, lambda parts: let(theirs(parts), lambda gone: remaining(parts, gone)))
-    done = found.withColumn("cut", F.when(F.col("delimiter").isNotNull() & F.col("place").isNotNull(), cut))
+    done = spread_files(found).withColumn("cut", F.when(F.col("delimiter").isNotNull() & F.col("place").isNotNull(), cut))
     mark = F.when(F.col("body").startswith(BOM), BOM).otherwise("")
     return done.select("file_path", "modified_at", F.coalesce("cut.erased", F.lit(0).cast("bigint")).alias("erased"),
                        F.coalesce(F.concat(mark, "cut.rest"), "body").alias("body"))
@@ -81,7 +82,7 @@ def erase_rows(spark: SparkSession, table: str, ids: tuple[str, ...], work: str)
     rows = staging.where(~is_one_of(F.col("client_id"), ids))
     rows = rows.join(F.broadcast(affected), same_partition(rows, affected, names)).select(
         *[rows[c] for c in rows.columns if c not in names], F.md5("folder").alias("place"))
-    rows.write.partitionBy("place").parquet(work)
+    rows.hint("rebalance", "place").write.partitionBy("place").parquet(work)
     schema = rows.schema
     kept = spark.read.schema(schema).parquet(work)
 

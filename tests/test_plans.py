@@ -52,3 +52,9 @@ def test_models_are_reduced_before_they_meet_requests(spark):
             assert p.index("SortMergeJoin") < p.index("HashAggregate"), name
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_file_bodies_are_parsed_by_many_tasks(spark):
+    files = landing.read_file_versions(spark, data_dir("sf0.001") + "/landed_files.parquet")
+    p = plan(csv_text.parse_records(validation.accepted(validation.check_files(files))))
+    assert "hashpartitioning(file_path" in p[p.index("Generate explode"):]
