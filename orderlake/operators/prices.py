@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,17 +58,39 @@ def price_outliers(staging: DataFrame, accuracy: int = 1000) -> DataFrame:
             .select("product_id", "product_price", "rows", "typical_price"))
 
 
+def _at_levels(rows: DataFrame) -> DataFrame:
+    """Each row once per ``level`` of the sales report, with null for what the level doesn't use."""
+    month, channel, unused = F.col("month"), F.col("channel"), F.lit(None).cast("string")
+    levels = {"month_channel": (month, channel), "month": (month, unused), "channel": (unused, channel), "all": (unused, unused)}
+    others = [c for c in rows.columns if c not in ("month", "channel")]
+    return rows.select(*others, F.inline(F.array(*[
+        F.struct(F.lit(level).alias("level"), m.alias("month"), c.alias("channel")) for level, (m, c) in levels.items()])))
+
+
+def _distinct_per_level(rows: DataFrame, column: str) -> DataFrame:
+    """The number of distinct values of an id per level, month and channel.
+
+    Repeated values go before rows are copied for the levels. All copies of a
+    value then lie in one task, so that only counts are shuffled once more.
+    """
+    once = rows.select(column, "month", "channel").distinct().repartition(column)
+    return _at_levels(once).distinct().groupBy("level", "month", "channel").agg(F.count(column).alias("n"))
+
+
 def sales_report(feed: DataFrame) -> DataFrame:
     """``level, month, channel, orders, clients, sales`` per month and channel, with subtotals and a grand total."""
     month = F.when(F.col("source_file").rlike(MONTH_REGEX), F.concat_ws(
-        "-", F.regexp_extract("source_file", MONTH_REGEX, 1), F.regexp_extract("source_file", MONTH_REGEX, 2)))
+        "-", F.substring("source_file", 9, 4), F.substring("source_file", 14, 2)))
     channel = F.nullif(F.translate(F.trim("point_of_sale_channel"), UPPER, LOWER), F.lit(""))
     exact, wide = price_parts(F.col("product_price"))
-    rows = feed.select(month.alias("month"), channel.alias("channel"), "order_id", "client_id",
-                       exact.alias("exact"), wide.alias("wide"))
-    levels = F.element_at(F.array(*map(F.lit, ("month_channel", "month", "channel", "all"))), F.grouping_id().cast("int") + 1)
-    totals = rows.cube("month", "channel").agg(
-        levels.alias("level"), F.count_distinct("order_id").alias("orders"), F.count_distinct("client_id").alias("clients"),
-        F.sum("exact").alias("exact"), F.sum("wide").alias("wide"))
+    rows = feed.select(month.alias("month"), channel.alias("channel"), "order_id", "client_id")
+    sums = [F.sum("exact").alias("exact"), F.sum("wide").alias("wide")]
+    by_file = (feed.select("source_file", "point_of_sale_channel", exact.alias("exact"), wide.alias("wide"))
+               .groupBy("source_file", "point_of_sale_channel").agg(*sums))
+    sales = _at_levels(by_file.select(month.alias("month"), channel.alias("channel"), "exact", "wide"))
+    parts = [sales.groupBy("level", "month", "channel").agg(*sums), _distinct_per_level(rows, "order_id").withColumnRenamed("n", "orders"),
+             _distinct_per_level(rows, "client_id").withColumnRenamed("n", "clients")]
+    totals = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy("level", "month", "channel").agg(
+        *[F.max(c).alias(c) for c in ("orders", "clients", "exact", "wide")])
     return totals.select("level", "month", "channel", "orders", "clients", F.coalesce(
         F.col("exact").cast("double") + F.col("wide"), F.col("exact").cast("double"), "wide").alias("sales"))

@@ -58,3 +58,7 @@ def test_file_bodies_are_parsed_by_many_tasks(spark):
     files = landing.read_file_versions(spark, data_dir("sf0.001") + "/landed_files.parquet")
     p = plan(csv_text.parse_records(validation.accepted(validation.check_files(files))))
     assert "hashpartitioning(file_path" in p[p.index("Generate explode"):]
+
+
+def test_sales_report_copies_no_row_for_its_levels(spark):
+    assert "Expand" not in plan(jobs.sales_report(spark, data_dir("sf0.001")))
