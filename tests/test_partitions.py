@@ -141,3 +141,13 @@ def test_replayed_deliveries_replace_only_their_own_rows(spark, root):
     write(rows.where("delivery = 'f3'").withColumn("status", F.lit("moved")))
     assert bag(read_staging_table(spark, table)) == bag(rows.withColumn(
         "status", F.when(F.col("delivery") == "f3", "moved").otherwise(F.col("status"))))
+
+
+def test_large_partitions_are_merged_by_themselves(spark, root, monkeypatch):
+    ws, table = staged(spark, root)
+    rows = bag(read_staging_table(spark, table))
+    sizes = sorted(r.bytes for r in partitions.data_files(spark, table).collect())
+    monkeypatch.setattr(partitions, "SMALL_FILE_BYTES", 4 * sizes[len(sizes) // 2])  # the upper half counts as large
+    partitions.compact(spark, table)
+    assert bag(read_staging_table(spark, table)) == rows
+    assert partitions.data_files(spark, table).where("files > 1").isEmpty()
