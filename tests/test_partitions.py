@@ -151,3 +151,14 @@ def test_large_partitions_are_merged_by_themselves(spark, root, monkeypatch):
     partitions.compact(spark, table)
     assert bag(read_staging_table(spark, table)) == rows
     assert partitions.data_files(spark, table).where("files > 1").isEmpty()
+
+
+def test_withdrawal_leaves_one_file_per_partition(spark, root):
+    ws = Workspace(spark, "t", root=root)
+    table = f"{ws.database('staging')}.orders"
+    for upload in range(4):
+        rows = [(f"C{i}", "Ana", f"O{i}", "P1", "d", "1.0", "1", "1", "web", "new", None, f"f{i % 3}@0") for i in range(9)]
+        write_staging(spark.createDataFrame(rows, ORDER_FEED.staging_ddl + ", delivery STRING"), ws.path("staging"), "append", table)
+    version = spark.createDataFrame([("f1", datetime(1970, 1, 1, tzinfo=timezone.utc))], "file_path STRING, modified_at TIMESTAMP")
+    assert partitions.withdraw_deliveries(spark, table, version)
+    assert [(r.rows, r.files) for r in partitions.data_files(spark, table).collect()] == [(24, 1)]
