@@ -71,9 +71,12 @@ def _distinct_per_level(rows: DataFrame, column: str) -> DataFrame:
     """The number of distinct values of an id per level, month and channel.
 
     Repeated values go before rows are copied for the levels. All copies of a
-    value then lie in one task, so that only counts are shuffled once more.
+    value then lie in one task, so that only counts are shuffled once more. The
+    number of tasks is given, since Spark would else merge them by their size before
+    rows are copied, and need much memory for each.
     """
-    once = rows.select(column, "month", "channel").distinct().repartition(column)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    once = rows.select(column, "month", "channel").distinct().repartition(tasks, column)
     return _at_levels(once).distinct().groupBy("level", "month", "channel").agg(F.count(column).alias("n"))
 
 
