@@ -54,6 +54,16 @@ def test_models_are_reduced_before_they_meet_requests(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_orders_are_shuffled_once_and_before_they_are_collapsed(spark):
+    p = plan(models.model_orders(jobs.staging_from_feed(spark, data_dir("sf0.001"))))
+    assert p.count("Exchange") == 1 and "HashAggregate" not in p[p.index("Exchange"):]
+
+
+def test_lookups_of_an_order_filter_the_scan(spark):
+    p = plan(jobs.lookup_model(spark, data_dir("sf0.001"), "orders", "SO0000000001"))
+    assert "EqualTo(order_id,SO0000000001)" in p[p.index("PushedFilters"):]
+
+
 def test_file_bodies_are_parsed_by_many_tasks(spark):
     files = landing.read_file_versions(spark, data_dir("sf0.001") + "/landed_files.parquet")
     p = plan(csv_text.parse_records(validation.accepted(validation.check_files(files))))
